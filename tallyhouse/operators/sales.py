@@ -20,7 +20,10 @@ from tallyhouse.functions.dates import (
 )
 from tallyhouse.functions.text import folded_key
 
-ZERO_MONEY = F.lit(0).cast("decimal(28,2)")
+
+
+def _zero_money():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def with_sale_day(sales: DataFrame, written: str = "sale_date",
@@ -187,8 +190,8 @@ def month_end_restatement(sales: DataFrame) -> DataFrame:
     return dated.groupBy(
         calendar_year("_day").alias("Year"), calendar_month("_day").alias("Month")
     ).agg(
-        F.coalesce(F.sum("price"), ZERO_MONEY).alias("Total_Sales"),
-        F.coalesce(F.sum(F.when(late, F.col("price"))), ZERO_MONEY).alias("Late_Sales"),
+        F.coalesce(F.sum("price"), _zero_money()).alias("Total_Sales"),
+        F.coalesce(F.sum(F.when(late, F.col("price"))), _zero_money()).alias("Late_Sales"),
         F.count(F.when(late, F.lit(1))).alias("late_rows"),
     )
 

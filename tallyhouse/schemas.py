@@ -9,25 +9,46 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+_MONEY = DecimalType(18, 2)
+_TOTAL = DecimalType(28, 2)
 
-VEHICLE_SALES = StructType.fromDDL(
-    "transaction_id BIGINT, customer_id BIGINT, product_category STRING, "
-    "quantity INT, price DECIMAL(18,2), sale_date STRING, product_name STRING, "
-    "received_at TIMESTAMP"
+VEHICLE_SALES = _schema(
+    ("transaction_id", LongType()), ("customer_id", LongType()),
+    ("product_category", StringType()), ("quantity", IntegerType()), ("price", _MONEY),
+    ("sale_date", StringType()), ("product_name", StringType()),
+    ("received_at", TimestampType()),
 )
 
-INVENTORY_COUNTS = StructType.fromDDL(
-    "product_category STRING, product_name STRING, quantity INT, stock_level STRING"
+INVENTORY_COUNTS = _schema(
+    ("product_category", StringType()), ("product_name", StringType()),
+    ("quantity", IntegerType()), ("stock_level", StringType()),
 )
 
-EXPENSE_RECORDS = StructType.fromDDL(
-    "expense_id BIGINT, category STRING, amount DECIMAL(18,2), "
-    "expense_date DATE, description STRING"
+EXPENSE_RECORDS = _schema(
+    ("expense_id", LongType()), ("category", StringType()), ("amount", _MONEY),
+    ("expense_date", DateType()), ("description", StringType()),
 )
 
-PRODUCT_CATALOG = StructType.fromDDL(
-    "product_category STRING, products ARRAY<STRING>"
+PRODUCT_CATALOG = _schema(
+    ("product_category", StringType()), ("products", ArrayType(StringType(), True)),
 )
 
 TABLES: dict[str, StructType] = {
@@ -38,16 +59,18 @@ TABLES: dict[str, StructType] = {
 }
 
 # Raw CSV datasets written by the generator (column names as in the files).
-SALES_DATASET = StructType.fromDDL(
-    "Transaction_ID BIGINT, Customer_ID BIGINT, Product_Category STRING, "
-    "Quantity INT, Price DECIMAL(18,2), Date DATE, Product_Name STRING"
+SALES_DATASET = _schema(
+    ("Transaction_ID", LongType()), ("Customer_ID", LongType()),
+    ("Product_Category", StringType()), ("Quantity", IntegerType()), ("Price", _MONEY),
+    ("Date", DateType()), ("Product_Name", StringType()),
 )
-INVENTORY_DATASET = StructType.fromDDL(
-    "Product_Category STRING, Product_Name STRING, Quantity INT, Stock_Level STRING"
+INVENTORY_DATASET = _schema(
+    ("Product_Category", StringType()), ("Product_Name", StringType()),
+    ("Quantity", IntegerType()), ("Stock_Level", StringType()),
 )
-EXPENSE_DATASET = StructType.fromDDL(
-    "Expense_ID BIGINT, Category STRING, Amount DECIMAL(18,2), Date DATE, "
-    "Description STRING"
+EXPENSE_DATASET = _schema(
+    ("Expense_ID", LongType()), ("Category", StringType()), ("Amount", _MONEY),
+    ("Date", DateType()), ("Description", StringType()),
 )
 
 
@@ -65,19 +88,18 @@ REPORTS: dict[str, ReportSpec] = {
     for spec in (
         ReportSpec(
             "monthly_sales_data",
-            StructType.fromDDL("Month INT, Total_Sales DECIMAL(28,2)"),
+            _schema(("Month", IntegerType()), ("Total_Sales", _TOTAL)),
             ("Month",),
         ),
         ReportSpec(
             "sales_by_product",
-            StructType.fromDDL("Product_Name STRING, Total_Price DECIMAL(28,2)"),
+            _schema(("Product_Name", StringType()), ("Total_Price", _TOTAL)),
             ("Product_Name",),
         ),
         ReportSpec(
             "inventory_levels",
-            StructType.fromDDL(
-                "Product_Category STRING, Total_Quantity BIGINT, Stock_Level STRING"
-            ),
+            _schema(("Product_Category", StringType()), ("Total_Quantity", LongType()),
+                    ("Stock_Level", StringType())),
             ("Product_Category",),
         ),
         ReportSpec(
@@ -87,12 +109,12 @@ REPORTS: dict[str, ReportSpec] = {
         ),
         ReportSpec(
             "expense_data",
-            StructType.fromDDL("Category STRING, Total_Expenses DECIMAL(28,2)"),
+            _schema(("Category", StringType()), ("Total_Expenses", _TOTAL)),
             ("Category",),
         ),
         ReportSpec(
             "monthly_expenses_data",
-            StructType.fromDDL("Month INT, Total_Expenses DECIMAL(28,2)"),
+            _schema(("Month", IntegerType()), ("Total_Expenses", _TOTAL)),
             ("Month",),
         ),
     )
