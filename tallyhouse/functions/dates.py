@@ -18,7 +18,8 @@ WRITTEN_DAY_PATTERN = (
     r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 )
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of the written text.
+EDGE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,12 +34,15 @@ def sale_day(written: str | Column) -> Column:
     Impossible days (``2024-02-30``), other layouts and NULL give NULL; no
     input raises, whatever the ANSI setting.  A ``DATE`` column passes
     through unchanged.
+
+    The expression holds a regular expression, so project it once (as
+    :func:`tallyhouse.operators.sales.dated` does) before deriving year and
+    month from it; otherwise the optimizer may copy it into each derived key.
     """
-    c = _col(written)
-    text = F.regexp_replace(c.cast("string"), _EDGE_SPACE, "")
+    text = F.btrim(_col(written).cast("string"), F.lit(EDGE_SPACE))
     return F.when(
         text.rlike(WRITTEN_DAY_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
+        F.substring(text, 1, 10).try_cast("date"),
     )
 
 

@@ -25,8 +25,8 @@ def monthly_net_result(sales: DataFrame, expenses: DataFrame) -> DataFrame:
                         F.col("amount").cast(_MONEY).alias("_e"))
     zero = F.lit(0).cast("decimal(28,2)")
     totals = (
-        s.unionByName(e)
-        .where(F.col("_day").isNotNull())
+        s.where(F.col("_day").isNotNull())
+        .unionByName(e.where(F.col("_day").isNotNull()))
         .groupBy(calendar_year("_day").alias("Year"), calendar_month("_day").alias("Month"))
         .agg(F.coalesce(F.sum("_s"), zero).alias("Total_Sales"),
              F.coalesce(F.sum("_e"), zero).alias("Total_Expenses"))

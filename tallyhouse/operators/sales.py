@@ -26,9 +26,16 @@ def _zero_money():
     return F.lit(0).cast("decimal(28,2)")
 
 
-def with_sale_day(sales: DataFrame, written: str = "sale_date",
-                  out: str = "sale_day") -> DataFrame:
-    return sales.withColumn(out, sale_day(written))
+DAY = "_day"
+
+
+def dated(sales: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``sales`` with the sale day computed once, as ``_day``."""
+    return sales.select(sale_day("sale_date").alias(DAY), *columns)
+
+
+def _year_month():
+    return calendar_year(DAY).alias("Year"), calendar_month(DAY).alias("Month")
 
 
 def normalize_dates(sales: DataFrame) -> DataFrame:
@@ -39,22 +46,23 @@ def normalize_dates(sales: DataFrame) -> DataFrame:
 
 def months_of_year(sales: DataFrame) -> DataFrame:
     """transaction_id, the written sale_date and its month 1..12 (years merged)."""
-    return sales.select("transaction_id", "sale_date",
-                        calendar_month(sale_day("sale_date")).alias("Month"))
+    return dated(sales, "transaction_id", "sale_date").select(
+        "transaction_id", "sale_date", calendar_month(DAY).alias("Month")
+    )
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Total price per month of the year, years merged; NULL days form one row."""
-    month = calendar_month(sale_day("sale_date")).alias("Month")
-    return sales.groupBy(month).agg(F.sum("price").alias("Total_Sales"))
+    return dated(sales, "price").groupBy(calendar_month(DAY).alias("Month")).agg(
+        F.sum("price").alias("Total_Sales")
+    )
 
 
 def monthly_sales_by_year(sales: DataFrame) -> DataFrame:
     """Total price and row count per calendar (Year, Month)."""
-    day = sale_day("sale_date")
-    return sales.groupBy(
-        calendar_year(day).alias("Year"), calendar_month(day).alias("Month")
-    ).agg(F.sum("price").alias("Total_Sales"), F.count(F.lit(1)).alias("sale_rows"))
+    return dated(sales, "price").groupBy(*_year_month()).agg(
+        F.sum("price").alias("Total_Sales"), F.count(F.lit(1)).alias("sale_rows")
+    )
 
 
 def totals_by_product(sales: DataFrame, measure: str = "price") -> DataFrame:
@@ -88,11 +96,8 @@ def sales_by_category_folded(sales: DataFrame) -> DataFrame:
 
 def category_month_sales(sales: DataFrame) -> DataFrame:
     """Price, units and rows per (stored category, Year, Month)."""
-    day = sale_day("sale_date")
-    return sales.groupBy(
-        F.col("product_category").alias("Product_Category"),
-        calendar_year(day).alias("Year"),
-        calendar_month(day).alias("Month"),
+    return dated(sales, "product_category", "price", "quantity").groupBy(
+        F.col("product_category").alias("Product_Category"), *_year_month()
     ).agg(
         F.sum("price").alias("Total_Sales"),
         F.sum("quantity").cast("bigint").alias("Total_Quantity"),
@@ -102,7 +107,7 @@ def category_month_sales(sales: DataFrame) -> DataFrame:
 
 def daily_sales(sales: DataFrame) -> DataFrame:
     """Price, units and rows per sale day."""
-    return sales.groupBy(sale_day("sale_date").alias("sale_day")).agg(
+    return dated(sales, "price", "quantity").groupBy(F.col(DAY).alias("sale_day")).agg(
         F.sum("price").alias("Total_Sales"),
         F.sum("quantity").cast("bigint").alias("Total_Quantity"),
         F.count(F.lit(1)).alias("sale_rows"),
@@ -111,13 +116,12 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
 def customer_purchase_summary(sales: DataFrame) -> DataFrame:
     """Rows, units, value and first and last sale day per customer."""
-    day = sale_day("sale_date")
-    return sales.groupBy("customer_id").agg(
+    return dated(sales, "customer_id", "quantity", "price").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sale_rows"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("price").alias("Total_Price"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+        F.min(DAY).alias("first_day"),
+        F.max(DAY).alias("last_day"),
     )
 
 
@@ -147,13 +151,10 @@ def distinct_customers_by_month(sales: DataFrame, approximate: bool = False,
     approximate form keeps a HyperLogLog++ sketch per month, combined
     map-side; ``rsd`` is its relative standard deviation.
     """
-    day = sale_day("sale_date")
-    dated = sales.select(day.alias("_day"), "customer_id").where(F.col("_day").isNotNull())
     count = (F.approx_count_distinct("customer_id", rsd) if approximate
              else F.countDistinct("customer_id"))
-    return dated.groupBy(
-        calendar_year("_day").alias("Year"), calendar_month("_day").alias("Month")
-    ).agg(count.cast("bigint").alias("customers"))
+    return (dated(sales, "customer_id").where(F.col(DAY).isNotNull())
+            .groupBy(*_year_month()).agg(count.cast("bigint").alias("customers")))
 
 
 def price_quantiles_by_category(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -182,14 +183,9 @@ def month_end_restatement(sales: DataFrame) -> DataFrame:
     A row is late when the UTC date of ``received_at`` falls after the last
     day of its sale month.  Rows without a sale day are left out.
     """
-    day = sale_day("sale_date")
-    dated = sales.select(day.alias("_day"), "price", "received_at").where(
-        F.col("_day").isNotNull()
-    )
-    late = utc_date("received_at") > F.last_day("_day")
-    return dated.groupBy(
-        calendar_year("_day").alias("Year"), calendar_month("_day").alias("Month")
-    ).agg(
+    late = utc_date("received_at") > F.last_day(DAY)
+    months = dated(sales, "price", "received_at").where(F.col(DAY).isNotNull())
+    return months.groupBy(*_year_month()).agg(
         F.coalesce(F.sum("price"), _zero_money()).alias("Total_Sales"),
         F.coalesce(F.sum(F.when(late, F.col("price"))), _zero_money()).alias("Late_Sales"),
         F.count(F.when(late, F.lit(1))).alias("late_rows"),
@@ -214,11 +210,11 @@ def sales_share_by_category(sales: DataFrame) -> DataFrame:
 
 def late_arrivals(sales: DataFrame, max_days: int = 14) -> DataFrame:
     """Rows received more than ``max_days`` after their sale day (UTC arrival date)."""
-    day = sale_day("sale_date")
-    late = F.datediff(utc_date("received_at"), day)
+    late = F.datediff(utc_date("received_at"), F.col(DAY))
     return (
-        sales.select("transaction_id", day.alias("sale_day"), "received_at",
-                     late.cast("int").alias("days_late"))
+        dated(sales, "transaction_id", "received_at")
+        .select("transaction_id", F.col(DAY).alias("sale_day"), "received_at",
+                late.cast("int").alias("days_late"))
         .where(F.col("sale_day").isNotNull() & (F.col("days_late") > max_days))
     )
 
