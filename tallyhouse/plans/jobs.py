@@ -179,15 +179,17 @@ def republish_failed_reports(spark: SparkSession, sales: InputSource, inventory:
                              input_locations: tuple[str, ...] = ()) -> DataFrame:
     """Restarts the report job: publishes only reports that failed or are missing.
 
-    ``earlier`` holds the status rows of the earlier run (one per report).  A
-    report whose earlier status is 'ok' and whose folder holds one complete
-    CSV part is left untouched and reported as 'skipped' with the rows found
-    in its folder.
+    ``earlier`` holds the status rows of the earlier run (one per report,
+    from this function or :func:`publish_reports`).  A report whose earlier
+    status is 'ok' or 'skipped' and whose folder holds one complete CSV part
+    is left untouched and reported as 'skipped' with the rows found in its
+    folder.
     """
     prior = {r["report"]: r["status"] for r in earlier.select("report", "status").collect()}
     keep = {}
     for name in REPORT_BUILDERS:
-        if prior.get(name) == "ok" and _single_part(spark, out_root, name):
+        done = prior.get(name) in ("ok", "skipped")
+        if done and _single_part(spark, out_root, name):
             try:
                 keep[name] = report_io.read_report(spark, out_root, name).count()
             except Exception as e:
