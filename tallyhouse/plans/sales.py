@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import combined, ranking, sales as ops, timeseries
-from tallyhouse.plans.sql_parts import DATED_SALES_CTE, FOLDED_CATEGORY_SQL
+from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.plans.sql_parts import DATED_SALES_CTE, FOLDED_CATEGORY_SQL, SALE_DAY_SQL
 from tallyhouse.sources.tables import read_table
 
 
@@ -338,3 +339,28 @@ SELECT transaction_id, sale_day, received_at,
 FROM dated
 WHERE sale_day IS NOT NULL AND CAST(timezone('UTC', received_at) AS DATE) - sale_day > 14
 """
+
+
+def current_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales over the current version of each sale.
+
+    Re-delivered copies collapse and a later correction replaces the earlier
+    version of its transaction (as the current-sales merge keeps them), so
+    the totals are not inflated by repeats the way the raw report is.
+    """
+    return ops.monthly_sales_by_year(latest_per_key(_sales(spark, tables_dir)))
+
+
+CURRENT_MONTHLY_SALES_SQL = f"""
+WITH cur AS (
+    SELECT * FROM (SELECT *, row_number() OVER (
+              PARTITION BY transaction_id
+              ORDER BY received_at DESC, price DESC NULLS LAST, quantity DESC NULLS LAST,
+                       customer_id DESC NULLS LAST, product_category DESC NULLS LAST,
+                       sale_date DESC NULLS LAST, product_name DESC NULLS LAST) AS rn
+          FROM vehicle_sales) WHERE rn = 1),
+dated AS (SELECT *, {SALE_DAY_SQL} AS sale_day FROM cur)
+SELECT CAST(year(sale_day) AS INTEGER) AS Year, CAST(month(sale_day) AS INTEGER) AS Month,
+       CAST(SUM(price) AS DECIMAL(28,2)) AS Total_Sales, COUNT(*) AS sale_rows
+FROM dated GROUP BY 1, 2
+"""
