@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import calendar_month, calendar_year, sale_day
+from tallyhouse.functions.dates import sale_day
+from tallyhouse.operators.sales import by_dated_month
 
 _MONEY = "decimal(18,2)"
 
@@ -16,6 +17,8 @@ def monthly_net_result(sales: DataFrame, expenses: DataFrame) -> DataFrame:
     Both tables are projected to (day, sales amount, expense amount) and
     unioned, then aggregated once: one exchange of partial sums, no join.
     Rows without a date are left out; a side with nothing in a month is 0.00.
+    Both projections name the day ``_day``, as
+    :func:`tallyhouse.operators.sales.by_dated_month` expects.
     """
     s = sales.select(sale_day("sale_date").alias("_day"),
                      F.col("price").cast(_MONEY).alias("_s"),
@@ -24,11 +27,9 @@ def monthly_net_result(sales: DataFrame, expenses: DataFrame) -> DataFrame:
                         F.lit(None).cast(_MONEY).alias("_s"),
                         F.col("amount").cast(_MONEY).alias("_e"))
     zero = F.lit(0).cast("decimal(28,2)")
-    totals = (
-        s.where(F.col("_day").isNotNull())
-        .unionByName(e.where(F.col("_day").isNotNull()))
-        .groupBy(calendar_year("_day").alias("Year"), calendar_month("_day").alias("Month"))
-        .agg(F.coalesce(F.sum("_s"), zero).alias("Total_Sales"),
-             F.coalesce(F.sum("_e"), zero).alias("Total_Expenses"))
+    totals = by_dated_month(
+        s.unionByName(e),
+        F.coalesce(F.sum("_s"), zero).alias("Total_Sales"),
+        F.coalesce(F.sum("_e"), zero).alias("Total_Expenses"),
     )
     return totals.withColumn("Net", F.col("Total_Sales") - F.col("Total_Expenses"))

@@ -50,10 +50,12 @@ def expenses_by_category_folded(expenses: DataFrame) -> DataFrame:
 def duplicate_expense_rows(expenses: DataFrame) -> DataFrame:
     """Expense ids booked more than once, with row and distinct-version counts.
 
-    The first aggregate collapses identical rows map-side (NULLs group
-    together), the second counts rows and versions per id.
+    Rows are hash-partitioned by id once; both aggregates (identical rows,
+    NULLs grouping together, then rows and versions per id) run within those
+    partitions, so the table is shuffled a single time.
     """
-    versions = expenses.groupBy(*expenses.columns).agg(F.count(F.lit(1)).alias("_n"))
+    by_id = expenses.repartition("expense_id")
+    versions = by_id.groupBy(*expenses.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("expense_id")
         .agg(F.sum("_n").cast("bigint").alias("copies"),

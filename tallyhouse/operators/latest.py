@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Which stored version of a sale wins: the latest arrival, then the larger
@@ -15,12 +15,12 @@ def latest_per_key(df: DataFrame, key: str = "transaction_id",
     """One row per ``key``: the row that is greatest by ``order``, NULL lowest.
 
     Remaining columns break any further tie, so the result is deterministic
-    and exact copies collapse.  ``max`` over a struct is combined map-side,
-    so repeated versions of a key shrink before the shuffle.
+    and exact copies collapse.  One hash exchange on ``key`` and a sort
+    within partitions; ``max`` over a row struct would need the same shuffle
+    plus a second, map-side sort (struct buffers rule out hash aggregation),
+    and measured slower since few keys have more than one version.
     """
     rest = [c for c in df.columns if c != key and c not in order]
-    ranked = F.struct(*[F.col(c) for c in (*order, *rest)])
-    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(
-        *df.columns
-    )
+    ranking = [F.col(c).desc_nulls_last() for c in (*order, *rest)]
+    first = F.row_number().over(Window.partitionBy(key).orderBy(*ranking))
+    return df.withColumn("_rank", first).where(F.col("_rank") == 1).drop("_rank")

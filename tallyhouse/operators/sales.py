@@ -38,6 +38,18 @@ def _year_month():
     return calendar_year(DAY).alias("Year"), calendar_month(DAY).alias("Month")
 
 
+def by_dated_month(rows: DataFrame, *aggs) -> DataFrame:
+    """``aggs`` per (Year, Month) of ``_day``, leaving out rows without a day.
+
+    Undated rows are grouped too and their group is dropped afterwards by a
+    condition on an aggregate.  Filtering ``_day`` before grouping would let
+    the optimizer push the filter below the projection and evaluate the
+    date parsing twice per row.
+    """
+    grouped = rows.groupBy(*_year_month()).agg(*aggs, F.max(DAY).alias("_any_day"))
+    return grouped.where(F.col("_any_day").isNotNull()).drop("_any_day")
+
+
 def normalize_dates(sales: DataFrame) -> DataFrame:
     """transaction_id, the written sale_date and its calendar sale_day."""
     return sales.select("transaction_id", "sale_date",
@@ -58,6 +70,11 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def dated_monthly_sales(sales: DataFrame) -> DataFrame:
+    """Total price per calendar (Year, Month), leaving out rows without a sale day."""
+    return by_dated_month(dated(sales, "price"), F.sum("price").alias("Total_Sales"))
+
+
 def monthly_sales_by_year(sales: DataFrame) -> DataFrame:
     """Total price and row count per calendar (Year, Month)."""
     return dated(sales, "price").groupBy(*_year_month()).agg(
@@ -153,8 +170,7 @@ def distinct_customers_by_month(sales: DataFrame, approximate: bool = False,
     """
     count = (F.approx_count_distinct("customer_id", rsd) if approximate
              else F.countDistinct("customer_id"))
-    return (dated(sales, "customer_id").where(F.col(DAY).isNotNull())
-            .groupBy(*_year_month()).agg(count.cast("bigint").alias("customers")))
+    return by_dated_month(dated(sales, "customer_id"), count.cast("bigint").alias("customers"))
 
 
 def price_quantiles_by_category(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -184,8 +200,8 @@ def month_end_restatement(sales: DataFrame) -> DataFrame:
     day of its sale month.  Rows without a sale day are left out.
     """
     late = utc_date("received_at") > F.last_day(DAY)
-    months = dated(sales, "price", "received_at").where(F.col(DAY).isNotNull())
-    return months.groupBy(*_year_month()).agg(
+    return by_dated_month(
+        dated(sales, "price", "received_at"),
         F.coalesce(F.sum("price"), _zero_money()).alias("Total_Sales"),
         F.coalesce(F.sum(F.when(late, F.col("price"))), _zero_money()).alias("Late_Sales"),
         F.count(F.when(late, F.lit(1))).alias("late_rows"),

@@ -164,9 +164,7 @@ FROM dated GROUP BY 1
 
 
 def _dated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (ops.monthly_sales_by_year(_sales(spark, tables_dir))
-            .where(F.col("Year").isNotNull())
-            .select("Year", "Month", "Total_Sales"))
+    return ops.dated_monthly_sales(_sales(spark, tables_dir))
 
 
 def cumulative_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
