@@ -38,9 +38,10 @@ SELECT product_category, product_name, quantity, stock_level FROM inventory_coun
 """
 
 
-def item_stock_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each product's stock banded with the product limits 10 and 50."""
-    return ops.item_stock_levels(_inventory(spark, tables_dir))
+def item_stock_level(spark: SparkSession, tables_dir: str, low: int = 10,
+                     high: int = 50) -> DataFrame:
+    """Each product's stock banded with the product limits (default 10 and 50)."""
+    return ops.item_stock_levels(_inventory(spark, tables_dir), low, high)
 
 
 ITEM_STOCK_LEVEL_SQL = """
@@ -51,9 +52,10 @@ FROM inventory_counts
 """
 
 
-def category_stock_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each stock quantity banded with the category limits 100 and 250."""
-    return ops.category_stock_levels(_inventory(spark, tables_dir))
+def category_stock_level(spark: SparkSession, tables_dir: str, low: int = 100,
+                         high: int = 250) -> DataFrame:
+    """Each stock quantity banded with the category limits (default 100 and 250)."""
+    return ops.category_stock_levels(_inventory(spark, tables_dir), low, high)
 
 
 CATEGORY_STOCK_LEVEL_SQL = """

@@ -52,6 +52,7 @@ def test_unpublished_report_is_not_found(spark, published):
 def test_unparseable_report_is_a_different_error(spark, published):
     folder = report_folder(published, "monthly_sales_data")
     part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+    # made-up corrupt content replacing the published file
     with open(f"{folder}/{part}", "w", encoding="utf-8") as fh:
         fh.write("Month,Total_Sales\nthirteen,lots\n")
     with pytest.raises(ReportUnreadable):
