@@ -238,3 +238,19 @@ def late_arrivals(sales: DataFrame, max_days: int = 14) -> DataFrame:
 def preview(df: DataFrame, order: list, n: int = 20) -> DataFrame:
     """The first ``n`` rows of ``df`` in the stated order (a top-n, not a full sort)."""
     return df.orderBy(*order).limit(n)
+
+
+def returns_by_product_month(sales: DataFrame) -> DataFrame:
+    """Returned (negative-quantity) sale rows per product and calendar month.
+
+    ``returned_units`` is the number of units taken back (a positive number)
+    and ``Returned_Value`` the sum of those rows' prices.
+    """
+    returned = dated(sales, "product_name", "quantity", "price").where(F.col("quantity") < 0)
+    return returned.groupBy(
+        F.col("product_name").alias("Product_Name"), *_year_month()
+    ).agg(
+        F.count(F.lit(1)).alias("returned_rows"),
+        (-F.sum("quantity")).cast("bigint").alias("returned_units"),
+        F.sum("price").alias("Returned_Value"),
+    )

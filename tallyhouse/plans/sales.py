@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import combined, ranking, sales as ops, timeseries
+from tallyhouse.operators import combined, quality, ranking, sales as ops, timeseries
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.sql_parts import DATED_SALES_CTE, FOLDED_CATEGORY_SQL, SALE_DAY_SQL
 from tallyhouse.sources.tables import read_table
@@ -362,3 +362,24 @@ SELECT CAST(year(sale_day) AS INTEGER) AS Year, CAST(month(sale_day) AS INTEGER)
        CAST(SUM(price) AS DECIMAL(28,2)) AS Total_Sales, COUNT(*) AS sale_rows
 FROM dated GROUP BY 1, 2
 """
+
+
+def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units and value per product and calendar month."""
+    return ops.returns_by_product_month(_sales(spark, tables_dir))
+
+
+RETURNS_BY_PRODUCT_SQL = f"""
+WITH {DATED_SALES_CTE}
+SELECT product_name AS Product_Name, CAST(year(sale_day) AS INTEGER) AS Year,
+       CAST(month(sale_day) AS INTEGER) AS Month, COUNT(*) AS returned_rows,
+       CAST(-SUM(quantity) AS BIGINT) AS returned_units,
+       CAST(SUM(price) AS DECIMAL(28,2)) AS Returned_Value
+FROM dated WHERE quantity < 0 GROUP BY 1, 2, 3
+"""
+
+
+def sales_price_outliers(spark: SparkSession, tables_dir: str,
+                         factor: float = 20.0) -> DataFrame:
+    """Sale rows priced more than ``factor`` times their product's median price."""
+    return quality.price_outliers(_sales(spark, tables_dir), factor)
