@@ -273,23 +273,33 @@ def ingest_sales(spark: SparkSession, raw: DataFrame, typed_out: str,
     return spark.read.parquet(typed_out), spark.read.parquet(unreadable_out)
 
 
-def merge_sales(spark: SparkSession, target_root: str, batch: DataFrame) -> DataFrame:
+def merge_sales(spark: SparkSession, target_root: str, batch: DataFrame,
+                compact_after: int = 8) -> DataFrame:
     """Merges a batch of sale records into the current-sales table at ``target_root``.
 
-    The new current table holds, per transaction id, the latest arrival
-    (ties: larger price, then larger quantity, NULL lowest); exact copies
-    collapse.  Merging the same batch again, or the same rows in several
-    batches in arrival order, gives the same table.
+    The current table holds, per transaction id, the latest arrival (ties:
+    larger price, then larger quantity, NULL lowest); exact copies collapse.
+    Merging the same batch again, or the same rows in several batches in
+    arrival order, gives the same table.  The batch is appended as a delta;
+    once ``compact_after`` deltas have gathered, the table is compacted into
+    a new base.  Returns the current table.
     """
-    def build(current: DataFrame) -> DataFrame:
-        return latest_per_key(current.unionByName(batch.select(*current.columns)))
+    versioned.append_delta(spark, target_root, batch, VEHICLE_SALES)
+    if versioned.pending_deltas(spark, target_root) >= compact_after:
+        versioned.compact(spark, target_root, VEHICLE_SALES, "transaction_id", latest_per_key)
+    return current_sales(spark, target_root)
 
-    return versioned.commit_next(spark, target_root, VEHICLE_SALES, build)
+
+def current_sales(spark: SparkSession, target_root: str) -> DataFrame:
+    """The current-sales table: one row per transaction id."""
+    return versioned.read_current(spark, target_root, VEHICLE_SALES, "transaction_id",
+                                  latest_per_key)
 
 
 __all__ = [
     "REPORTS",
     "build_raw_datasets",
+    "current_sales",
     "ingest_sales",
     "merge_sales",
     "publish_reports",

@@ -1,13 +1,21 @@
-"""A keyed table kept as committed versions in a shared folder.
+"""A keyed table kept as a compacted base plus committed delta batches.
 
 Layout under ``root``::
 
-    v=<n>/       one Parquet folder per version, the whole table
-    _commits/    Parquet rows (version, rows) appended after a version is complete
+    base/seq=<n>/    whole table at log entry n, one row per key
+    delta/seq=<n>/   a merged batch, rows as they arrived
+    _log/            Parquet rows (seq, kind) appended after each write completes
 
-A version is visible only once its commit row exists, so a job that dies
-while writing leaves the previous version current, and the rerun simply
-writes the same version again.  Readers always see a complete version.
+A merge appends the batch as a delta and logs it: its cost is the batch, not
+the table.  Reading the current table takes the latest base and the deltas
+logged after it.  Keys that no delta touches keep their base row, which is
+found with a semi/anti join on the deltas' keys and never shuffled; only the
+touched keys' rows go through the ranking shuffle.  ``compact`` writes the
+current table as a new base so deltas do not pile up.
+
+An entry is visible only once its log row exists.  A writer that dies
+mid-write leaves the earlier state current, and the rerun reuses the same
+sequence number and overwrites the unlogged folder.
 """
 
 from __future__ import annotations
@@ -15,11 +23,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COMMITS = "_commits"
+from tallyhouse.operators.joins import BROADCAST_ROW_LIMIT
+
+_LOG = "_log"
+
+# Picks one row per key from a set of rows (the latest version).
+Resolver = Callable[[DataFrame], DataFrame]
 
 
 def _missing(e: AnalysisException) -> bool:
@@ -27,35 +40,71 @@ def _missing(e: AnalysisException) -> bool:
     return cond() == "PATH_NOT_FOUND"
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
+def log_entries(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Committed (seq, kind) entries in order; one small row per merge."""
     try:
-        row = spark.read.parquet(f"{root}/{_COMMITS}").agg(F.max("version")).first()
+        rows = spark.read.parquet(f"{root}/{_LOG}").orderBy("seq").collect()
     except AnalysisException as e:
         if _missing(e):
-            return None
+            return []
         raise
-    return row[0]
-
-
-def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The latest committed version, or an empty table with ``schema``."""
-    version = current_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={version}")
-
-
-def commit_next(spark: SparkSession, root: str, schema: StructType,
-                build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Writes ``build(current)`` as the next version, commits it and returns it."""
-    version = current_version(spark, root)
-    current = read_current(spark, root, schema)
-    nxt = 1 if version is None else version + 1
-    obs = Observation()
-    out = build(current).select(*schema.fieldNames())
-    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-        f"{root}/v={nxt}"
-    )
-    commit = spark.createDataFrame([(nxt, obs.get["rows"])], "version INT, rows BIGINT")
-    commit.coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}")
-    return spark.read.schema(schema).parquet(f"{root}/v={nxt}")
+    return [(r["seq"], r["kind"]) for r in rows]
+
+
+def _append_log(spark: SparkSession, root: str, seq: int, kind: str) -> None:
+    entry = spark.createDataFrame([(seq, kind)], "seq INT, kind STRING")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/{_LOG}")
+
+
+def _next_seq(entries: list[tuple[int, str]]) -> int:
+    return entries[-1][0] + 1 if entries else 1
+
+
+def append_delta(spark: SparkSession, root: str, batch: DataFrame, schema: StructType) -> int:
+    """Writes ``batch`` as the next delta and logs it; returns its sequence number."""
+    seq = _next_seq(log_entries(spark, root))
+    batch.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{root}/delta/seq={seq}")
+    _append_log(spark, root, seq, "delta")
+    return seq
+
+
+def pending_deltas(spark: SparkSession, root: str) -> int:
+    """Deltas logged after the latest base."""
+    count = 0
+    for _, kind in reversed(log_entries(spark, root)):
+        if kind == "base":
+            break
+        count += 1
+    return count
+
+
+def read_current(spark: SparkSession, root: str, schema: StructType, key: str,
+                 resolve: Resolver, max_broadcast_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The current table: one row per ``key``, as ``resolve`` picks it."""
+    entries = log_entries(spark, root)
+    base_seq = max((s for s, k in entries if k == "base"), default=None)
+    delta_paths = [f"{root}/delta/seq={s}" for s, k in entries
+                   if k == "delta" and (base_seq is None or s > base_seq)]
+    base = (spark.read.schema(schema).parquet(f"{root}/base/seq={base_seq}")
+            if base_seq is not None else None)
+    if not delta_paths:
+        return base if base is not None else spark.createDataFrame([], schema)
+    deltas = spark.read.schema(schema).parquet(*delta_paths)
+    if base is None:
+        return resolve(deltas)
+    keys = deltas.select(key).distinct()
+    if keys.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
+        return resolve(base.unionByName(deltas))
+    keys = F.broadcast(keys)
+    untouched = base.join(keys, key, "left_anti")
+    touched = base.join(keys, key, "left_semi")
+    return untouched.unionByName(resolve(touched.unionByName(deltas)))
+
+
+def compact(spark: SparkSession, root: str, schema: StructType, key: str,
+            resolve: Resolver) -> None:
+    """Writes the current table as a new base and logs it."""
+    seq = _next_seq(log_entries(spark, root))
+    current = read_current(spark, root, schema, key, resolve)
+    current.write.mode("overwrite").parquet(f"{root}/base/seq={seq}")
+    _append_log(spark, root, seq, "base")
