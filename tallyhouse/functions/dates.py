@@ -30,7 +30,8 @@ def sale_day(written: str | Column) -> Column:
     """Calendar day written at the start of ``written``; NULL when unreadable.
 
     Leading and trailing white space is ignored.  The text must be a valid
-    ``yyyy-MM-dd`` alone or followed by ``T``, a time and an optional offset.
+    ``yyyy-MM-dd`` (years 0001 to 9999) alone or followed by ``T``, a time and
+    an optional offset.
     Impossible days (``2024-02-30``), other layouts and NULL give NULL; no
     input raises, whatever the ANSI setting.  A ``DATE`` column passes
     through unchanged.
@@ -41,7 +42,7 @@ def sale_day(written: str | Column) -> Column:
     """
     text = F.btrim(_col(written).cast("string"), F.lit(EDGE_SPACE))
     return F.when(
-        text.rlike(WRITTEN_DAY_PATTERN),
+        text.rlike(WRITTEN_DAY_PATTERN) & ~text.startswith("0000"),
         F.substring(text, 1, 10).try_cast("date"),
     )
 

@@ -116,6 +116,9 @@ def test_expense_reports(spark):
     ("2024-5-6", None),
     ("2024", None),
     ("2024-05-06Tnoon", None),
+    ("0000-01-01", None),
+    ("0001-01-01", dt.date(1, 1, 1)),
+    ("9999-12-31T23:59Z", dt.date(9999, 12, 31)),
     (None, None),
 ])
 def test_sale_day(spark, zone, text, expected):
