@@ -13,9 +13,11 @@ from tallyhouse.operators import expenses as expense_ops
 from tallyhouse.operators import generate
 from tallyhouse.operators import inventory as inventory_ops
 from tallyhouse.operators import sales as sales_ops
+from tallyhouse.plans import expenses as expense_plans
 from tallyhouse.plans import jobs
+from tallyhouse.plans import sales as sales_plans
 from tallyhouse.plans.generation import DEFAULT_AS_OF, DEFAULT_SEED
-from tallyhouse.plans.sql_parts import DATED_SALES_CTE
+from tallyhouse.plans.sql_parts import DATED_SALES_CTE, LATEST_SALES_SQL
 from tallyhouse.schemas import EXPENSE_RECORDS, REPORTS
 from tallyhouse.sources import reports as report_io
 from tallyhouse.sources.columnar_json import columnar_documents
@@ -111,17 +113,9 @@ WRITE_CSV_PARTS_SQL = """
 SELECT expense_id, category, amount, expense_date, description FROM expense_records
 """
 
-PUBLISH_SINGLE_CSV_SQL = """
-SELECT category AS Category, CAST(SUM(amount) AS DECIMAL(28,2)) AS Total_Expenses
-FROM expense_records GROUP BY 1
-"""
+PUBLISH_SINGLE_CSV_SQL = expense_plans.EXPENSES_BY_CATEGORY_SQL
 
-READ_REPORT_SQL = f"""
-WITH {DATED_SALES_CTE}
-SELECT CAST(month(sale_day) AS INTEGER) AS Month,
-       CAST(SUM(price) AS DECIMAL(28,2)) AS Total_Sales
-FROM dated GROUP BY 1
-"""
+READ_REPORT_SQL = sales_plans.MONTHLY_SALES_SQL
 
 PUBLISH_REPORTS_SQL = f"""
 WITH {DATED_SALES_CTE}
@@ -153,14 +147,4 @@ SELECT transaction_id, customer_id, product_category, quantity, price, sale_day,
 FROM dated
 """
 
-UPSERT_SALES_CORRECTIONS_SQL = """
-SELECT transaction_id, customer_id, product_category, quantity, price, sale_date,
-       product_name, received_at
-FROM (SELECT *, row_number() OVER (
-          PARTITION BY transaction_id
-          ORDER BY received_at DESC, price DESC NULLS LAST, quantity DESC NULLS LAST,
-                   customer_id DESC NULLS LAST, product_category DESC NULLS LAST,
-                   sale_date DESC NULLS LAST, product_name DESC NULLS LAST) AS rn
-      FROM vehicle_sales)
-WHERE rn = 1
-"""
+UPSERT_SALES_CORRECTIONS_SQL = LATEST_SALES_SQL

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import combined, quality, ranking, sales as ops, timeseries
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.plans.sql_parts import DATED_SALES_CTE, FOLDED_CATEGORY_SQL, SALE_DAY_SQL
+from tallyhouse.plans.sql_parts import (
+    DATED_SALES_CTE,
+    FOLDED_CATEGORY_SQL,
+    LATEST_SALES_SQL,
+    SALE_DAY_SQL,
+)
 from tallyhouse.sources.tables import read_table
 
 
@@ -350,13 +355,7 @@ def current_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CURRENT_MONTHLY_SALES_SQL = f"""
-WITH cur AS (
-    SELECT * FROM (SELECT *, row_number() OVER (
-              PARTITION BY transaction_id
-              ORDER BY received_at DESC, price DESC NULLS LAST, quantity DESC NULLS LAST,
-                       customer_id DESC NULLS LAST, product_category DESC NULLS LAST,
-                       sale_date DESC NULLS LAST, product_name DESC NULLS LAST) AS rn
-          FROM vehicle_sales) WHERE rn = 1),
+WITH cur AS ({LATEST_SALES_SQL}),
 dated AS (SELECT *, {SALE_DAY_SQL} AS sale_day FROM cur)
 SELECT CAST(year(sale_day) AS INTEGER) AS Year, CAST(month(sale_day) AS INTEGER) AS Month,
        CAST(SUM(price) AS DECIMAL(28,2)) AS Total_Sales, COUNT(*) AS sale_rows

@@ -14,3 +14,17 @@ DATED_SALES_CTE = f"dated AS (SELECT *, {SALE_DAY_SQL} AS sale_day FROM vehicle_
 
 # Lower-cased text without edge white space.
 FOLDED_CATEGORY_SQL = r"lower(regexp_replace({col}, '^\s+|\s+$', '', 'g'))"
+
+# The current version of each sale: latest arrival, then larger price, then
+# larger quantity (NULL lowest), remaining columns breaking any further tie.
+LATEST_SALES_SQL = """
+SELECT transaction_id, customer_id, product_category, quantity, price, sale_date,
+       product_name, received_at
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY transaction_id
+          ORDER BY received_at DESC, price DESC NULLS LAST, quantity DESC NULLS LAST,
+                   customer_id DESC NULLS LAST, product_category DESC NULLS LAST,
+                   sale_date DESC NULLS LAST, product_name DESC NULLS LAST) AS rn
+      FROM vehicle_sales)
+WHERE rn = 1
+"""

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.sql_parts import DATED_SALES_CTE
+from tallyhouse.plans import expenses as expense_plans
+from tallyhouse.plans import sales as sales_plans
 from tallyhouse.sources.tables import table_path
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming import expenses as expense_streams
@@ -39,12 +40,7 @@ def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_streams.read_monthly_sales(spark, f"{root}/report")
 
 
-STREAM_MONTHLY_SALES_SQL = f"""
-WITH {DATED_SALES_CTE}
-SELECT CAST(month(sale_day) AS INTEGER) AS Month,
-       CAST(SUM(price) AS DECIMAL(28,2)) AS Total_Sales
-FROM dated GROUP BY 1
-"""
+STREAM_MONTHLY_SALES_SQL = sales_plans.MONTHLY_SALES_SQL
 
 
 def stream_expenses_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,10 +52,7 @@ def stream_expenses_by_category(spark: SparkSession, tables_dir: str) -> DataFra
     return expense_streams.read_expenses_by_category(spark, f"{root}/report")
 
 
-STREAM_EXPENSES_BY_CATEGORY_SQL = """
-SELECT category AS Category, CAST(SUM(amount) AS DECIMAL(28,2)) AS Total_Expenses
-FROM expense_records GROUP BY 1
-"""
+STREAM_EXPENSES_BY_CATEGORY_SQL = expense_plans.EXPENSES_BY_CATEGORY_SQL
 
 
 def stream_sales_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,13 +80,7 @@ def stream_late_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-STREAM_LATE_SALES_SQL = f"""
-WITH {DATED_SALES_CTE}
-SELECT transaction_id, sale_day, received_at,
-       CAST(CAST(timezone('UTC', received_at) AS DATE) - sale_day AS INTEGER) AS days_late
-FROM dated
-WHERE sale_day IS NOT NULL AND CAST(timezone('UTC', received_at) AS DATE) - sale_day > 14
-"""
+STREAM_LATE_SALES_SQL = sales_plans.LATE_SALES_SQL
 
 
 def stream_daily_sales_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schemas import REPORTS, ReportSpec
 from tallyhouse.sources.csv_io import scan_csv_folder, write_single_csv
+from tallyhouse.sources.workspace import is_missing_path
 
 
 class ReportNotFound(LookupError):
@@ -36,18 +37,13 @@ def publish_report(df: DataFrame, root: str, name: str) -> None:
     write_single_csv(df.select(*spec.schema.fieldNames()), report_folder(root, name), order)
 
 
-def _is_missing_path(e: AnalysisException) -> bool:
-    cond = getattr(e, "getCondition", None) or getattr(e, "getErrorClass")
-    return cond() == "PATH_NOT_FOUND"
-
-
 def is_published(spark: SparkSession, root: str, name: str) -> bool:
     """True when the report folder holds a committed write (its ``_SUCCESS`` marker)."""
     try:
         spark.read.text(f"{report_folder(root, name)}/_SUCCESS").inputFiles()
         return True
     except AnalysisException as e:
-        if _is_missing_path(e):
+        if is_missing_path(e):
             return False
         raise
 

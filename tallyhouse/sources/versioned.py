@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import BROADCAST_ROW_LIMIT
+from tallyhouse.sources.workspace import is_missing_path
 
 _LOG = "_log"
 
@@ -35,17 +36,12 @@ _LOG = "_log"
 Resolver = Callable[[DataFrame], DataFrame]
 
 
-def _missing(e: AnalysisException) -> bool:
-    cond = getattr(e, "getCondition", None) or getattr(e, "getErrorClass")
-    return cond() == "PATH_NOT_FOUND"
-
-
 def log_entries(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """Committed (seq, kind) entries in order; one small row per merge."""
     try:
         rows = spark.read.parquet(f"{root}/{_LOG}").orderBy("seq").collect()
     except AnalysisException as e:
-        if _missing(e):
+        if is_missing_path(e):
             return []
         raise
     return [(r["seq"], r["kind"]) for r in rows]

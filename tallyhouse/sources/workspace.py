@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -29,3 +30,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder path under the shared root."""
     return f"{shared_root(spark)}/tallyhouse/{purpose}/{uuid.uuid4().hex}"
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """True when ``error`` says a path does not exist."""
+    condition = getattr(error, "getCondition", None) or getattr(error, "getErrorClass")
+    return condition() == "PATH_NOT_FOUND"

@@ -9,7 +9,7 @@ from tallyhouse.plans import catalog, expenses, files, inventory, sales, streams
 from tests.oracle import check
 
 MODULES = (sales, expenses, inventory, catalog, files, streams)
-FRAGMENTS = {"SALE_DAY_SQL", "FOLDED_CATEGORY_SQL", "DATED_SALES_CTE"}
+FRAGMENTS = {"SALE_DAY_SQL", "FOLDED_CATEGORY_SQL", "DATED_SALES_CTE", "LATEST_SALES_SQL"}
 
 
 def _cases():
