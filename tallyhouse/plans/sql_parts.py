@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements (DuckDB dialect)."""
+"""SQL fragments shared by the expected-result statements (DuckDB dialect)."""
 
 # Calendar day written at the start of sale_date: the text without edge white
 # space must be yyyy-MM-dd alone or followed by 'T', a time and an optional

@@ -1,4 +1,4 @@
-"""Every query that has a reference statement returns exactly what DuckDB returns
+"""Every query that has an expected-result statement returns exactly what DuckDB returns
 over the same tables, on the regular tables and on the copy with odd rows."""
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ def _cases():
 CASES = list(_cases())
 
 
-def test_every_reference_statement_has_a_query():
+def test_every_expected_result_statement_has_a_query():
     assert len(CASES) >= 40
 
 
 @pytest.mark.parametrize("query,sql", CASES)
-def test_matches_reference_sf001(spark, sf001, query, sql):
+def test_matches_expected_sf001(spark, sf001, query, sql):
     check(query(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("query,sql", CASES)
-def test_matches_reference_odd_rows(spark, odd, query, sql):
+def test_matches_expected_odd_rows(spark, odd, query, sql):
     check(query(spark, odd), sql, odd)

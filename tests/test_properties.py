@@ -1,4 +1,4 @@
-"""Property checks against independent Python references, on generated inputs.
+"""Property checks against independent plain-Python versions, on generated inputs.
 
 Every example is a list of values handled in one Spark job.
 """
@@ -21,7 +21,7 @@ SETTINGS = settings(max_examples=8, deadline=None,
 _TIME = re.compile(r"T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?")
 
 
-def reference_day(text):
+def expected_day(text):
     """Calendar day at the start of the text, by plain string handling and datetime."""
     if text is None:
         return None
@@ -63,10 +63,10 @@ written = st.one_of(
 
 @SETTINGS
 @given(values=st.lists(written, min_size=1, max_size=200))
-def test_sale_day_matches_reference(spark, values):
+def test_sale_day_matches_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(sale_day("s")).collect()]
-    assert got == [reference_day(v) for v in values]
+    assert got == [expected_day(v) for v in values]
 
 
 awkward_text = st.one_of(
