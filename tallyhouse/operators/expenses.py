@@ -50,12 +50,12 @@ def expenses_by_category_folded(expenses: DataFrame) -> DataFrame:
 def duplicate_expense_rows(expenses: DataFrame) -> DataFrame:
     """Expense ids booked more than once, with row and distinct-version counts.
 
-    Rows are hash-partitioned by id once; both aggregates (identical rows,
-    NULLs grouping together, then rows and versions per id) run within those
-    partitions, so the table is shuffled a single time.
+    The first aggregate collapses identical rows (NULLs grouping together)
+    map-side before its shuffle, so even an id whose copies make up a large
+    share of the table reaches the shuffle as one row per map task; the
+    second counts rows and versions per id over those few rows.
     """
-    by_id = expenses.repartition("expense_id")
-    versions = by_id.groupBy(*expenses.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = expenses.groupBy(*expenses.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("expense_id")
         .agg(F.sum("_n").cast("bigint").alias("copies"),
