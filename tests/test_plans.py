@@ -51,3 +51,34 @@ def test_net_result_needs_no_join(spark, sf001):
     plan = _plan(sales.monthly_net_result(spark, sf001))
     assert "Join" not in plan
     assert _count(plan, "Exchange") == 1
+
+
+def _before_first_exchange(df) -> str:
+    """The plan lines below the deepest exchange: the work done before any shuffle."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    lines = out.getvalue().splitlines()
+    deepest = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    return "\n".join(lines[deepest:])
+
+
+def test_hot_copies_are_combined_before_shuffling(spark):
+    from pyspark.sql import functions as F
+
+    from tallyhouse.operators.expenses import duplicate_expense_rows
+    from tallyhouse.operators.latest import latest_per_key
+    # made-up table: a third of all rows are copies of one expense, the rest unique
+    rows = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 100).alias("expense_id"),
+        F.lit("Rent").alias("category"), F.lit(1).cast("decimal(18,2)").alias("amount"),
+        F.to_date(F.lit("2024-01-01")).alias("expense_date"), F.lit("x").alias("description"),
+    )
+    dup = duplicate_expense_rows(rows)
+    assert "partial_count" in _before_first_exchange(dup)
+    assert [(r.expense_id, r.copies, r.distinct_versions) for r in dup.collect()] == [(7, 10000, 1)]
+    latest = latest_per_key(rows.withColumnRenamed("expense_id", "transaction_id")
+                            .withColumn("received_at", F.current_timestamp())
+                            .withColumn("price", F.lit(1)).withColumn("quantity", F.lit(1)))
+    assert "WindowGroupLimit" in _before_first_exchange(latest)
+    assert latest.count() == 20001
