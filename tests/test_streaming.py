@@ -120,3 +120,21 @@ def test_expense_totals_stream(spark, sf001, scratch):
                                                     max_files_per_trigger=1))
     want = expense_ops.expenses_by_category(read_table(spark, sf001, "expense_records"))
     assert _same(expense_streams.read_expenses_by_category(spark, report), want)
+
+
+def test_monthly_sales_stopped_mid_stream_then_resumed(spark, sf001, scratch, chunks):
+    import time
+    source, report, ckpt = f"{scratch}/in", f"{scratch}/report", f"{scratch}/ckpt"
+    _arrive(chunks, source)
+    running = sales_streams.monthly_sales(spark, source, report, ckpt,
+                                          max_files_per_trigger=1, available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = running.lastProgress
+        if progress and progress["batchId"] >= 1:
+            break
+        time.sleep(0.2)
+    running.stop()
+    run_to_end(sales_streams.monthly_sales(spark, source, report, ckpt, max_files_per_trigger=1))
+    want = sales_ops.monthly_sales(read_table(spark, sf001, "vehicle_sales"))
+    assert _same(sales_streams.read_monthly_sales(spark, report), want)
