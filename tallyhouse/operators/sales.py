@@ -254,3 +254,40 @@ def returns_by_product_month(sales: DataFrame) -> DataFrame:
         (-F.sum("quantity")).cast("bigint").alias("returned_units"),
         F.sum("price").alias("Returned_Value"),
     )
+
+
+def top_customer_share_by_month(sales: DataFrame, n: int = 12) -> DataFrame:
+    """Per calendar month: total sales, the ``n`` largest customers' sales and their share.
+
+    Customers are ranked within a month by their month's sales value (ties to
+    the smaller id).  The ranking keeps only rank <= ``n``, which Spark
+    applies map-side before the month exchange (a window group limit), so a
+    month's many customers never meet in one task.  The month totals and the
+    top customers' rows (a few per month) are unioned and combined by one
+    small aggregate; a join here would make the optimizer push inferred
+    NULL checks on year and month down into the scan and parse every date
+    twice more.  Customers whose month total is NULL are not ranked.
+    """
+    per_customer = (
+        dated(sales, "customer_id", "price")
+        .groupBy(*_year_month(), "customer_id")
+        .agg(F.sum("price").alias("_value"), F.max(DAY).alias("_any_day"))
+        .where(F.col("_any_day").isNotNull() & F.col("_value").isNotNull())
+    )
+    rank = F.row_number().over(
+        Window.partitionBy("Year", "Month").orderBy(F.col("_value").desc(), F.col("customer_id"))
+    )
+    top = per_customer.withColumn("_rank", rank).where(F.col("_rank") <= n).select(
+        "Year", "Month", F.lit(None).cast("decimal(28,2)").alias("Total_Sales"),
+        F.col("_value").alias("_top"))
+    months = by_dated_month(dated(sales, "price"), F.sum("price").alias("Total_Sales")).select(
+        "Year", "Month", "Total_Sales", F.lit(None).cast("decimal(28,2)").alias("_top"))
+    combined = months.unionByName(top).groupBy("Year", "Month").agg(
+        F.max("Total_Sales").alias("Total_Sales"),
+        F.sum("_top").alias("Top_Customers_Sales"),
+        F.count("Total_Sales").alias("_has_total"),
+    ).where(F.col("_has_total") > 0)
+    share = F.when(F.col("Total_Sales") != 0,
+                   F.col("Top_Customers_Sales").cast("double") / F.col("Total_Sales").cast("double"))
+    return combined.select("Year", "Month", "Total_Sales", "Top_Customers_Sales",
+                           share.alias("Top_Share"))

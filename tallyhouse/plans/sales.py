@@ -382,3 +382,26 @@ def sales_price_outliers(spark: SparkSession, tables_dir: str,
                          factor: float = 20.0) -> DataFrame:
     """Sale rows priced more than ``factor`` times their product's median price."""
     return quality.price_outliers(_sales(spark, tables_dir), factor)
+
+
+def fleet_customer_share(spark: SparkSession, tables_dir: str, n: int = 12) -> DataFrame:
+    """Share of each calendar month's sales bought by its ``n`` largest customers."""
+    return ops.top_customer_share_by_month(_sales(spark, tables_dir), n)
+
+
+FLEET_CUSTOMER_SHARE_SQL = f"""
+WITH {DATED_SALES_CTE},
+c AS (SELECT CAST(year(sale_day) AS INTEGER) AS Year, CAST(month(sale_day) AS INTEGER) AS Month,
+             customer_id, SUM(price) AS v
+      FROM dated WHERE sale_day IS NOT NULL GROUP BY 1, 2, 3 HAVING SUM(price) IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY Year, Month ORDER BY v DESC, customer_id) AS rk
+      FROM c),
+t AS (SELECT Year, Month, CAST(SUM(v) AS DECIMAL(38,2)) AS top FROM r WHERE rk <= 12 GROUP BY 1, 2),
+m AS (SELECT CAST(year(sale_day) AS INTEGER) AS Year, CAST(month(sale_day) AS INTEGER) AS Month,
+             CAST(SUM(price) AS DECIMAL(28,2)) AS Total_Sales
+      FROM dated WHERE sale_day IS NOT NULL GROUP BY 1, 2)
+SELECT m.Year, m.Month, m.Total_Sales, t.top AS Top_Customers_Sales,
+       CASE WHEN m.Total_Sales <> 0 THEN CAST(t.top AS DOUBLE) / CAST(m.Total_Sales AS DOUBLE)
+       END AS Top_Share
+FROM m LEFT JOIN t ON m.Year = t.Year AND m.Month = t.Month
+"""
