@@ -225,14 +225,19 @@ def sales_share_by_category(sales: DataFrame) -> DataFrame:
 
 
 def late_arrivals(sales: DataFrame, max_days: int = 14) -> DataFrame:
-    """Rows received more than ``max_days`` after their sale day (UTC arrival date)."""
-    late = F.datediff(utc_date("received_at"), F.col(DAY))
-    return (
-        dated(sales, "transaction_id", "received_at")
-        .select("transaction_id", F.col(DAY).alias("sale_day"), "received_at",
-                late.cast("int").alias("days_late"))
-        .where(F.col("sale_day").isNotNull() & (F.col("days_late") > max_days))
+    """Rows received more than ``max_days`` after their sale day (UTC arrival date).
+
+    The qualifying rows come out of a generator (``inline`` of a one-element
+    array, or of NULL for other rows) over the once-projected sale day.  A
+    ``where`` on the lateness would be pushed below the projection with the
+    day's parsing inlined into it, parsing every date three more times.
+    """
+    days = F.datediff(utc_date("received_at"), F.col(DAY)).cast("int")
+    row = F.struct(F.col(DAY).alias("sale_day"), days.alias("days_late"))
+    flagged = dated(sales, "transaction_id", "received_at").select(
+        "transaction_id", "received_at", F.inline(F.when(days > max_days, F.array(row)))
     )
+    return flagged.select("transaction_id", "sale_day", "received_at", "days_late")
 
 
 def preview(df: DataFrame, order: list, n: int = 20) -> DataFrame:
