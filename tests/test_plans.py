@@ -82,3 +82,17 @@ def test_hot_copies_are_combined_before_shuffling(spark):
                             .withColumn("price", F.lit(1)).withColumn("quantity", F.lit(1)))
     assert "WindowGroupLimit" in _before_first_exchange(latest)
     assert latest.count() == 20001
+
+
+def test_sale_dates_are_parsed_once_per_scan(spark, sf0001):
+    import inspect
+
+    for name, query in inspect.getmembers(sales, inspect.isfunction):
+        if name.startswith("_") or query.__module__ != sales.__name__:
+            continue
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            query(spark, sf0001).explain()
+        plan = out.getvalue()
+        scans = len(re.findall(r"FileScan parquet \[[^\]]*sale_date", plan))
+        assert plan.count("RLIKE(") <= scans, name
