@@ -4,6 +4,7 @@ from tallyhouse.functions.bands import band, category_band, item_band
 from tallyhouse.functions.dates import (
     calendar_month,
     calendar_year,
+    local_day,
     month_index,
     sale_day,
     utc_date,
@@ -17,6 +18,7 @@ __all__ = [
     "category_band",
     "folded_key",
     "item_band",
+    "local_day",
     "month_index",
     "sale_day",
     "utc_date",

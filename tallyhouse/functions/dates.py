@@ -47,6 +47,20 @@ def sale_day(written: str | Column) -> Column:
     )
 
 
+def local_day(instant: str | Column, zone: str, session_zone: str) -> Column:
+    """Calendar day of a timestamp (an instant) as seen in ``zone``.
+
+    ``session_zone`` is the session's ``spark.sql.session.timeZone``: casting
+    the instant to a zone-less timestamp gives its wall clock there, which
+    ``convert_timezone`` moves to ``zone``; the day of that wall clock does
+    not depend on where the job runs.  For sales written as text use
+    :func:`sale_day`, which reads the written day and needs no zone.
+    """
+    wall = F.convert_timezone(F.lit(session_zone), F.lit(zone),
+                              _col(instant).cast("timestamp_ntz"))
+    return F.to_date(wall)
+
+
 def calendar_month(day: str | Column) -> Column:
     """Month number 1..12 of a date; years are not told apart."""
     return F.month(_col(day)).cast("int")

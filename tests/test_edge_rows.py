@@ -11,8 +11,9 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import sale_day
+from tallyhouse.functions.dates import local_day, sale_day, utc_date
 from tallyhouse.operators import expenses as expense_ops
 from tallyhouse.operators import inventory as inventory_ops
 from tallyhouse.operators import sales as sales_ops
@@ -124,3 +125,18 @@ def test_expense_reports(spark):
 def test_sale_day(spark, zone, text, expected):
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(sale_day("s")).first()[0] == expected
+
+
+@pytest.mark.parametrize("zone_name,expected", [
+    ("Europe/Berlin", dt.date(2024, 3, 1)),
+    ("UTC", dt.date(2024, 2, 29)),
+    ("America/New_York", dt.date(2024, 2, 29)),
+])
+def test_local_day_of_an_instant(spark, zone, zone_name, expected):
+    # 23:30 UTC on 29 February is already 1 March in Berlin
+    df = spark.createDataFrame([("2024-02-29T23:30:00Z",)], "s string").select(
+        F.to_timestamp("s").alias("t"))
+    session = spark.conf.get("spark.sql.session.timeZone")
+    got = df.select(local_day("t", zone_name, session), utc_date("t")).first()
+    assert got[0] == expected
+    assert got[1] == dt.date(2024, 2, 29)
