@@ -92,20 +92,21 @@ REPORT_BUILDERS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 
 
 def _norm(path: str) -> str:
+    """A path in one spelling: ``file:`` URIs as plain paths, no trailing slash."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
     scheme, sep, rest = path.partition("://")
-    if not sep:
-        scheme, rest = "", path
-    if scheme == "file" or (not sep and path.startswith("file:")):
-        rest = path.split(":", 1)[1]
-        scheme = ""
-    return (scheme + "://" if scheme else "") + posixpath.normpath(rest)
+    if sep:
+        return f"{scheme}://{posixpath.normpath(rest)}"
+    return posixpath.normpath(path)
 
 
 def _check_output_root(out_root: str, input_locations: list[str]) -> None:
+    """Refuses an output root that is, holds, or lies inside an input location."""
     out = _norm(out_root)
     for loc in input_locations:
         inp = _norm(loc)
-        if inp == out or posixpath.dirname(inp) == out or inp.startswith(out + "/"):
+        if inp == out or inp.startswith(out + "/") or out.startswith(inp + "/"):
             raise ValueError(
                 f"output root {out_root!r} would overwrite input {loc!r}; choose another root"
             )

@@ -96,3 +96,33 @@ def test_deleted_report_folder_is_republished(spark, sf001, scratch):
                                                       out, earlier))
     assert restarted["inventory_levels"][0] == "ok"
     assert sum(1 for s, _ in restarted.values() if s == "skipped") == 5
+
+
+@pytest.mark.parametrize("out,inputs", [
+    ("/data/raw", ["/data/raw/sales_data"]),
+    ("file:///data/raw/", ["/data/raw"]),
+    ("/data/raw/sales_data/reports", ["file:/data/raw/sales_data"]),
+    ("hdfs://nn/data/x", ["hdfs://nn/data/x/y"]),
+])
+def test_overlapping_output_roots_are_refused(out, inputs):
+    with pytest.raises(ValueError):
+        jobs._check_output_root(out, inputs)
+
+
+def test_separate_output_root_is_accepted():
+    jobs._check_output_root("/data/reports", ["/data/raw/sales_data", "/data/rawer"])
+
+
+def test_input_failing_while_written_fails_only_its_reports(spark, raw_root, scratch):
+    from tallyhouse.sources.csv_io import WRITE_OPTIONS
+    # made-up broken part: its header names the columns in another order
+    bad = spark.createDataFrame([("x", "A", 3, "LOW")],
+                                "Product_Name STRING, Product_Category STRING, "
+                                "Quantity INT, Stock_Level STRING")
+    bad.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).csv(
+        f"{raw_root}/inventory_data")
+    status = _status(jobs.publish_reports(spark, f"{raw_root}/sales_data",
+                                          f"{raw_root}/inventory_data",
+                                          f"{raw_root}/expense_data", f"{scratch}/reports"))
+    failed = {n for n, (s, _) in status.items() if s == "failed"}
+    assert failed == {"inventory_levels", "product_inventory_levels"}
