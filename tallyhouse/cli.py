@@ -58,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
         cmd.add_argument("--expenses", required=True)
         cmd.add_argument("--out", required=True)
     r.add_argument("--status", required=True, help="Parquet status table of the earlier run")
-    p.add_argument("--status-out", help="where to keep this run's status table (Parquet)")
+    p.add_argument("--status-out",
+                   help="new folder for this run's status table (Parquet); must not exist")
 
     s = sub.add_parser("serve-report", help="print one report as column-oriented JSON")
     s.add_argument("--out", required=True)
@@ -83,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "publish-reports":
             status = jobs.publish_reports(spark, *sources, args.out, input_locations=located)
             if args.status_out:
-                status.coalesce(1).write.mode("overwrite").parquet(args.status_out)
+                status.coalesce(1).write.mode("errorifexists").parquet(args.status_out)
         else:
             earlier = spark.read.parquet(args.status)
             status = jobs.republish_failed_reports(spark, *sources, args.out, earlier,

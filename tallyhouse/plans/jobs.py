@@ -24,7 +24,6 @@ from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.schemas import (
     EXPENSE_DATASET,
     INVENTORY_DATASET,
-    REPORTS,
     SALES_DATASET,
     VEHICLE_SALES,
 )
@@ -49,7 +48,10 @@ DATASETS = {
 
 
 def dataset_as_table(df: DataFrame, kind: str) -> DataFrame:
-    """Renames a raw dataset's columns to the table column names the reports use."""
+    """Renames a raw dataset's columns to the table column names the reports use.
+
+    Raw sales carry no arrival time; ``received_at`` is NULL for them.
+    """
     if kind == "sales":
         return df.select(
             F.col("Transaction_ID").alias("transaction_id"),
@@ -59,6 +61,7 @@ def dataset_as_table(df: DataFrame, kind: str) -> DataFrame:
             F.col("Price").alias("price"),
             F.col("Date").cast("string").alias("sale_date"),
             F.col("Product_Name").alias("product_name"),
+            F.lit(None).cast("timestamp").alias("received_at"),
         )
     if kind == "inventory":
         return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
@@ -116,7 +119,7 @@ def _status(spark: SparkSession, name_col: str, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA.format(name=name_col))
 
 
-def _publish_one(spark: SparkSession, name: str, table: DataFrame, out_root: str) -> int:
+def _publish_one(name: str, table: DataFrame, out_root: str) -> int:
     _, build = REPORT_BUILDERS[name]
     obs = Observation()
     report = build(table).observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -124,7 +127,8 @@ def _publish_one(spark: SparkSession, name: str, table: DataFrame, out_root: str
     return int(obs.get["rows"])
 
 
-def _load_inputs(spark, sources: dict[str, InputSource]) -> dict[str, DataFrame | Exception]:
+def _load_inputs(spark: SparkSession,
+                 sources: dict[str, InputSource]) -> dict[str, DataFrame | Exception]:
     loaded: dict[str, DataFrame | Exception] = {}
     for kind, source in sources.items():
         try:
@@ -160,7 +164,7 @@ def publish_reports(spark: SparkSession, sales: InputSource, inventory: InputSou
             rows.append((name, "failed", None))
             continue
         try:
-            rows.append((name, "ok", _publish_one(spark, name, table, out_root)))
+            rows.append((name, "ok", _publish_one(name, table, out_root)))
         except Exception as e:
             log.error("report %s failed: %s", name, e)
             rows.append((name, "failed", None))
@@ -261,16 +265,17 @@ def ingest_sales(spark: SparkSession, raw: DataFrame, typed_out: str,
 
     The typed table keeps every row, with ``sale_day`` (a DATE) in place of
     the written ``sale_date``; the side table lists rows whose non-NULL
-    ``sale_date`` gives no day.  Both are returned as read back.
+    ``sale_date`` gives no day.  Both are returned as read back.  Neither
+    output may exist yet: the job never replaces earlier data.
     """
     dated = raw.withColumn("sale_day", sale_day("sale_date"))
     typed = dated.select("transaction_id", "customer_id", "product_category", "quantity",
                          "price", "sale_day", "product_name", "received_at")
-    typed.write.mode("overwrite").parquet(typed_out)
+    typed.write.mode("errorifexists").parquet(typed_out)
     bad = dated.where(F.col("sale_date").isNotNull() & F.col("sale_day").isNull()).select(
         "transaction_id", "sale_date", "received_at"
     )
-    bad.write.mode("overwrite").parquet(unreadable_out)
+    bad.write.mode("errorifexists").parquet(unreadable_out)
     return spark.read.parquet(typed_out), spark.read.parquet(unreadable_out)
 
 
@@ -298,7 +303,6 @@ def current_sales(spark: SparkSession, target_root: str) -> DataFrame:
 
 
 __all__ = [
-    "REPORTS",
     "build_raw_datasets",
     "current_sales",
     "ingest_sales",

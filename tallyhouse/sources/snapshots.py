@@ -1,39 +1,48 @@
 """Report tables written once per micro-batch.
 
-A streaming job writes each batch's rows under ``<root>/batch_id=<n>`` with
-overwrite, so a batch that is run again after a failure replaces its own
-earlier attempt and never doubles rows.  Readers pick, per key, the row of
-the highest batch that wrote it (or the whole highest batch for complete
-snapshots).
+A streaming job writes each batch's rows under
+``<root>/batch_id=<n>/attempt=<id>``, a fresh folder for every attempt, so a
+batch that runs again after a failure never doubles rows in one folder and
+nothing is overwritten.  Readers take one attempt per batch (all attempts of
+a batch hold the same rows), then, per key, the row of the highest batch
+that wrote it (or the whole highest batch for complete snapshots).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={int(batch_id)}")
+    folder = f"{root.rstrip('/')}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
 
 
-def _all_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    full = StructType(list(schema.fields)).add("batch_id", "long")
-    return spark.read.schema(full).parquet(root)
+def _one_attempt_per_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType()),
+                                             StructField("attempt", StringType())])
+    rows = spark.read.schema(full).parquet(root)
+    chosen = F.max("attempt").over(Window.partitionBy("batch_id"))
+    return (rows.withColumn("_chosen", chosen)
+            .where(F.col("attempt") == F.col("_chosen")).drop("attempt", "_chosen"))
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Rows of the highest batch: the latest complete snapshot."""
-    batches = _all_batches(spark, root, schema)
-    last = batches.agg(F.max("batch_id")).first()[0]
-    return batches.where(F.col("batch_id") == F.lit(last)).select(*schema.fieldNames())
+    batches = _one_attempt_per_batch(spark, root, schema)
+    last = F.max("batch_id").over(Window.partitionBy())
+    return (batches.withColumn("_last", last)
+            .where(F.col("batch_id") == F.col("_last")).select(*schema.fieldNames()))
 
 
 def read_latest_per_key(spark: SparkSession, root: str, schema: StructType,
                         keys: list[str]) -> DataFrame:
     """For each key, its row from the highest batch that updated it."""
-    batches = _all_batches(spark, root, schema)
+    batches = _one_attempt_per_batch(spark, root, schema)
     latest = F.max("batch_id").over(Window.partitionBy(*keys))
     return (batches.withColumn("_last", latest)
             .where(F.col("batch_id") == F.col("_last"))

@@ -2,9 +2,9 @@
 
 Layout under ``root``::
 
-    base/seq=<n>/    whole table at log entry n, one row per key
-    delta/seq=<n>/   a merged batch, rows as they arrived
-    _log/            Parquet rows (seq, kind) appended after each write completes
+    base/<n>-<id>/   whole table at log entry n, one row per key
+    delta/<n>-<id>/  a merged batch, rows as they arrived
+    _log/            Parquet rows (seq, kind, path) appended after each write completes
 
 A merge appends the batch as a delta and logs it: its cost is the batch, not
 the table.  Reading the current table takes the latest base and the deltas
@@ -14,12 +14,14 @@ touched keys' rows go through the ranking shuffle.  ``compact`` writes the
 current table as a new base so deltas do not pile up.
 
 An entry is visible only once its log row exists.  A writer that dies
-mid-write leaves the earlier state current, and the rerun reuses the same
-sequence number and overwrites the unlogged folder.
+mid-write leaves the earlier state current; the rerun writes the same
+sequence number to a new folder (every write gets a fresh ``<id>``), so
+nothing is ever overwritten or removed and the unlogged folder is ignored.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -36,38 +38,40 @@ _LOG = "_log"
 Resolver = Callable[[DataFrame], DataFrame]
 
 
-def log_entries(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """Committed (seq, kind) entries in order; one small row per merge."""
+def log_entries(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """Committed (seq, kind, path) entries in order; one small row per write."""
     try:
         rows = spark.read.parquet(f"{root}/{_LOG}").orderBy("seq").collect()
     except AnalysisException as e:
         if is_missing_path(e):
             return []
         raise
-    return [(r["seq"], r["kind"]) for r in rows]
+    return [(r["seq"], r["kind"], r["path"]) for r in rows]
 
 
-def _append_log(spark: SparkSession, root: str, seq: int, kind: str) -> None:
-    entry = spark.createDataFrame([(seq, kind)], "seq INT, kind STRING")
+def _write_entry(spark: SparkSession, root: str, df: DataFrame, kind: str) -> int:
+    """Writes ``df`` to a fresh folder, then logs it as the next entry of ``kind``."""
+    seq = _next_seq(log_entries(spark, root))
+    path = f"{root}/{kind}/{seq}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(seq, kind, path)], "seq INT, kind STRING, path STRING")
     entry.coalesce(1).write.mode("append").parquet(f"{root}/{_LOG}")
+    return seq
 
 
-def _next_seq(entries: list[tuple[int, str]]) -> int:
+def _next_seq(entries: list[tuple[int, str, str]]) -> int:
     return entries[-1][0] + 1 if entries else 1
 
 
 def append_delta(spark: SparkSession, root: str, batch: DataFrame, schema: StructType) -> int:
     """Writes ``batch`` as the next delta and logs it; returns its sequence number."""
-    seq = _next_seq(log_entries(spark, root))
-    batch.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{root}/delta/seq={seq}")
-    _append_log(spark, root, seq, "delta")
-    return seq
+    return _write_entry(spark, root, batch.select(*schema.fieldNames()), "delta")
 
 
 def pending_deltas(spark: SparkSession, root: str) -> int:
     """Deltas logged after the latest base."""
     count = 0
-    for _, kind in reversed(log_entries(spark, root)):
+    for _, kind, _ in reversed(log_entries(spark, root)):
         if kind == "base":
             break
         count += 1
@@ -78,11 +82,11 @@ def read_current(spark: SparkSession, root: str, schema: StructType, key: str,
                  resolve: Resolver, max_broadcast_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The current table: one row per ``key``, as ``resolve`` picks it."""
     entries = log_entries(spark, root)
-    base_seq = max((s for s, k in entries if k == "base"), default=None)
-    delta_paths = [f"{root}/delta/seq={s}" for s, k in entries
+    bases = [(s, p) for s, k, p in entries if k == "base"]
+    base_seq, base_path = bases[-1] if bases else (None, None)
+    delta_paths = [p for s, k, p in entries
                    if k == "delta" and (base_seq is None or s > base_seq)]
-    base = (spark.read.schema(schema).parquet(f"{root}/base/seq={base_seq}")
-            if base_seq is not None else None)
+    base = spark.read.schema(schema).parquet(base_path) if base_path else None
     if not delta_paths:
         return base if base is not None else spark.createDataFrame([], schema)
     deltas = spark.read.schema(schema).parquet(*delta_paths)
@@ -100,7 +104,4 @@ def read_current(spark: SparkSession, root: str, schema: StructType, key: str,
 def compact(spark: SparkSession, root: str, schema: StructType, key: str,
             resolve: Resolver) -> None:
     """Writes the current table as a new base and logs it."""
-    seq = _next_seq(log_entries(spark, root))
-    current = read_current(spark, root, schema, key, resolve)
-    current.write.mode("overwrite").parquet(f"{root}/base/seq={seq}")
-    _append_log(spark, root, seq, "base")
+    _write_entry(spark, root, read_current(spark, root, schema, key, resolve), "base")

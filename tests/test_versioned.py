@@ -30,11 +30,11 @@ def test_interrupted_delta_is_invisible_and_rewritten(spark, scratch):
     root = f"{scratch}/current"
     jobs.merge_sales(spark, root, spark.createDataFrame(FIRST, VEHICLE_SALES))
     # a writer that died after writing the next delta but before logging it
-    spark.createDataFrame(LATER, VEHICLE_SALES).write.parquet(f"{root}/delta/seq=2")
+    spark.createDataFrame(LATER, VEHICLE_SALES).write.parquet(f"{root}/delta/2-unlogged")
     assert _prices(jobs.current_sales(spark, root)) == [D("5.00"), D("10.00")]
     merged = jobs.merge_sales(spark, root, spark.createDataFrame(LATER, VEHICLE_SALES))
     assert _prices(merged) == [D("5.00"), D("12.00")]
-    assert [s for s, _ in versioned.log_entries(spark, root)] == [1, 2]
+    assert [s for s, _, _ in versioned.log_entries(spark, root)] == [1, 2]
 
 
 def test_merging_the_same_batch_again_changes_nothing(spark, scratch):
@@ -61,7 +61,7 @@ def test_compacted_and_delta_reads_agree(spark, sf001, scratch):
             if hi:
                 cond = cond & (arrived < hi)
             current = jobs.merge_sales(spark, root, sales.where(cond), compact_after)
-        kinds = [k for _, k in versioned.log_entries(spark, root)]
+        kinds = [k for _, k, _ in versioned.log_entries(spark, root)]
         assert ("base" in kinds) == (compact_after == 2)
         assert sorted(current.collect(), key=str) == want
 
