@@ -10,6 +10,7 @@ that wrote it (or the whole highest batch for complete snapshots).
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,11 +33,17 @@ def _one_attempt_per_batch(spark: SparkSession, root: str, schema: StructType) -
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Rows of the highest batch: the latest complete snapshot."""
-    batches = _one_attempt_per_batch(spark, root, schema)
-    last = F.max("batch_id").over(Window.partitionBy())
-    return (batches.withColumn("_last", last)
-            .where(F.col("batch_id") == F.col("_last")).select(*schema.fieldNames()))
+    """Rows of the highest batch: the latest complete snapshot.
+
+    The batch and attempt folders are found from the file listing, so only
+    one attempt folder of the last batch is read, however many batches the
+    stream has written.
+    """
+    found = [re.search(r"/batch_id=(\d+)/attempt=([0-9a-f]+)/", f)
+             for f in spark.read.parquet(root).inputFiles()]
+    batch, attempt = max((int(m.group(1)), m.group(2)) for m in found if m)
+    return spark.read.schema(schema).parquet(
+        f"{root.rstrip('/')}/batch_id={batch}/attempt={attempt}")
 
 
 def read_latest_per_key(spark: SparkSession, root: str, schema: StructType,
