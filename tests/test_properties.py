@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from decimal import Decimal as D
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -88,3 +89,37 @@ def test_csv_round_trip_keeps_text(spark, tmp_path_factory, texts):
     write_csv_parts(df.repartition(3), folder)
     back = scan_csv_folder(spark, folder, EXPENSE_RECORDS)
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
+
+
+def expected_latest(rows):
+    """Per id: latest arrival, then larger price, then larger quantity (NULL lowest)."""
+    def rank(r):
+        return tuple((v is not None, v) for v in (r[7], r[4], r[3]))
+    best = {}
+    for r in rows:
+        if r[0] not in best or rank(r) > rank(best[r[0]]):
+            best[r[0]] = r
+    return best
+
+
+version = st.tuples(
+    st.integers(1, 6),
+    st.sampled_from([None, D("1.00"), D("2.00")]),
+    st.sampled_from([None, 1, 2]),
+    st.integers(0, 2),
+)
+
+
+@SETTINGS
+@given(versions=st.lists(version, min_size=1, max_size=60))
+def test_latest_version_matches_plain_python(spark, versions):
+    from tallyhouse.operators.latest import latest_per_key
+    from tallyhouse.schemas import VEHICLE_SALES
+    base = dt.datetime(2024, 1, 1)
+    # made-up sale versions: few ids, few arrival times, NULL prices and quantities
+    rows = [(tid, 1, "C", qty, price, "2024-01-01", "P", base + dt.timedelta(hours=hour))
+            for tid, price, qty, hour in versions]
+    got = {r.transaction_id: (r.received_at, r.price, r.quantity)
+           for r in latest_per_key(spark.createDataFrame(rows, VEHICLE_SALES)).collect()}
+    want = {k: (r[7], r[4], r[3]) for k, r in expected_latest(rows).items()}
+    assert got == want
