@@ -13,7 +13,8 @@ found with a semi/anti join on the deltas' keys and never shuffled; only the
 touched keys' rows go through the ranking shuffle.  ``compact`` writes the
 current table as a new base so deltas do not pile up.
 
-An entry is visible only once its log row exists.  A writer that dies
+One writer at a time: two concurrent merges could pick the same sequence
+number.  An entry is visible only once its log row exists.  A writer that dies
 mid-write leaves the earlier state current; the rerun writes the same
 sequence number to a new folder (every write gets a fresh ``<id>``), so
 nothing is ever overwritten or removed and the unlogged folder is ignored.
