@@ -12,7 +12,7 @@ import posixpath
 from collections.abc import Callable
 from typing import Union
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import sale_day
@@ -20,6 +20,7 @@ from tallyhouse.operators import expenses as expense_ops
 from tallyhouse.operators import generate
 from tallyhouse.operators import inventory as inventory_ops
 from tallyhouse.operators import sales as sales_ops
+from tallyhouse.operators.catalog import flatten_catalog
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.schemas import (
     EXPENSE_DATASET,
@@ -119,12 +120,17 @@ def _status(spark: SparkSession, name_col: str, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA.format(name=name_col))
 
 
-def _publish_one(name: str, table: DataFrame, out_root: str) -> int:
+def _publish_one(spark: SparkSession, name: str, table: DataFrame, out_root: str) -> int:
+    """Publishes one report and returns the rows its committed file holds.
+
+    The count is read from the written file rather than gathered while
+    writing: counters collected during a job can count a row twice when a
+    lost executor makes Spark run part of a stage again.
+    """
     _, build = REPORT_BUILDERS[name]
-    obs = Observation()
-    report = build(table).observe(obs, F.count(F.lit(1)).alias("rows"))
-    report_io.publish_report(report, out_root, name)
-    return int(obs.get["rows"])
+    report_io.publish_report(build(table), out_root, name)
+    spec = report_io.report_spec(name)
+    return scan_csv_folder(spark, report_io.report_folder(out_root, name), spec.schema).count()
 
 
 def _load_inputs(spark: SparkSession,
@@ -164,7 +170,7 @@ def publish_reports(spark: SparkSession, sales: InputSource, inventory: InputSou
             rows.append((name, "failed", None))
             continue
         try:
-            rows.append((name, "ok", _publish_one(name, table, out_root)))
+            rows.append((name, "ok", _publish_one(spark, name, table, out_root)))
         except Exception as e:
             log.error("report %s failed: %s", name, e)
             rows.append((name, "failed", None))
@@ -233,25 +239,26 @@ def build_raw_datasets(spark: SparkSession, catalog: DataFrame, expense_categori
                        as_of: str = "2025-12-31") -> DataFrame:
     """Writes sales_data, inventory_data and expense_data under ``root`` as CSV parts.
 
-    Returns one row per dataset: 'ok' with the rows written when the folder
-    was written and reads back with that many rows, else 'failed'.  One
-    dataset's failure does not stop the others.
+    Returns one row per dataset: 'ok' with its row count when the folder was
+    written and reads back with the rows the generator makes (``n``, or one
+    per catalogue entry), else 'failed'.  One dataset's failure does not
+    stop the others.
     """
     makers = {
         "sales": lambda: generate.generate_sales(spark, catalog, n, seed, as_of),
         "inventory": lambda: generate.generate_inventory(catalog, seed),
         "expenses": lambda: generate.generate_expenses(spark, expense_categories, n, seed, as_of),
     }
+    expected = {"sales": lambda: n, "expenses": lambda: n,
+                "inventory": lambda: flatten_catalog(catalog).count()}
     rows = []
     for kind, make in makers.items():
         folder_name, schema = DATASETS[kind]
         folder = f"{root.rstrip('/')}/{folder_name}"
         try:
-            obs = Observation()
-            write_csv_parts(make().observe(obs, F.count(F.lit(1)).alias("rows")), folder)
-            written = int(obs.get["rows"])
+            write_csv_parts(make(), folder)
             back = scan_csv_folder(spark, folder, schema).count()
-            rows.append((folder_name, "ok", written) if back == written
+            rows.append((folder_name, "ok", back) if back == expected[kind]()
                         else (folder_name, "failed", None))
         except Exception as e:
             log.error("dataset %s failed: %s", folder_name, e)
