@@ -1,6 +1,6 @@
 """Command-line entry points for the batch jobs, for ``spark-submit`` or ``python -m``.
 
-    python -m tallyhouse build-datasets --catalog-tables DIR --out ROOT [--rows N --seed S --as-of D]
+    python -m tallyhouse build-datasets --catalog-tables DIR --out ROOT [--rows N]
     python -m tallyhouse publish-reports --sales P --inventory P --expenses P --out ROOT
     python -m tallyhouse serve-report --out ROOT --name monthly_sales_data
     python -m tallyhouse merge-sales --batch P --target ROOT
@@ -39,6 +39,7 @@ def _show(df: DataFrame) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs one job and prints its outcome; returns 0."""
     parser = argparse.ArgumentParser(prog="tallyhouse")
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -67,6 +67,7 @@ def calendar_month(day: str | Column) -> Column:
 
 
 def calendar_year(day: str | Column) -> Column:
+    """Calendar year of a date."""
     return F.year(_col(day)).cast("int")
 
 

@@ -21,7 +21,6 @@ from tallyhouse.functions.dates import (
 from tallyhouse.functions.text import folded_key
 
 
-
 def _zero_money():
     return F.lit(0).cast("decimal(28,2)")
 
@@ -292,7 +291,7 @@ def top_customer_share_by_month(sales: DataFrame, n: int = 12) -> DataFrame:
         F.sum("_top").alias("Top_Customers_Sales"),
         F.count("Total_Sales").alias("_has_total"),
     ).where(F.col("_has_total") > 0)
-    share = F.when(F.col("Total_Sales") != 0,
-                   F.col("Top_Customers_Sales").cast("double") / F.col("Total_Sales").cast("double"))
+    top_value = F.col("Top_Customers_Sales").cast("double")
+    share = F.when(F.col("Total_Sales") != 0, top_value / F.col("Total_Sales").cast("double"))
     return combined.select("Year", "Month", "Total_Sales", "Top_Customers_Sales",
                            share.alias("Top_Share"))

@@ -45,8 +45,8 @@ def publish_single_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes monthly sales as monthly_sales_data, then loads it by its registered name."""
     root = new_folder(spark, "reports")
-    report_io.publish_report(sales_ops.monthly_sales(read_table(spark, tables_dir, "vehicle_sales")),
-                             root, "monthly_sales_data")
+    monthly = sales_ops.monthly_sales(read_table(spark, tables_dir, "vehicle_sales"))
+    report_io.publish_report(monthly, root, "monthly_sales_data")
     return report_io.read_report(spark, root, "monthly_sales_data")
 
 

@@ -76,6 +76,7 @@ def dataset_as_table(df: DataFrame, kind: str) -> DataFrame:
 
 
 def load_input(spark: SparkSession, source: InputSource, kind: str) -> DataFrame:
+    """The input as a table: a DataFrame as is, a loader called, a CSV folder read."""
     if isinstance(source, DataFrame):
         return source
     if callable(source):

@@ -27,6 +27,7 @@ def report_spec(name: str) -> ReportSpec:
 
 
 def report_folder(root: str, name: str) -> str:
+    """Folder of the registered report ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{report_spec(name).name}"
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows to a fresh attempt folder of its batch."""
     folder = f"{root.rstrip('/')}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
 

@@ -8,6 +8,7 @@ from tallyhouse.schemas import TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

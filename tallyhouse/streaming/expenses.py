@@ -26,4 +26,5 @@ def expenses_by_category(spark: SparkSession, source: str, report_root: str, che
 
 
 def read_expenses_by_category(spark: SparkSession, report_root: str) -> DataFrame:
+    """The latest snapshot the expense stream wrote."""
     return snapshots.read_latest_snapshot(spark, report_root, CATEGORY_SCHEMA)

@@ -37,6 +37,7 @@ def monthly_sales(spark: SparkSession, source: str, report_root: str, checkpoint
 
 
 def read_monthly_sales(spark: SparkSession, report_root: str) -> DataFrame:
+    """The latest snapshot the monthly sales stream wrote."""
     return snapshots.read_latest_snapshot(spark, report_root, MONTHLY_SCHEMA)
 
 
@@ -95,4 +96,5 @@ def daily_sales_windowed(spark: SparkSession, source: str, updates_root: str, ch
 
 
 def read_daily_sales(spark: SparkSession, updates_root: str) -> DataFrame:
+    """Per sale day, the row of the last micro-batch that changed it."""
     return snapshots.read_latest_per_key(spark, updates_root, DAILY_SCHEMA, ["sale_day"])

@@ -24,6 +24,7 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType,
 
 
 def start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Starts ``writer`` with its checkpoint folder, once-through or continuous."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
