@@ -11,12 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import expenses as expense_plans
 from tallyhouse.plans import sales as sales_plans
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming import expenses as expense_streams
 from tallyhouse.streaming import sales as sales_streams
 from tallyhouse.streaming.sources import run_to_end
 
+# State partitions for jobs whose state is a few dozen keys (months,
+# categories, open days); partial aggregation happens before the state
+# shuffle, so more partitions would only add per-batch tasks.
+SMALL_STATE_PARTITIONS = 2
+
+# Rows of deduplication state per state partition when sizing from the input.
+ROWS_PER_STATE_PARTITION = 2_000_000
+
+
+def _state_partitions_for(spark: SparkSession, rows: int) -> int:
+    """One state partition per couple of million rows, at most the session's setting."""
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(ceiling, -(-rows // ROWS_PER_STATE_PARTITION)))
+
 
 def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """(folder, file name filter) from which to stream table ``name``.
@@ -36,7 +50,8 @@ def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, glob = stream_location(spark, tables_dir, "vehicle_sales")
     root = new_folder(spark, "stream_monthly_sales")
     run_to_end(sales_streams.monthly_sales(spark, source, f"{root}/report",
-                                           f"{root}/checkpoint", glob))
+                                           f"{root}/checkpoint", glob,
+                                           state_partitions=SMALL_STATE_PARTITIONS))
     return sales_streams.read_monthly_sales(spark, f"{root}/report")
 
 
@@ -48,7 +63,8 @@ def stream_expenses_by_category(spark: SparkSession, tables_dir: str) -> DataFra
     source, glob = stream_location(spark, tables_dir, "expense_records")
     root = new_folder(spark, "stream_expenses")
     run_to_end(expense_streams.expenses_by_category(spark, source, f"{root}/report",
-                                                    f"{root}/checkpoint", glob))
+                                                    f"{root}/checkpoint", glob,
+                                                    state_partitions=SMALL_STATE_PARTITIONS))
     return expense_streams.read_expenses_by_category(spark, f"{root}/report")
 
 
@@ -56,11 +72,17 @@ STREAM_EXPENSES_BY_CATEGORY_SQL = expense_plans.EXPENSES_BY_CATEGORY_SQL
 
 
 def stream_sales_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct sale record once, re-delivered copies dropped."""
+    """Each distinct sale record once, re-delivered copies dropped.
+
+    The copy state can hold every row of the lateness window, so its state
+    partitions are sized from the table's row count.
+    """
     source, glob = stream_location(spark, tables_dir, "vehicle_sales")
     root = new_folder(spark, "stream_dedupe")
+    rows = read_table(spark, tables_dir, "vehicle_sales").count()
     run_to_end(sales_streams.dedupe_sales(spark, source, f"{root}/out",
-                                          f"{root}/checkpoint", glob))
+                                          f"{root}/checkpoint", glob,
+                                          state_partitions=_state_partitions_for(spark, rows)))
     return spark.read.parquet(f"{root}/out")
 
 
@@ -88,5 +110,6 @@ def stream_daily_sales_windowed(spark: SparkSession, tables_dir: str) -> DataFra
     source, glob = stream_location(spark, tables_dir, "vehicle_sales")
     root = new_folder(spark, "stream_daily")
     run_to_end(sales_streams.daily_sales_windowed(spark, source, f"{root}/updates",
-                                                  f"{root}/checkpoint", file_glob=glob))
+                                                  f"{root}/checkpoint", file_glob=glob,
+                                                  state_partitions=SMALL_STATE_PARTITIONS))
     return sales_streams.read_daily_sales(spark, f"{root}/updates")

@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import sale_day
 from tallyhouse.operators import sales as sales_ops
 from tallyhouse.schemas import REPORTS, VEHICLE_SALES
 from tallyhouse.sources import snapshots
-from tallyhouse.streaming.sources import parquet_stream, start
+from tallyhouse.streaming.sources import parquet_stream, start, stream_session
 
 MONTHLY_SCHEMA = REPORTS["monthly_sales_data"].schema
 DAILY_SCHEMA = StructType([
@@ -22,13 +22,15 @@ DAILY_SCHEMA = StructType([
 
 def monthly_sales(spark: SparkSession, source: str, report_root: str, checkpoint: str,
                   file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Keeps the monthly sales report current as sale files arrive.
 
     The per-month sums live in the query's state store (twelve months and a
     NULL row, whatever the volume); every micro-batch writes the complete
     report as a new snapshot under ``report_root``.
     """
+    spark = stream_session(spark, state_partitions)
     stream = parquet_stream(spark, source, VEHICLE_SALES, file_glob, max_files_per_trigger)
     totals = sales_ops.monthly_sales(stream)
     writer = (totals.writeStream.outputMode("complete")
@@ -43,7 +45,8 @@ def read_monthly_sales(spark: SparkSession, report_root: str) -> DataFrame:
 
 def dedupe_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
                  file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                 lateness: str = "7 days", available_now: bool = True) -> StreamingQuery:
+                 lateness: str = "7 days", available_now: bool = True,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Drops re-delivered exact copies of sale records; writes each distinct row once.
 
     The key is the whole row.  The watermark on ``received_at`` (copies share
@@ -51,6 +54,7 @@ def dedupe_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
     arrival be evicted, so state stays bounded by the lateness window.  The
     Parquet file sink commits each batch exactly once across restarts.
     """
+    spark = stream_session(spark, state_partitions)
     stream = parquet_stream(spark, source, VEHICLE_SALES, file_glob, max_files_per_trigger)
     distinct = stream.withWatermark("received_at", lateness).dropDuplicates(stream.columns)
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out)
@@ -71,7 +75,8 @@ def late_sales(spark: SparkSession, source: str, out: str, checkpoint: str,
 def daily_sales_windowed(spark: SparkSession, source: str, updates_root: str, checkpoint: str,
                          allowance: str = "14 days", file_glob: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Daily sales per sale day; a day closes once the watermark passes it.
 
     The event time is the sale day (local midnight as a timestamp).  The
@@ -81,6 +86,7 @@ def daily_sales_windowed(spark: SparkSession, source: str, updates_root: str, ch
     the row of the last batch that changed it.  Rows without a sale day have
     no event time and are left out.
     """
+    spark = stream_session(spark, state_partitions)
     stream = parquet_stream(spark, source, VEHICLE_SALES, file_glob, max_files_per_trigger)
     timed = (stream.withColumn("_event", sale_day("sale_date").cast("timestamp"))
              .where(F.col("_event").isNotNull())

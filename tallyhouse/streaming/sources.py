@@ -7,6 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session to build a streaming job in.
+
+    Stateful streaming operators keep as many state partitions as the
+    session's ``spark.sql.shuffle.partitions`` when the job first starts
+    (the number is then fixed in its checkpoint), and adaptive execution
+    does not shrink them.  A job whose state is a few dozen keys can ask for
+    ``state_partitions``: it then runs in a new session sharing the same
+    cluster, with that setting and the caller's time zone, and the caller's
+    session is left unchanged.
+    """
+    if not state_partitions:
+        return spark
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    session.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    return session
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType,
                    file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
