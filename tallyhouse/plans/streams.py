@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import expenses as expense_plans
 from tallyhouse.plans import sales as sales_plans
+from tallyhouse.sources.cluster import parallelism
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming import expenses as expense_streams
@@ -27,9 +28,11 @@ ROWS_PER_STATE_PARTITION = 2_000_000
 
 
 def _state_partitions_for(spark: SparkSession, rows: int) -> int:
-    """One state partition per couple of million rows, at most the session's setting."""
+    """One state partition per couple of million rows, at least one per task slot
+    and at most the session's shuffle setting."""
     ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(ceiling, -(-rows // ROWS_PER_STATE_PARTITION)))
+    wanted = max(parallelism(spark), -(-rows // ROWS_PER_STATE_PARTITION))
+    return max(1, min(ceiling, wanted))
 
 
 def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
