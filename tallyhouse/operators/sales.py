@@ -295,3 +295,21 @@ def top_customer_share_by_month(sales: DataFrame, n: int = 12) -> DataFrame:
     share = F.when(F.col("Total_Sales") != 0, top_value / F.col("Total_Sales").cast("double"))
     return combined.select("Year", "Month", "Total_Sales", "Top_Customers_Sales",
                            share.alias("Top_Share"))
+
+
+def category_mix_by_month(sales: DataFrame) -> DataFrame:
+    """Each stored category's sales and its share of the calendar month's sales.
+
+    The month total is a window over the month's already aggregated category
+    rows (a few dozen per month), partitioned by month.  Share is NULL when
+    the category total is NULL or the month total is zero or NULL.
+    """
+    rows = dated(sales, "product_category", "price")
+    per_cat = (rows.groupBy(*_year_month(), F.col("product_category").alias("Product_Category"))
+               .agg(F.sum("price").alias("Total_Sales"), F.max(DAY).alias("_any_day"))
+               .where(F.col("_any_day").isNotNull()).drop("_any_day"))
+    month_total = F.sum("Total_Sales").over(Window.partitionBy("Year", "Month"))
+    share = F.when(F.col("Total_Sales").isNotNull() & (month_total != 0),
+                   F.col("Total_Sales").cast("double") / month_total.cast("double"))
+    return per_cat.select("Year", "Month", "Product_Category", "Total_Sales",
+                          share.alias("Month_Share"))

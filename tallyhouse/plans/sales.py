@@ -405,3 +405,24 @@ SELECT m.Year, m.Month, m.Total_Sales, t.top AS Top_Customers_Sales,
        END AS Top_Share
 FROM m LEFT JOIN t ON m.Year = t.Year AND m.Month = t.Month
 """
+
+
+def category_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored category's share of every calendar month's sales value."""
+    return ops.category_mix_by_month(_sales(spark, tables_dir))
+
+
+CATEGORY_MIX_BY_MONTH_SQL = f"""
+WITH {DATED_SALES_CTE},
+c AS (SELECT CAST(year(sale_day) AS INTEGER) AS Year, CAST(month(sale_day) AS INTEGER) AS Month,
+             product_category AS Product_Category,
+             CAST(SUM(price) AS DECIMAL(28,2)) AS Total_Sales
+      FROM dated WHERE sale_day IS NOT NULL GROUP BY 1, 2, 3)
+SELECT Year, Month, Product_Category, Total_Sales,
+       CASE WHEN Total_Sales IS NULL OR SUM(Total_Sales) OVER (PARTITION BY Year, Month) = 0
+            THEN NULL
+            ELSE CAST(Total_Sales AS DOUBLE)
+                 / CAST(SUM(Total_Sales) OVER (PARTITION BY Year, Month) AS DOUBLE) END
+       AS Month_Share
+FROM c
+"""
