@@ -11,6 +11,7 @@ from tallyhouse.functions.bands import (
     category_band,
     item_band,
 )
+from tallyhouse.operators.sales import DAY, dated
 
 
 def inventory_levels(inventory: DataFrame, low: int = CATEGORY_LIMITS[0],
@@ -77,3 +78,27 @@ def product_stock_vs_sold(inventory: DataFrame, sales: DataFrame) -> DataFrame:
         "product_name", "stock_quantity",
         F.coalesce(F.col("_sold"), F.lit(0).cast("bigint")).alias("units_sold"),
     )
+
+
+def restock_candidates(inventory: DataFrame, sales: DataFrame, last_day,
+                       days: int = 30, low: int = ITEM_LIMITS[0],
+                       high: int = ITEM_LIMITS[1]) -> DataFrame:
+    """Stocked products whose counted stock bands LOW but that sold in the recent window.
+
+    Stock per product name is summed as in :func:`product_stock_vs_sold`;
+    recent units are the units of sale rows whose sale day falls in the
+    ``days`` days ending at ``last_day``.  Both sides are aggregated to one
+    row per name before the join.
+    """
+    stock = (inventory.where(F.col("product_name").isNotNull())
+             .groupBy("product_name")
+             .agg(F.sum("quantity").cast("bigint").alias("stock_quantity"))
+             .where(item_band("stock_quantity", low, high) == "LOW"))
+    first_day = F.date_sub(F.lit(last_day), days - 1)
+    in_window = (F.col(DAY) >= first_day) & (F.col(DAY) <= F.lit(last_day))
+    recent = (dated(sales, "product_name", "quantity")
+              .groupBy("product_name")
+              .agg(F.sum(F.when(in_window, F.col("quantity"))).cast("bigint").alias("recent_units"))
+              .where(F.col("recent_units") > 0))
+    return stock.join(recent, "product_name").select(
+        "product_name", "stock_quantity", "recent_units")

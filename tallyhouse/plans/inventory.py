@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import inventory as ops
+from tallyhouse.operators.sales import dated
+from tallyhouse.plans.sql_parts import DATED_SALES_CTE
 from tallyhouse.sources.tables import read_table
 
 
@@ -107,3 +110,27 @@ u AS (SELECT product_name, CAST(SUM(quantity) AS BIGINT) AS sold
 SELECT s.product_name, s.stock_quantity, CAST(COALESCE(u.sold, 0) AS BIGINT) AS units_sold
 FROM s LEFT JOIN u ON s.product_name = u.product_name
 """
+
+
+def restock_candidates(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Stocked products with LOW counted stock that sold units in the last ``days`` days
+    of sales (ending at the latest sale day in the data)."""
+    sales = read_table(spark, tables_dir, "vehicle_sales")
+    last_day = dated(sales).agg(F.max("_day")).first()[0]
+    return ops.restock_candidates(_inventory(spark, tables_dir), sales, last_day, days)
+
+
+RESTOCK_CANDIDATES_SQL = f"""
+WITH {DATED_SALES_CTE},
+s AS (SELECT product_name, CAST(SUM(quantity) AS BIGINT) AS stock_quantity
+      FROM inventory_counts WHERE product_name IS NOT NULL GROUP BY 1
+      HAVING SUM(quantity) < 10),
+w AS (SELECT MAX(sale_day) AS last_day FROM dated),
+r AS (SELECT product_name,
+             CAST(SUM(CASE WHEN sale_day BETWEEN w.last_day - INTERVAL 29 DAY AND w.last_day
+                           THEN quantity END) AS BIGINT) AS recent_units
+      FROM dated, w WHERE product_name IS NOT NULL GROUP BY 1)
+SELECT s.product_name, s.stock_quantity, r.recent_units
+FROM s JOIN r ON s.product_name = r.product_name
+WHERE r.recent_units > 0
+"""
