@@ -28,3 +28,12 @@ def test_merge_sales_prints_current_rows(spark, sf0001, scratch, capsys):
     distinct_ids = spark.read.parquet(f"{sf0001}/vehicle_sales.parquet") \
         .select("transaction_id").distinct().count()
     assert int(capsys.readouterr().out.strip().splitlines()[-1]) == distinct_ids
+
+
+def test_merge_sales_from_a_raw_csv_dataset(spark, sf001, scratch, capsys):
+    raw = f"{scratch}/raw"
+    assert main(["build-datasets", "--catalog-tables", sf001, "--out", raw, "--rows", "200"]) == 0
+    capsys.readouterr()
+    assert main(["merge-sales", "--batch", f"{raw}/sales_data",
+                 "--target", f"{scratch}/current"]) == 0
+    assert int(capsys.readouterr().out.strip().splitlines()[-1]) == 200

@@ -126,3 +126,13 @@ def test_input_failing_while_written_fails_only_its_reports(spark, raw_root, scr
                                           f"{raw_root}/expense_data", f"{scratch}/reports"))
     failed = {n for n, (s, _) in status.items() if s == "failed"}
     assert failed == {"inventory_levels", "product_inventory_levels"}
+
+
+def test_ingest_never_replaces_existing_output(spark, sf0001, scratch):
+    sales = read_table(spark, sf0001, "vehicle_sales")
+    typed, bad = jobs.ingest_sales(spark, sales, f"{scratch}/typed", f"{scratch}/bad")
+    assert typed.count() == sales.count()
+    assert bad.where("sale_date IS NULL").count() == 0
+    with pytest.raises(Exception, match="(?i)already exists"):
+        jobs.ingest_sales(spark, sales.limit(1), f"{scratch}/typed", f"{scratch}/bad2")
+    assert spark.read.parquet(f"{scratch}/typed").count() == sales.count()
