@@ -53,3 +53,25 @@ def test_same_seed_same_draw_on_any_partitioning(spark, sf001):
     assert a.exceptAll(c).count() > 0
     assert a.where(F.col("assigned_product").isNull() & F.col("product_category").isin(
         "Battery Electric", "Accessories")).count() == 0
+
+
+def test_salted_lookup_join_equals_broadcast_join(spark, sf001):
+    import contextlib
+    import io
+
+    from tallyhouse.operators.catalog import known_product_pairs
+    from tallyhouse.operators.joins import lookup_join
+    sales = read_table(spark, sf001, "vehicle_sales")
+    pairs = known_product_pairs(read_table(spark, sf001, "product_catalog"),
+                                read_table(spark, sf001, "inventory_counts")).select(
+        F.col("product_category").alias("_cat"), F.col("product_name").alias("_name"))
+    keys = (["product_category", "product_name"], ["_cat", "_name"])
+    for how in ("left_anti", "left", "inner", "left_semi"):
+        small = lookup_join(sales, pairs, *keys, how)
+        salted = lookup_join(sales, pairs, *keys, how, max_rows=0)
+        assert salted.columns == small.columns
+        assert salted.exceptAll(small).count() == 0 and small.exceptAll(salted).count() == 0
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            salted.explain()
+        assert "_salt" in out.getvalue()
