@@ -39,20 +39,39 @@ _LOG = "_log"
 Resolver = Callable[[DataFrame], DataFrame]
 
 
-def log_entries(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
-    """Committed (seq, kind, path) entries in order; one small row per write."""
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        rows = spark.read.parquet(f"{root}/{_LOG}").orderBy("seq").collect()
+        return spark.read.parquet(f"{root}/{_LOG}")
     except AnalysisException as e:
         if is_missing_path(e):
-            return []
+            return None
         raise
-    return [(r["seq"], r["kind"], r["path"]) for r in rows]
+
+
+def log_entries(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """Committed (seq, kind, path) entries from the latest base on, in order.
+
+    Older entries are not needed to read the table, so what reaches the
+    driver stays bounded by the compaction interval, however many merges the
+    table has seen.
+    """
+    log = _log(spark, root)
+    if log is None:
+        return []
+    base = log.where(F.col("kind") == "base").agg(F.max("seq")).first()[0]
+    recent = log if base is None else log.where(F.col("seq") >= base)
+    return [(r["seq"], r["kind"], r["path"]) for r in recent.orderBy("seq").collect()]
+
+
+def _next_seq(spark: SparkSession, root: str) -> int:
+    log = _log(spark, root)
+    last = None if log is None else log.agg(F.max("seq")).first()[0]
+    return 1 if last is None else last + 1
 
 
 def _write_entry(spark: SparkSession, root: str, df: DataFrame, kind: str) -> int:
     """Writes ``df`` to a fresh folder, then logs it as the next entry of ``kind``."""
-    seq = _next_seq(log_entries(spark, root))
+    seq = _next_seq(spark, root)
     path = f"{root}/{kind}/{seq}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     entry = spark.createDataFrame([(seq, kind, path)], "seq INT, kind STRING, path STRING")
@@ -60,10 +79,6 @@ def _write_entry(spark: SparkSession, root: str, df: DataFrame, kind: str) -> in
     return seq
 
 
-def _next_seq(entries: list[tuple[int, str, str]]) -> int:
-    return entries[-1][0] + 1 if entries else 1
-
-
 def append_delta(spark: SparkSession, root: str, batch: DataFrame, schema: StructType) -> int:
     """Writes ``batch`` as the next delta and logs it; returns its sequence number."""
     return _write_entry(spark, root, batch.select(*schema.fieldNames()), "delta")
@@ -71,12 +86,7 @@ def append_delta(spark: SparkSession, root: str, batch: DataFrame, schema: Struc
 
 def pending_deltas(spark: SparkSession, root: str) -> int:
     """Deltas logged after the latest base."""
-    count = 0
-    for _, kind, _ in reversed(log_entries(spark, root)):
-        if kind == "base":
-            break
-        count += 1
-    return count
+    return sum(1 for _, kind, _ in log_entries(spark, root) if kind == "delta")
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType, key: str,
