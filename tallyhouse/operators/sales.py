@@ -37,15 +37,16 @@ def _year_month():
     return calendar_year(DAY).alias("Year"), calendar_month(DAY).alias("Month")
 
 
-def by_dated_month(rows: DataFrame, *aggs) -> DataFrame:
-    """``aggs`` per (Year, Month) of ``_day``, leaving out rows without a day.
+def by_dated_month(rows: DataFrame, *aggs, keys: tuple = ()) -> DataFrame:
+    """``aggs`` per (Year, Month) of ``_day`` and any extra ``keys``, leaving out
+    rows without a day.
 
-    Undated rows are grouped too and their group is dropped afterwards by a
-    condition on an aggregate.  Filtering ``_day`` before grouping would let
-    the optimizer push the filter below the projection and evaluate the
+    Undated rows are grouped too and their groups are dropped afterwards by
+    a condition on an aggregate.  Filtering ``_day`` before grouping would
+    let the optimizer push the filter below the projection and evaluate the
     date parsing twice per row.
     """
-    grouped = rows.groupBy(*_year_month()).agg(*aggs, F.max(DAY).alias("_any_day"))
+    grouped = rows.groupBy(*_year_month(), *keys).agg(*aggs, F.max(DAY).alias("_any_day"))
     return grouped.where(F.col("_any_day").isNotNull()).drop("_any_day")
 
 
@@ -272,12 +273,10 @@ def top_customer_share_by_month(sales: DataFrame, n: int = 12) -> DataFrame:
     NULL checks on year and month down into the scan and parse every date
     twice more.  Customers whose month total is NULL are not ranked.
     """
-    per_customer = (
-        dated(sales, "customer_id", "price")
-        .groupBy(*_year_month(), "customer_id")
-        .agg(F.sum("price").alias("_value"), F.max(DAY).alias("_any_day"))
-        .where(F.col("_any_day").isNotNull() & F.col("_value").isNotNull())
-    )
+    per_customer = by_dated_month(
+        dated(sales, "customer_id", "price"), F.sum("price").alias("_value"),
+        keys=("customer_id",),
+    ).where(F.col("_value").isNotNull())
     rank = F.row_number().over(
         Window.partitionBy("Year", "Month").orderBy(F.col("_value").desc(), F.col("customer_id"))
     )
@@ -304,10 +303,10 @@ def category_mix_by_month(sales: DataFrame) -> DataFrame:
     rows (a few dozen per month), partitioned by month.  Share is NULL when
     the category total is NULL or the month total is zero or NULL.
     """
-    rows = dated(sales, "product_category", "price")
-    per_cat = (rows.groupBy(*_year_month(), F.col("product_category").alias("Product_Category"))
-               .agg(F.sum("price").alias("Total_Sales"), F.max(DAY).alias("_any_day"))
-               .where(F.col("_any_day").isNotNull()).drop("_any_day"))
+    per_cat = by_dated_month(
+        dated(sales, "product_category", "price"), F.sum("price").alias("Total_Sales"),
+        keys=(F.col("product_category").alias("Product_Category"),),
+    )
     month_total = F.sum("Total_Sales").over(Window.partitionBy("Year", "Month"))
     share = F.when(F.col("Total_Sales").isNotNull() & (month_total != 0),
                    F.col("Total_Sales").cast("double") / month_total.cast("double"))
