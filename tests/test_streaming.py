@@ -138,3 +138,11 @@ def test_monthly_sales_stopped_mid_stream_then_resumed(spark, sf001, scratch, ch
     run_to_end(sales_streams.monthly_sales(spark, source, report, ckpt, max_files_per_trigger=1))
     want = sales_ops.monthly_sales(read_table(spark, sf001, "vehicle_sales"))
     assert _same(sales_streams.read_monthly_sales(spark, report), want)
+
+
+def test_streams_accept_uri_folders(spark, sf0001):
+    from tallyhouse.plans import streams
+    uri = "file://" + sf0001 + "/"
+    got = streams.stream_monthly_sales(spark, uri)
+    want = sales_ops.monthly_sales(read_table(spark, sf0001, "vehicle_sales"))
+    assert _same(got, want)
