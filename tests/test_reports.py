@@ -12,6 +12,7 @@ from tallyhouse.operators.inventory import inventory_levels
 from tallyhouse.operators.sales import monthly_sales
 from tallyhouse.plans import jobs
 from tallyhouse.plans.files import export_columnar_json
+from tallyhouse.schemas import REPORTS
 from tallyhouse.sources.columnar_json import columnar_documents
 from tallyhouse.sources.reports import (
     ReportNotFound,
@@ -64,13 +65,14 @@ def test_served_document_parses_back_to_report(spark, sf001, scratch):
               for n in ("vehicle_sales", "inventory_counts", "expense_records")}
     jobs.publish_reports(spark, tables["vehicle_sales"], tables["inventory_counts"],
                          tables["expense_records"], scratch)
-    for name in ("inventory_levels", "monthly_sales_data", "sales_by_product"):
+    for name in ("inventory_levels", "monthly_sales_data", "sales_by_product",
+                 "product_inventory_levels", "expense_data", "monthly_expenses_data"):
         row = jobs.serve_report_json(spark, scratch, name).collect()
         assert len(row) == 1 and row[0]["report"] == name
         doc = json.loads(row[0]["document"])
         report = read_report(spark, scratch, name)
-        key = report.columns[0]
-        ordered = report.orderBy(F.col(key).asc_nulls_first()).collect()
+        spec_key = [F.col(c).asc_nulls_first() for c in REPORTS[name].key]
+        ordered = report.orderBy(*spec_key).collect()
         assert list(doc) == report.columns
         for col in report.columns:
             assert len(doc[col]) == len(ordered)
