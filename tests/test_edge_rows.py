@@ -140,3 +140,14 @@ def test_local_day_of_an_instant(spark, zone, zone_name, expected):
     got = df.select(local_day("t", zone_name, session), utc_date("t")).first()
     assert got[0] == expected
     assert got[1] == dt.date(2024, 2, 29)
+
+
+def test_shares_are_null_when_the_grand_total_is_zero(spark):
+    # made-up sale and refund of the same value in two categories
+    rows = [(1, 1, "A", 1, D("50.00"), "2024-01-01", "P", ARRIVED),
+            (2, 1, "B", -1, D("-50.00"), "2024-01-02", "Q", ARRIVED),
+            (3, 1, "C", 1, None, "2024-01-03", "R", ARRIVED)]
+    got = {r.Product_Category: (r.Total_Sales, r.Share)
+           for r in sales_ops.sales_share_by_category(
+               spark.createDataFrame(rows, VEHICLE_SALES)).collect()}
+    assert got == {"A": (D("50.00"), None), "B": (D("-50.00"), None), "C": (None, None)}
