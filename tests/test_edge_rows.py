@@ -151,3 +151,20 @@ def test_shares_are_null_when_the_grand_total_is_zero(spark):
            for r in sales_ops.sales_share_by_category(
                spark.createDataFrame(rows, VEHICLE_SALES)).collect()}
     assert got == {"A": (D("50.00"), None), "B": (D("-50.00"), None), "C": (None, None)}
+
+
+def test_previous_month_is_the_calendar_month_before(spark):
+    from tallyhouse.operators import timeseries
+    # made-up monthly sales: December, January of the next year, then a gap to March
+    rows = [(1, 1, "A", 1, D("10.00"), "2023-12-05", "P", ARRIVED),
+            (2, 1, "A", 1, D("15.00"), "2024-01-05", "P", ARRIVED),
+            (3, 1, "A", 1, D("7.00"), "2024-03-05", "P", ARRIVED),
+            (4, 1, "A", 1, D("1.00"), "bad", "P", ARRIVED)]
+    monthly = sales_ops.dated_monthly_sales(spark.createDataFrame(rows, VEHICLE_SALES))
+    got = {(r.Year, r.Month): (r.Previous_Total, r.Change)
+           for r in timeseries.previous_month_change(monthly).collect()}
+    assert got == {(2023, 12): (None, None), (2024, 1): (D("10.00"), D("5.00")),
+                   (2024, 3): (None, None)}
+    running = {(r.Year, r.Month): r.Running_Total
+               for r in timeseries.running_total(monthly).collect()}
+    assert running == {(2023, 12): D("10.00"), (2024, 1): D("25.00"), (2024, 3): D("32.00")}
