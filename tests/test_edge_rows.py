@@ -168,3 +168,32 @@ def test_previous_month_is_the_calendar_month_before(spark):
     running = {(r.Year, r.Month): r.Running_Total
                for r in timeseries.running_total(monthly).collect()}
     assert running == {(2023, 12): D("10.00"), (2024, 1): D("25.00"), (2024, 3): D("32.00")}
+
+
+def test_net_result_fills_an_empty_side_with_zero(spark):
+    from tallyhouse.operators.combined import monthly_net_result
+    # made-up rows: February has only a sale, March only an expense
+    sales = spark.createDataFrame(
+        [(1, 1, "A", 1, D("10.00"), "2024-02-05", "P", ARRIVED),
+         (2, 1, "A", 1, None, "2024-04-05", "P", ARRIVED),
+         (3, 1, "A", 1, D("9.00"), None, "P", ARRIVED)], VEHICLE_SALES)
+    expenses = spark.createDataFrame(
+        [(1, "Rent", D("4.00"), dt.date(2024, 3, 1), "x"),
+         (2, "Rent", D("5.00"), None, "y")], EXPENSE_RECORDS)
+    got = {(r.Year, r.Month): (r.Total_Sales, r.Total_Expenses, r.Net)
+           for r in monthly_net_result(sales, expenses).collect()}
+    assert got == {(2024, 2): (D("10.00"), D("0.00"), D("10.00")),
+                   (2024, 3): (D("0.00"), D("4.00"), D("-4.00")),
+                   (2024, 4): (D("0.00"), D("0.00"), D("0.00"))}
+
+
+def test_units_sold_is_zero_for_unsold_stock(spark):
+    # made-up stock counts: one product counted twice, one never sold
+    inventory = spark.createDataFrame(
+        [("A", "a1", 5, "LOW"), ("A", "a1", 7, "LOW"), ("B", "b1", 3, "LOW")], INVENTORY_COUNTS)
+    sales = spark.createDataFrame(
+        [(1, 1, "X", 2, D("1.00"), "2024-01-01", "a1", ARRIVED),
+         (2, 1, "X", None, D("1.00"), "2024-01-01", "a1", ARRIVED)], VEHICLE_SALES)
+    got = {r.product_name: (r.stock_quantity, r.units_sold)
+           for r in inventory_ops.product_stock_vs_sold(inventory, sales).collect()}
+    assert got == {"a1": (12, 2), "b1": (3, 0)}
