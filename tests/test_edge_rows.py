@@ -197,3 +197,16 @@ def test_units_sold_is_zero_for_unsold_stock(spark):
     got = {r.product_name: (r.stock_quantity, r.units_sold)
            for r in inventory_ops.product_stock_vs_sold(inventory, sales).collect()}
     assert got == {"a1": (12, 2), "b1": (3, 0)}
+
+
+def test_late_arrival_uses_the_utc_date(spark, zone):
+    # made-up January sales: one arriving at 23:30 UTC on the 31st (on time),
+    # one at 23:30 New York time on the 31st, already 1 February in UTC (late)
+    arrivals = spark.createDataFrame(
+        [("2024-01-31T23:30:00Z",), ("2024-01-31T23:30:00-05:00",)], "s string"
+    ).select(F.to_timestamp("s").alias("t")).collect()
+    rows = [(1, 1, "A", 1, D("10.00"), "2024-01-15", "P", arrivals[0].t),
+            (2, 1, "A", 1, D("3.00"), "2024-01-20", "P", arrivals[1].t)]
+    got = sales_ops.month_end_restatement(spark.createDataFrame(rows, VEHICLE_SALES)).collect()
+    assert [(r.Year, r.Month, r.Total_Sales, r.Late_Sales, r.late_rows) for r in got] == [
+        (2024, 1, D("13.00"), D("3.00"), 1)]
