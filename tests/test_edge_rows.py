@@ -210,3 +210,26 @@ def test_late_arrival_uses_the_utc_date(spark, zone):
     got = sales_ops.month_end_restatement(spark.createDataFrame(rows, VEHICLE_SALES)).collect()
     assert [(r.Year, r.Month, r.Total_Sales, r.Late_Sales, r.late_rows) for r in got] == [
         (2024, 1, D("13.00"), D("3.00"), 1)]
+
+
+def test_top_products_break_ties_by_name(spark):
+    from tallyhouse.operators.ranking import top_k
+    # made-up totals: two products tie, one has no priced rows, one has no name
+    rows = [(1, 1, "A", 1, D("5.00"), "2024-01-01", "Beta", ARRIVED),
+            (2, 1, "A", 1, D("5.00"), "2024-01-01", "Alpha", ARRIVED),
+            (3, 1, "A", 1, D("9.00"), "2024-01-01", "Gamma", ARRIVED),
+            (4, 1, "A", 1, None, "2024-01-01", "Delta", ARRIVED),
+            (5, 1, "A", 1, D("99.00"), "2024-01-01", None, ARRIVED)]
+    totals = sales_ops.totals_by_product(spark.createDataFrame(rows, VEHICLE_SALES)).where(
+        F.col("Product_Name").isNotNull() & F.col("Total_Price").isNotNull())
+    got = [(r.sales_rank, r.Product_Name) for r in
+           top_k(totals, "Total_Price", "Product_Name", 2).orderBy("sales_rank").collect()]
+    assert got == [(1, "Gamma"), (2, "Alpha")]
+
+
+def test_customer_without_readable_days(spark):
+    rows = [(1, 42, "A", 2, D("5.00"), "not-a-date", "P", ARRIVED),
+            (2, 42, "A", None, None, None, "P", ARRIVED)]
+    got = sales_ops.customer_purchase_summary(spark.createDataFrame(rows, VEHICLE_SALES)).collect()
+    assert [(r.customer_id, r.sale_rows, r.units, r.Total_Price, r.first_day, r.last_day)
+            for r in got] == [(42, 2, 2, D("5.00"), None, None)]
