@@ -233,3 +233,41 @@ def test_customer_without_readable_days(spark):
     got = sales_ops.customer_purchase_summary(spark.createDataFrame(rows, VEHICLE_SALES)).collect()
     assert [(r.customer_id, r.sale_rows, r.units, r.Total_Price, r.first_day, r.last_day)
             for r in got] == [(42, 2, 2, D("5.00"), None, None)]
+
+
+def test_label_audit_compares_exactly(spark):
+    # made-up stock rows: a lower-case label, a stale label, NULL with NULL, NULL label
+    rows = [("A", "a1", 5, "low"), ("A", "a2", 60, "MEDIUM"), ("A", "a3", None, None),
+            ("A", "a4", 20, None), ("A", "a5", 20, "MEDIUM")]
+    got = {r.product_name: r.expected_level for r in
+           inventory_ops.stock_label_audit(spark.createDataFrame(rows, INVENTORY_COUNTS)).collect()}
+    assert got == {"a1": "LOW", "a2": "HIGH", "a4": "MEDIUM"}
+
+
+def test_catalog_check_keeps_null_and_unknown_pairs(spark):
+    from tallyhouse.operators.catalog import sales_off_catalog
+    from tallyhouse.schemas import PRODUCT_CATALOG
+    # made-up catalogue, stock counts and sales
+    catalog = spark.createDataFrame([("Cars", ["Hatch", None]), ("Empty", [])], PRODUCT_CATALOG)
+    inventory = spark.createDataFrame([("Parts", "Mat", 3, "LOW")], INVENTORY_COUNTS)
+    rows = [(1, 1, "Cars", 1, D("1.00"), "2024-01-01", "Hatch", ARRIVED),
+            (2, 1, "Parts", 1, D("1.00"), "2024-01-01", "Mat", ARRIVED),
+            (3, 1, "cars", 1, D("1.00"), "2024-01-01", "Hatch", ARRIVED),
+            (4, 1, None, 1, D("1.00"), "2024-01-01", "Hatch", ARRIVED),
+            (5, 1, "Cars", 1, D("1.00"), "2024-01-01", None, ARRIVED),
+            (6, 1, "Parts", 1, D("1.00"), "2024-01-01", "Hatch", ARRIVED),
+            (6, 1, "Parts", 1, D("1.00"), "2024-01-01", "Hatch", ARRIVED)]
+    got = sorted(r.transaction_id for r in sales_off_catalog(
+        spark.createDataFrame(rows, VEHICLE_SALES), catalog, inventory).collect())
+    assert got == [3, 4, 5, 6, 6]
+
+
+def test_copies_with_nulls_are_one_version(spark):
+    # made-up expense rows: copies holding NULLs, and a corrected second version
+    rows = [(1, None, None, None, None), (1, None, None, None, None),
+            (2, "Rent", D("1.00"), dt.date(2024, 1, 1), "a"),
+            (2, "Rent", D("2.00"), dt.date(2024, 1, 1), "a"),
+            (3, "Fuel", D("1.00"), dt.date(2024, 1, 1), "b")]
+    got = {r.expense_id: (r.copies, r.distinct_versions) for r in
+           expense_ops.duplicate_expense_rows(spark.createDataFrame(rows, EXPENSE_RECORDS)).collect()}
+    assert got == {1: (2, 1), 2: (2, 2)}
