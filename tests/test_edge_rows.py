@@ -271,3 +271,24 @@ def test_copies_with_nulls_are_one_version(spark):
     got = {r.expense_id: (r.copies, r.distinct_versions) for r in
            expense_ops.duplicate_expense_rows(spark.createDataFrame(rows, EXPENSE_RECORDS)).collect()}
     assert got == {1: (2, 1), 2: (2, 2)}
+
+
+def test_flatten_keeps_null_elements_and_skips_empty_lists(spark):
+    from tallyhouse.operators.catalog import flatten_catalog
+    from tallyhouse.schemas import PRODUCT_CATALOG
+    # made-up catalogue
+    catalog = spark.createDataFrame(
+        [("Cars", ["Hatch", None, "Hatch"]), ("Empty", []), ("Vans", ["Box"])], PRODUCT_CATALOG)
+    got = sorted((r.product_category, r.position, r.product_name or "")
+                 for r in flatten_catalog(catalog).collect())
+    assert got == [("Cars", 0, "Hatch"), ("Cars", 1, ""), ("Cars", 2, "Hatch"), ("Vans", 0, "Box")]
+
+
+def test_folded_category_key(spark):
+    rows = [(1, 1, "  Cars ", 1, D("1.00"), "2024-01-01", "P", ARRIVED),
+            (2, 1, "CARS", 1, D("2.00"), "2024-01-01", "P", ARRIVED),
+            (3, 1, "cars\t", 1, None, "2024-01-01", "P", ARRIVED),
+            (4, 1, None, 1, D("4.00"), "2024-01-01", "P", ARRIVED)]
+    got = {r.category_key: (r.Total_Sales, r.sale_rows) for r in
+           sales_ops.sales_by_category_folded(spark.createDataFrame(rows, VEHICLE_SALES)).collect()}
+    assert got == {"cars": (D("3.00"), 3), None: (D("4.00"), 1)}
