@@ -4,6 +4,7 @@
     python -m tallyhouse publish-reports --sales P --inventory P --expenses P --out ROOT
     python -m tallyhouse serve-report --out ROOT --name monthly_sales_data
     python -m tallyhouse merge-sales --batch P --target ROOT
+    python -m tallyhouse stream monthly-sales --source DIR --out ROOT --checkpoint DIR [--continuous]
 
 Inputs given as a ``.parquet`` path are read as tables with their declared
 schema; other paths are read as folders of headed CSV parts.  The session
@@ -22,6 +23,18 @@ from tallyhouse.operators import generate
 from tallyhouse.plans import jobs
 from tallyhouse.schemas import TABLES
 from tallyhouse.sources.tables import read_table
+from tallyhouse.streaming import expenses as expense_streams
+from tallyhouse.streaming import sales as sales_streams
+from tallyhouse.streaming.sources import run_to_end
+
+# Streaming jobs by command-line name.
+STREAM_JOBS = {
+    "monthly-sales": sales_streams.monthly_sales,
+    "expenses-by-category": expense_streams.expenses_by_category,
+    "sales-dedupe": sales_streams.dedupe_sales,
+    "late-sales": sales_streams.late_sales,
+    "daily-sales": sales_streams.daily_sales_windowed,
+}
 
 _TABLE_FOR = {"sales": "vehicle_sales", "inventory": "inventory_counts",
               "expenses": "expense_records"}
@@ -70,6 +83,14 @@ def main(argv: list[str] | None = None) -> int:
     m.add_argument("--batch", required=True)
     m.add_argument("--target", required=True)
 
+    st = sub.add_parser("stream", help="run a streaming job over a folder of Parquet files")
+    st.add_argument("job", choices=sorted(STREAM_JOBS))
+    st.add_argument("--source", required=True, help="folder the record files arrive in")
+    st.add_argument("--out", required=True, help="folder for the job's output")
+    st.add_argument("--checkpoint", required=True, help="the job's checkpoint folder")
+    st.add_argument("--continuous", action="store_true",
+                    help="keep running instead of stopping once the folder is processed")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tallyhouse {args.command}").getOrCreate()
 
@@ -93,6 +114,10 @@ def main(argv: list[str] | None = None) -> int:
         _show(status)
     elif args.command == "serve-report":
         print(jobs.serve_report_json(spark, args.out, args.name).first()["document"])
+    elif args.command == "stream":
+        query = STREAM_JOBS[args.job](spark, args.source, args.out, args.checkpoint,
+                                      available_now=not args.continuous)
+        run_to_end(query)
     elif args.command == "merge-sales":
         batch = _source(spark, args.batch, "sales")
         batch = batch() if callable(batch) else jobs.load_input(spark, batch, "sales")

@@ -37,3 +37,20 @@ def test_merge_sales_from_a_raw_csv_dataset(spark, sf001, scratch, capsys):
     assert main(["merge-sales", "--batch", f"{raw}/sales_data",
                  "--target", f"{scratch}/current"]) == 0
     assert int(capsys.readouterr().out.strip().splitlines()[-1]) == 200
+
+
+def test_stream_job_from_the_command_line(spark, sf0001, scratch):
+    import os
+    import shutil
+
+    from tallyhouse.operators.sales import monthly_sales
+    from tallyhouse.sources.tables import read_table
+    from tallyhouse.streaming.sales import read_monthly_sales
+    source = f"{scratch}/in"
+    os.makedirs(source)
+    shutil.copy(f"{sf0001}/vehicle_sales.parquet", f"{source}/part-0.parquet")
+    assert main(["stream", "monthly-sales", "--source", source, "--out", f"{scratch}/report",
+                 "--checkpoint", f"{scratch}/ckpt"]) == 0
+    got = read_monthly_sales(spark, f"{scratch}/report").collect()
+    want = monthly_sales(read_table(spark, sf0001, "vehicle_sales")).collect()
+    assert sorted(got, key=str) == sorted(want, key=str)
