@@ -57,7 +57,6 @@ def test_output_root_equal_to_input_root_is_refused(spark, raw_root):
         jobs.publish_reports(spark, f"{raw_root}/sales_data", f"{raw_root}/inventory_data",
                              f"{raw_root}/expense_data", raw_root)
     # nothing was written over the inputs
-    assert read_table is not None
     from tallyhouse.schemas import EXPENSE_DATASET
     from tallyhouse.sources.csv_io import scan_csv_folder
     assert scan_csv_folder(spark, f"{raw_root}/expense_data", EXPENSE_DATASET).count() == 3000
