@@ -84,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     m.add_argument("--target", required=True)
 
     st = sub.add_parser("stream", help="run a streaming job over a folder of Parquet files")
-    st.add_argument("job", choices=sorted(STREAM_JOBS))
+    st.add_argument("job", choices=sorted(STREAM_JOBS), help="which streaming job to run")
     st.add_argument("--source", required=True, help="folder the record files arrive in")
     st.add_argument("--out", required=True, help="folder for the job's output")
     st.add_argument("--checkpoint", required=True, help="the job's checkpoint folder")
