@@ -13,10 +13,13 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tallyhouse.sources.workspace import is_missing_path
+
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Writes one micro-batch's rows to a fresh attempt folder of its batch."""
@@ -34,14 +37,19 @@ def _one_attempt_per_batch(spark: SparkSession, root: str, schema: StructType) -
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Rows of the highest batch: the latest complete snapshot.
+    """Rows of the highest batch: the latest complete snapshot (empty before the first).
 
     The batch and attempt folders are found from the file listing, so only
     one attempt folder of the last batch is read, however many batches the
     stream has written.
     """
-    found = [re.search(r"/batch_id=(\d+)/attempt=([0-9a-f]+)/", f)
-             for f in spark.read.parquet(root).inputFiles()]
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException as e:
+        if is_missing_path(e):
+            return spark.createDataFrame([], schema)
+        raise
+    found = [re.search(r"/batch_id=(\d+)/attempt=([0-9a-f]+)/", f) for f in files]
     batch, attempt = max((int(m.group(1)), m.group(2)) for m in found if m)
     return spark.read.schema(schema).parquet(
         f"{root.rstrip('/')}/batch_id={batch}/attempt={attempt}")
@@ -49,8 +57,13 @@ def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) ->
 
 def read_latest_per_key(spark: SparkSession, root: str, schema: StructType,
                         keys: list[str]) -> DataFrame:
-    """For each key, its row from the highest batch that updated it."""
-    batches = _one_attempt_per_batch(spark, root, schema)
+    """For each key, its row from the highest batch that updated it (empty before the first)."""
+    try:
+        batches = _one_attempt_per_batch(spark, root, schema)
+    except AnalysisException as e:
+        if is_missing_path(e):
+            return spark.createDataFrame([], schema)
+        raise
     latest = F.max("batch_id").over(Window.partitionBy(*keys))
     return (batches.withColumn("_last", latest)
             .where(F.col("batch_id") == F.col("_last"))

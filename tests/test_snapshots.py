@@ -22,3 +22,8 @@ def test_repeated_attempts_count_once(spark, scratch):
     per_key = sorted(tuple(r) for r in
                      snapshots.read_latest_per_key(spark, root, SCHEMA, ["k"]).collect())
     assert per_key == [("a", 5), ("b", 2)]
+
+
+def test_nothing_written_yet_reads_as_empty(spark, scratch):
+    assert snapshots.read_latest_snapshot(spark, f"{scratch}/none", SCHEMA).count() == 0
+    assert snapshots.read_latest_per_key(spark, f"{scratch}/none", SCHEMA, ["k"]).count() == 0
