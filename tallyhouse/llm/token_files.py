@@ -17,7 +17,6 @@ independently; files of repeated or abandoned tasks are never named in ``parts``
 from __future__ import annotations
 
 import json
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,18 +28,56 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Encoded words that a worker remembers; it starts anew when they are full.
-REMEMBERED = 400_000
+from tallyhouse.llm.arrays import Fingerprints, byte_set, text_blocks
 
-_BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-_WIDE_SPACE = re.compile(r"\s\s|\0")
+# Encoded words that a worker remembers; it starts anew when they are full.
+REMEMBERED = 1_000_000
+
+# Byte-level vocabularies write each byte as a letter: printable Latin-1 characters
+# stand for themselves, the others for the characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {
+    byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)
+}
+
+SPACE_LETTER = chr(BYTE_LETTERS[0x20])
+
+# Bytes that begin a character which is surely not white space, and of those the
+# ones that begin characters of two, three and four bytes.
+_VISIBLE = byte_set((0x21, 0x7E), (0xC3, 0xE0), (0xE4, 0xF4))
+_TWO, _THREE, _FOUR = (
+    byte_set((0xC3, 0xDF)),
+    byte_set((0xE0, 0xE0), (0xE4, 0xEF)),
+    byte_set((0xF0, 0xF4)),
+)
+_MARKS, _LETTERS = np.zeros(256, bool), byte_set((0x41, 0x5A), (0x61, 0x7A))
+_MARKS[list(b".,;:!?")] = True
+# Words are looked up in blocks of about this many bytes.
+ENCODED_BYTES = 1 << 21
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Places where a byte-level tokenizer always cuts.
+
+    They are single spaces and line ends between other characters, and punctuation
+    after an English letter.
+    """
+    at = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    at = at[(at > 0) & (at + 1 < len(data))]
+    at = at[_VISIBLE[data[at + 1]]]
+    one, two, three, four = (data[np.maximum(at - k, 0)] for k in (1, 2, 3, 4))
+    plain = (one > 0x20) & (one < 0x7F)
+    at = at[plain | (one >= 0x80) & (_TWO[two] | _THREE[three] | _FOUR[four])]
+    after_line = at[data[at] == 0x0A] + 1
+    marks = np.flatnonzero(_MARKS[data[1:]] & _LETTERS[data[:-1]]) + 1
+    return np.concatenate([at, after_line, marks])
 
 
 class WordEncoder(dict):
-    """Token ids of texts, encoded word by word with a byte-level tokenizer.
+    """Token ids of texts, with those of words that it has met, by fingerprint.
 
-    A byte-level tokenizer never joins characters across the start of a word, so a
-    text can be cut there.  Each distinct word is encoded once and remembered.
+    A byte-level tokenizer never joins characters across a space that begins a word, so
+    a text can be cut there.  With another kind of tokenizer, whole texts are encoded.
     """
 
     def __init__(self, path: str):
@@ -64,28 +101,50 @@ class WordEncoder(dict):
             self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype
         ).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        line, _, rest = piece.partition("\n")
-        if line and rest and not line[-1].isspace() and not rest[0].isspace():
-            return self[line] + self["\n"] + self[rest]
-        if len(piece) > 2 and piece[-1] in ".,;:!?" and piece[-2].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
-        else:
-            ids = self._ids(piece)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as bytes of ``dtype``."""
+    def _word(self, piece: str) -> bytes:
+        """The ids of a piece of text that may begin with a space."""
         if not self._by_word:
-            return self._ids(text)
-        if _WIDE_SPACE.search(text):
-            pieces = _BETWEEN_WORDS.split(text)
-        else:
-            pieces = text.replace(" ", "\0 ").split("\0")
-        return b"".join(map(self.__getitem__, pieces)) if text else b""
+            return self._ids(piece)
+        if piece.removeprefix(" ").isalpha():
+            # One pre-token: the model can take it directly.
+            letters = piece.replace(" ", SPACE_LETTER)
+            if not piece.isascii():
+                letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = self.tokenizer.model.tokenize(letters)
+            return np.array([token.id for token in found], self.dtype).tobytes()
+        return self._ids(piece)
+
+    def _known(self, prints: np.ndarray, begins: np.ndarray, ends: np.ndarray, data: np.ndarray):
+        """The ids of each word as bytes; ``prints`` are the words' fingerprints."""
+        for key, begin, end in zip(prints.tolist(), begins.tolist(), ends.tolist()):
+            ids = self.get(key)
+            if ids is None:
+                if len(self) >= REMEMBERED:
+                    self.clear()
+                ids = self[key] = self._word(data[begin:end].tobytes().decode())
+            yield ids
+
+    def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts in one buffer, and where each text starts among them.
+
+        ``starts`` says where each text starts in ``data``, with its end as last entry.
+        """
+        begin = np.zeros(len(data), bool)
+        begin[starts[:-1][np.diff(starts) > 0]] = True
+        if self._by_word:
+            begin[_cuts(data)] = True
+        begins = np.flatnonzero(begin)
+        ends = np.append(begins[1:], len(data))[: len(begins)]
+        prints, first, which = np.unique(
+            Fingerprints(data).of(begins, ends), return_index=True, return_inverse=True
+        )
+        words = list(self._known(prints, begins[first], ends[first], data))
+        sizes = np.array([len(ids) for ids in words], np.int64) // self.dtype.itemsize
+        pool = np.frombuffer(b"".join(words), self.dtype)
+        sizes, offsets = sizes[which], (np.cumsum(sizes) - sizes)[which]
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        ids = pool[np.repeat(offsets - until[:-1], sizes) + np.arange(until[-1])]
+        return ids, until[np.searchsorted(begins, starts)]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -123,10 +182,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         lengths, ids = [0], []
         with store.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
-                for text in batch.column("text"):
-                    tokens = encoder.encode(text.as_py() or "")
-                    out.write(tokens + end)
-                    lengths.append((len(tokens) + len(end)) // encoder.dtype.itemsize)
+                for _, data, starts in text_blocks(batch.column("text"), ENCODED_BYTES):
+                    tokens, firsts = encoder.encode(data, starts)
+                    for first, last in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
+                        out.write(tokens[first:last].tobytes() + end)
+                        lengths.append(last - first + 1)
                 ids.append(batch.select(["doc_id"]))
         if not ids:
             return
