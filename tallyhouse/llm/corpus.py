@@ -9,7 +9,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import html_text, licenses, quality, token_files
+from tallyhouse.llm import (
+    decontamination,
+    html_text,
+    licenses,
+    near_copies,
+    quality,
+    repeated_text,
+    token_files,
+)
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.sources.workspace import new_folder
 
@@ -39,3 +47,21 @@ def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT)
     return token_files.read_token_files(spark, folder)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontamination.find_leaks(
+        read_corpus_table(spark, tables_dir, "documents"),
+        read_corpus_table(spark, tables_dir, "benchmark"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages that occurred earlier are removed."""
+    return repeated_text.measure_repeats(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies."""
+    return near_copies.group_near_copies(read_corpus_table(spark, tables_dir, "documents"))
