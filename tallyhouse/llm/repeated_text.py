@@ -173,6 +173,33 @@ def _strings_of(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return strings
 
 
+def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of strings that occur earlier in the bucket, and the bucket's two ends."""
+    table = list(batches)
+    if not table:
+        return
+    table = pa.Table.from_batches(table)
+    keys = [table.column(name).to_numpy() for name in ("string", "doc_id", "at")]
+    order = multikey_order(keys)
+    string, doc_id, at = (key[order] for key in keys)
+    new = np.ones(len(order), bool)
+    new[1:] = string[1:] != string[:-1]
+    lead = np.flatnonzero(new)[np.cumsum(new) - 1]
+    again = (doc_id != doc_id[lead]) | (at != at[lead])
+    end = np.zeros(len(order), bool)
+    end[[0, -1]] = True
+    chosen = again | end
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array(string[chosen], mask=~end[chosen]),
+            pa.array(doc_id[chosen]),
+            pa.array(at[chosen]),
+            pa.array(again[chosen]),
+        ],
+        ["string", "doc_id", "at", "again"],
+    )
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     lowest = F.lit(-(1 << 63)).cast("bigint")
     return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), lowest).alias("doc_id"), "text")
@@ -197,10 +224,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     strings = texts.mapInArrow(
         _strings_of(key_filter(unsure, F.col("place"))), "string bigint, doc_id bigint, at int"
     )
-    here = F.struct("doc_id", "at")
-    firsts = strings.groupBy("string").agg(F.min(here).alias("first"), F.count("*").alias("n"))
-    firsts = firsts.where("n > 1")
-    again = strings.join(firsts, "string").where(here != F.col("first"))
+    strings = stored(strings, "unsure-strings")
+    kind = "string bigint, doc_id bigint, at int, again boolean"
+    found = stored(
+        strings.repartitionByRange("string", "doc_id", "at").mapInArrow(_repeated_strings, kind),
+        "repeated-strings",
+    )
+    # A bucket's first string may have occurred in the bucket before.  Two rows of each
+    # bucket tell, so one task can hold them.
+    ends = found.where("string is not null").select("string", "doc_id", "at").coalesce(1)
+    again = found.union(ends.mapInArrow(_repeated_strings, kind)).where("again")
     ranges = spans.where("again").select("doc_id", "at", (F.col("at") + F.col("n") - 1).alias("to"))
     return (
         ranges.union(again.select("doc_id", "at", F.col("at").alias("to")))
@@ -221,11 +254,18 @@ def _kept_bytes(data: np.ndarray, ranges: list[dict] | None) -> tuple[np.ndarray
 
 
 def _with_ranges(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ranges.  Only documents that may have some are shuffled."""
     ranges = stored(repeated_ranges(docs), "repeated-ranges").withColumnRenamed("doc_id", "of")
-    lowest = F.lit(-(1 << 63)).cast("bigint")
-    return docs.join(
-        ranges, F.coalesce(docs["doc_id"].cast("bigint"), lowest) == ranges["of"], "left"
-    )
+    touched = key_filter(ranges, F.col("of"))
+
+    def may_be_touched(ids: pa.Array) -> pa.Array:
+        return pa.array(may_contain(touched, ids.to_numpy()))
+
+    key = F.coalesce(docs["doc_id"].cast("bigint"), F.lit(-(1 << 63)).cast("bigint"))
+    found = F.arrow_udf(may_be_touched, "boolean")(key)
+    none = F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges")
+    joined = docs.where(found).join(ranges, key == ranges["of"], "left").drop("of")
+    return joined.union(docs.where(~found).select("*", none))
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:
