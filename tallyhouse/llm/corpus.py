@@ -13,7 +13,9 @@ from tallyhouse.llm import (
     decontamination,
     html_text,
     licenses,
+    mixing,
     near_copies,
+    pieces,
     quality,
     repeated_text,
     token_files,
@@ -65,3 +67,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies."""
     return near_copies.group_near_copies(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(read_corpus_table(spark, tables_dir, "documents"), model)
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under models trained on six sevenths of them."""
+    return mixing.score_documents(read_corpus_table(spark, tables_dir, "documents"))

@@ -25,7 +25,7 @@ from tallyhouse.llm.arrays import (
     text_blocks,
     word_windows,
 )
-from tallyhouse.llm.keyfilter import key_filter, may_contain
+from tallyhouse.llm.keyfilter import key_filter, may_contain, without
 from tallyhouse.llm.tables import stored
 
 WINDOW_WORDS = 8
@@ -161,4 +161,4 @@ def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     prints = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     leaks = stored(find_leaks(prints, items).select("doc_id").distinct(), "leaking-texts")
-    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["doc_id"], "left_anti")
+    return without(docs, F.xxhash64(docs["text"]), leaks)

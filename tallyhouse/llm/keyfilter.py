@@ -9,6 +9,7 @@ that follows removes them.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,25 @@ def may_contain(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are surely not in the filter."""
     bit = keys.astype(np.int64) & ((1 << BITS) - 1)
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def may_match(bitmap: np.ndarray, key: Column) -> Column:
+    """False where a 64-bit integer column is surely not in the filter; NULL never is."""
+
+    def found(keys: pa.Array) -> pa.Array:
+        values = keys.fill_null(0).to_numpy(zero_copy_only=False)
+        return pa.array(may_contain(bitmap, values) & ~np.asarray(keys.is_null()))
+
+    return F.arrow_udf(found, "boolean")(key)
+
+
+def without(rows: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not in the only column of ``dropped``.
+
+    Only rows that may be dropped are shuffled for the exact comparison.
+    """
+    name = dropped.columns[0]
+    suspect = may_match(key_filter(dropped, F.col(name)), key)
+    return rows.where(~suspect).union(
+        rows.where(suspect).join(dropped, key == dropped[name], "left_anti")
+    )

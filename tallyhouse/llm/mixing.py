@@ -85,7 +85,7 @@ def _symbols(
         last = np.concatenate([[END], last[:-1]])
         last[begins] = END
         past.append(last.astype(np.uint32))
-    two = past[0] | past[1] << np.uint32(9)
+    two = past[0] | past[1] << np.uint32(9) | past[2] << np.uint32(18)
     four = two * np.uint32(0x9E3779B1) ^ (past[2] | past[3] << np.uint32(9)) * np.uint32(0x85EBCA6B)
     at = np.arange(len(symbols))
     new = np.zeros(len(symbols), bool)

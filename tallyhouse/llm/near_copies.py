@@ -29,7 +29,7 @@ from tallyhouse.llm.arrays import (
     word_windows,
 )
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.keyfilter import key_filter, may_contain
+from tallyhouse.llm.keyfilter import key_filter, may_contain, without
 from tallyhouse.llm.tables import stored
 
 SHINGLE_WORDS = 5
@@ -280,3 +280,10 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         )
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``group_near_copies`` keeps, with their columns."""
+    groups = group_near_copies(docs)
+    copies = stored(groups.where(~F.col("kept")).select("doc_id").distinct(), "near-copies")
+    return without(docs, docs["doc_id"], copies)

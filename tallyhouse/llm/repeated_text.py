@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Fingerprints, mixed, text_blocks
-from tallyhouse.llm.keyfilter import key_filter, may_contain
+from tallyhouse.llm.keyfilter import key_filter, may_contain, may_match
 from tallyhouse.llm.tables import stored
 
 LENGTH = 100
@@ -256,13 +256,8 @@ def _kept_bytes(data: np.ndarray, ranges: list[dict] | None) -> tuple[np.ndarray
 def _with_ranges(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ranges.  Only documents that may have some are shuffled."""
     ranges = stored(repeated_ranges(docs), "repeated-ranges").withColumnRenamed("doc_id", "of")
-    touched = key_filter(ranges, F.col("of"))
-
-    def may_be_touched(ids: pa.Array) -> pa.Array:
-        return pa.array(may_contain(touched, ids.to_numpy()))
-
     key = F.coalesce(docs["doc_id"].cast("bigint"), F.lit(-(1 << 63)).cast("bigint"))
-    found = F.arrow_udf(may_be_touched, "boolean")(key)
+    found = may_match(key_filter(ranges, F.col("of")), key)
     none = F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges")
     joined = docs.where(found).join(ranges, key == ranges["of"], "left").drop("of")
     return joined.union(docs.where(~found).select("*", none))

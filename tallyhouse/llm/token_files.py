@@ -56,7 +56,7 @@ _MARKS[list(b".,;:!?")] = True
 ENCODED_BYTES = 1 << 21
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
+def certain_cuts(data: np.ndarray) -> np.ndarray:
     """Places where a byte-level tokenizer always cuts.
 
     They are single spaces and line ends between other characters, and punctuation
@@ -132,7 +132,7 @@ class WordEncoder(dict):
         begin = np.zeros(len(data), bool)
         begin[starts[:-1][np.diff(starts) > 0]] = True
         if self._by_word:
-            begin[_cuts(data)] = True
+            begin[certain_cuts(data)] = True
         begins = np.flatnonzero(begin)
         ends = np.append(begins[1:], len(data))[: len(begins)]
         prints, first, which = np.unique(
@@ -157,7 +157,7 @@ def _encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def _opened(folder: str) -> tuple[fs.FileSystem, str]:
+def opened_folder(folder: str) -> tuple[fs.FileSystem, str]:
     store, path = fs.FileSystem.from_uri(folder if "://" in folder or ":/" in folder else f"file://{folder}")
     if isinstance(store, fs.LocalFileSystem):
         store = fs.LocalFileSystem(use_mmap=True)
@@ -175,7 +175,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
-        store, path = _opened(folder)
+        store, path = opened_folder(folder)
         store.create_dir(path)
         number = TaskContext.get().partitionId()
         name = f"{number:06d}-{uuid.uuid4().hex}"
@@ -222,7 +222,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _opened(folder)
+        store, path = opened_folder(folder)
         for part in (row for batch in batches for row in batch.to_pylist()):
             with store.open_input_file(f"{path}/{part['name']}.ids") as file:
                 ids = np.frombuffer(file.read_buffer(), f"<u{part['bits'] // 8}")
