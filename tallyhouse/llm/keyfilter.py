@@ -1,7 +1,7 @@
 """A filter of fixed size for keys, used before a join shuffles its large side.
 
-The filter is a bitmap in which each key of the small side sets one bit.  Rows whose
-bit is not set can't find a partner and need not be shuffled.  Its size does not
+The filter is a bitmap in which each key of the small side sets two bits.  Rows whose
+bits are not set can't find a partner and need not be shuffled.  Its size does not
 depend on the number of keys; with many keys it lets more rows through, and the join
 that follows removes them.
 """
@@ -13,30 +13,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 24
+# Each key sets two bits, taken from its value after these shifts.
+SHIFTS = 0, 31
+BITS = 27
 _BITS_IN_SLICE = 32768
 
 
 def key_filter(keys: DataFrame, key: Column) -> np.ndarray:
-    """The bitmap of a 64-bit integer column, 2 MB.  NULL keys set no bit."""
-    bit = F.pmod(key, F.lit(1 << BITS)) + 1
-    slices = (
-        keys.where(key.isNotNull())
-        .groupBy(F.bitmap_bucket_number(bit).alias("slice"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    """The bitmap of a 64-bit integer column, at most 16 MB.  NULL keys set no bit."""
+    places = F.array(*[F.shiftrightunsigned(key, s).bitwiseAND((1 << BITS) - 1) for s in SHIFTS])
+    bits = keys.where(key.isNotNull()).select((F.explode(places) + 1).alias("bit"))
+    slices = bits.groupBy(F.bitmap_bucket_number("bit").alias("slice")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
     out = np.zeros((1 << BITS) // 8, np.uint8)
-    for row in slices.toLocalIterator():
+    for row in slices.collect():
         begin = (row["slice"] - 1) * _BITS_IN_SLICE // 8
-        bits = np.frombuffer(row["bits"], np.uint8)
-        out[begin : begin + len(bits)] = bits
+        bits_of_slice = np.frombuffer(row["bits"], np.uint8)
+        out[begin : begin + len(bits_of_slice)] = bits_of_slice
     return out
 
 
 def may_contain(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are surely not in the filter."""
-    bit = keys.astype(np.int64) & ((1 << BITS) - 1)
-    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+    found = np.ones(len(keys), bool)
+    for shift in SHIFTS:
+        bit = (keys.view(np.uint64) >> np.uint64(shift)).astype(np.int64) & ((1 << BITS) - 1)
+        found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+    return found
 
 
 def may_match(bitmap: np.ndarray, key: Column) -> Column:

@@ -28,6 +28,9 @@ from tallyhouse.sources.workspace import new_folder
 LONGEST_WORD = 192
 # A character without a piece costs this much more than the rarest piece.
 UNKNOWN_COST = 10.0
+# The lattices of a few words take much more room than the words, so they are dealt out
+# over this many times as many tasks as Spark's other shuffles.
+LATTICE_SPREAD = 8
 _BLOCK = 1 << 20
 
 
@@ -52,6 +55,7 @@ class Pieces:
             texts[i] = piece.encode()
         for i in byte_ids:
             texts[i] = bytes([i - self.first_byte])
+        self.dtype = np.dtype("<u2" if len(ids) <= 1 << 16 else "<u4")
         self.sizes = np.array([len(text) for text in texts])
         self.data = np.frombuffer(b"".join(texts), np.uint8)
 
@@ -142,7 +146,9 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     spark = words.sparkSession
     table = spark.createDataFrame(pieces.rows, "piece string, id int, score double")
     length = F.length("word")
-    begun = words.distinct().select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("begin"))
+    tasks = LATTICE_SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = words.repartition(tasks, "word").distinct()
+    begun = distinct.select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("begin"))
     size = F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - F.col("begin"))))
     substrings = begun.select("word", "begin", size.alias("size")).withColumn(
         "piece", F.substring("word", F.col("begin") + 1, F.col("size"))
@@ -166,7 +172,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 def write_dictionary(encoded: DataFrame, folder: str, pieces: Pieces, ranges: int) -> None:
     """Writes encoded words to a new ``folder``, sorted, in ``ranges`` of their fingerprints."""
-    first_byte = pieces.first_byte
+    first_byte, dtype = pieces.first_byte, pieces.dtype
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +188,7 @@ def write_dictionary(encoded: DataFrame, folder: str, pieces: Pieces, ranges: in
                                 [one] if one >= 0 else [first_byte + b for b in chr(-1 - one).encode()]
                             )
                         ]
-                    ids.append(np.array(word, "<u4").tobytes())
+                    ids.append(np.array(word, dtype).tobytes())
                 part = (prints >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.view(np.int64)), pa.array(prints.view(np.int64)), pa.array(ids, pa.binary())],
@@ -203,7 +209,7 @@ def write_dictionary(encoded: DataFrame, folder: str, pieces: Pieces, ranges: in
             order = np.argsort(prints)
             ids = rows.column("ids").take(pa.array(order)).to_pylist()
             name = uuid.uuid4().hex
-            starts = np.cumsum([0] + [len(one) // 4 for one in ids])
+            starts = np.cumsum([0] + [len(one) // dtype.itemsize for one in ids])
             for kind, data in (
                 ("words", prints[order].tobytes()),
                 ("starts", starts.astype("<i8").tobytes()),
@@ -221,15 +227,15 @@ def write_dictionary(encoded: DataFrame, folder: str, pieces: Pieces, ranges: in
 class Dictionary:
     """Looks words up in a dictionary folder."""
 
-    def __init__(self, folder: str, names: dict[int, str], ranges: int):
+    def __init__(self, folder: str, names: dict[int, str], ranges: int, dtype: np.dtype):
         self._store, self._path = opened_folder(folder)
-        self._names, self._ranges = names, ranges
+        self._names, self._ranges, self._dtype = names, ranges, dtype
         self._open: dict[int, list[np.ndarray]] = {}
 
     def _part(self, part: int) -> list[np.ndarray]:
         if part not in self._open:
             found = []
-            for kind, dtype in (("words", "<u8"), ("starts", "<i8"), ("ids", "<u4")):
+            for kind, dtype in (("words", "<u8"), ("starts", "<i8"), ("ids", self._dtype)):
                 with self._store.open_input_file(f"{self._path}/{self._names[part]}.{kind}") as file:
                     found.append(np.frombuffer(file.read_buffer(), dtype))
             self._open[part] = found
@@ -238,7 +244,7 @@ class Dictionary:
     def ids(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words given by ascending fingerprints, and where each word's start."""
         parts = (prints >> np.uint64(32)) * np.uint64(self._ranges) >> np.uint64(32)
-        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        ids, sizes = [np.zeros(0, self._dtype)], [np.zeros(0, np.int64)]
         bounds = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])[: len(parts)])
         for begin, end in zip(bounds.tolist(), [*bounds[1:].tolist(), len(parts)]):
             words, starts, pool = self._part(int(parts[begin]))
@@ -264,11 +270,11 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     words = docs.select("text").mapInArrow(_distinct_words, "word string")
     write_dictionary(encode_words(words, pieces), folder, pieces, ranges)
     names = {row["part"]: row["name"] for row in spark.read.parquet(f"{folder}/parts").collect()}
-    sizes, letters = pieces.sizes, pieces.data
+    sizes, letters, dtype = pieces.sizes, pieces.data, pieces.dtype
     offsets = np.cumsum(sizes) - sizes
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dictionary = Dictionary(folder, names, ranges)
+        dictionary = Dictionary(folder, names, ranges, dtype)
         for batch in batches:
             for rows, data, starts in text_blocks(batch.column("text"), _BLOCK):
                 data, starts = _prefixed(data, starts)

@@ -148,27 +148,50 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _strings_of(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Fingerprints of all strings in the spans whose places are in the key filter ``wanted``."""
+    """All strings in the spans whose places are in the key filter ``wanted``.
+
+    Of equal strings in a batch only the first is passed on; the others are known to be
+    repeated, and come as ranges of places without a string.
+    """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [[np.zeros(0, np.int64)] for _ in range(3)]
             for rows, data, starts in text_blocks(batch.column("text")):
                 prints = Fingerprints(data)
                 first, last, _, _ = _anchored_spans(data, starts, prints)
                 text = np.searchsorted(starts, first, "right") - 1
                 ids = _ids(batch, rows)[text]
-                found = may_contain(wanted, _place_keys(ids, first - starts[text]))
-                size = (last - first + 1)[found]
+                chosen = may_contain(wanted, _place_keys(ids, first - starts[text]))
+                size = (last - first + 1)[chosen]
                 before = np.cumsum(size) - size
-                at = np.repeat(first[found] - before, size) + np.arange(size.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(prints.of(at, at + LENGTH).view(np.int64)),
-                        pa.array(np.repeat(ids[found], size)),
-                        pa.array((at - np.repeat(starts[text][found], size)).astype(np.int32)),
-                    ],
-                    ["string", "doc_id", "at"],
-                )
+                at = np.repeat(first[chosen] - before, size) + np.arange(size.sum())
+                found[0].append(prints.of(at, at + LENGTH).view(np.int64))
+                found[1].append(np.repeat(ids[chosen], size))
+                found[2].append(at - np.repeat(starts[text][chosen], size))
+            string, doc_id, at = map(np.concatenate, found)
+            order = multikey_order([string, doc_id, at])
+            new = np.ones(len(order), bool)
+            new[1:] = string[order][1:] != string[order][:-1]
+            lead = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+            again = np.zeros(len(order), bool)
+            again[order] = (doc_id[order] != doc_id[lead]) | (at[order] != at[lead])
+            # Places of one text follow each other, so neighbours join into ranges.
+            gone = np.flatnonzero(again)
+            joined = (np.diff(gone) == 1) & (np.diff(at[gone]) == 1) & (np.diff(doc_id[gone]) == 0)
+            begin = gone[np.concatenate([[True], ~joined])[: len(gone)]]
+            end = gone[np.concatenate([~joined, [True]])[: len(gone)]]
+            once = order[new]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([string[once], begin]),
+                             mask=np.arange(len(once) + len(begin)) >= len(once)),
+                    pa.array(np.concatenate([doc_id[once], doc_id[begin]])),
+                    pa.array(np.concatenate([at[once], at[begin]]).astype(np.int32)),
+                    pa.array(np.concatenate([at[once], at[end]]).astype(np.int32)),
+                ],
+                ["string", "doc_id", "at", "to"],
+            )
 
     return strings
 
@@ -222,12 +245,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     key = F.arrow_udf(place_key, "bigint")("doc_id", "at")
     unsure = spans.where(~F.col("again")).select(key.alias("place"))
     strings = texts.mapInArrow(
-        _strings_of(key_filter(unsure, F.col("place"))), "string bigint, doc_id bigint, at int"
+        _strings_of(key_filter(unsure, F.col("place"))), "string bigint, doc_id bigint, at int, to int"
     )
     strings = stored(strings, "unsure-strings")
     kind = "string bigint, doc_id bigint, at int, again boolean"
     found = stored(
-        strings.repartitionByRange("string", "doc_id", "at").mapInArrow(_repeated_strings, kind),
+        strings.where("string is not null")
+        .select("string", "doc_id", "at")
+        .repartitionByRange("string", "doc_id", "at")
+        .mapInArrow(_repeated_strings, kind),
         "repeated-strings",
     )
     # A bucket's first string may have occurred in the bucket before.  Two rows of each
@@ -237,6 +263,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     ranges = spans.where("again").select("doc_id", "at", (F.col("at") + F.col("n") - 1).alias("to"))
     return (
         ranges.union(again.select("doc_id", "at", F.col("at").alias("to")))
+        .union(strings.where("string is null").select("doc_id", "at", "to"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("at", (F.col("to") + LENGTH).alias("end"))).alias("ranges"))
     )
