@@ -21,8 +21,10 @@ _BITS_IN_SLICE = 32768
 
 def key_filter(keys: DataFrame, key: Column) -> np.ndarray:
     """The bitmap of a 64-bit integer column, at most 16 MB.  NULL keys set no bit."""
-    places = F.array(*[F.shiftrightunsigned(key, s).bitwiseAND((1 << BITS) - 1) for s in SHIFTS])
-    bits = keys.where(key.isNotNull()).select((F.explode(places) + 1).alias("bit"))
+    places = F.array(
+        *[F.shiftrightunsigned(key, s).bitwiseAND((1 << BITS) - 1) + 1 for s in SHIFTS]
+    )
+    bits = keys.where(key.isNotNull()).select(F.explode(places).alias("bit"))
     slices = bits.groupBy(F.bitmap_bucket_number("bit").alias("slice")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
