@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # A day alone, or a day followed by 'T', a time and an optional offset.
 WRITTEN_DAY_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+    r"(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-](0\d|1[0-8])(:?[0-5]\d)?)?)?$"
 )
 
 # White space removed from both ends of the written text.

@@ -288,8 +288,7 @@ def top_customer_share_by_month(sales: DataFrame, n: int = 12) -> DataFrame:
     combined = months.unionByName(top).groupBy("Year", "Month").agg(
         F.max("Total_Sales").alias("Total_Sales"),
         F.sum("_top").alias("Top_Customers_Sales"),
-        F.count("Total_Sales").alias("_has_total"),
-    ).where(F.col("_has_total") > 0)
+    )
     top_value = F.col("Top_Customers_Sales").cast("double")
     share = F.when(F.col("Total_Sales") != 0, top_value / F.col("Total_Sales").cast("double"))
     return combined.select("Year", "Month", "Total_Sales", "Top_Customers_Sales",

@@ -14,6 +14,7 @@ from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.dates import sale_day
 from tallyhouse.operators import expenses as expense_ops
@@ -26,6 +27,7 @@ from tallyhouse.schemas import (
     EXPENSE_DATASET,
     INVENTORY_DATASET,
     SALES_DATASET,
+    TABLES,
     VEHICLE_SALES,
 )
 from tallyhouse.sources import reports as report_io
@@ -48,6 +50,10 @@ DATASETS = {
 }
 
 
+TABLE_OF = {"sales": "vehicle_sales", "inventory": "inventory_counts",
+            "expenses": "expense_records"}
+
+
 def dataset_as_table(df: DataFrame, kind: str) -> DataFrame:
     """Renames a raw dataset's columns to the table column names the reports use.
 
@@ -76,12 +82,26 @@ def dataset_as_table(df: DataFrame, kind: str) -> DataFrame:
 
 
 def load_input(spark: SparkSession, source: InputSource, kind: str) -> DataFrame:
-    """The input as a table: a DataFrame as is, a loader called, a CSV folder read."""
+    """The input as a table: a DataFrame as is, a loader called, a folder read.
+
+    A folder may hold Parquet files, or CSV parts of a table or of a raw dataset.
+    """
     if isinstance(source, DataFrame):
         return source
     if callable(source):
         return source()
+    # The listing tells the format; no data is read for it.
+    if any(f.endswith(".parquet") for f in spark.read.text(source).inputFiles()):
+        return spark.read.schema(TABLES[TABLE_OF[kind]]).parquet(source)
+    table = TABLES[TABLE_OF[kind]]
+    header = spark.read.option("header", "true").csv(source).columns
+    if header == table.fieldNames():
+        return scan_csv_folder(spark, source, table)
     _, schema = DATASETS[kind]
+    if kind == "sales":
+        # Days may carry a time and an offset; the written day counts.
+        schema = StructType([StructField(f.name, StringType()) if f.name == "Date" else f
+                             for f in schema.fields])
     return dataset_as_table(scan_csv_folder(spark, source, schema), kind)
 
 
@@ -117,6 +137,16 @@ def _check_output_root(out_root: str, input_locations: list[str]) -> None:
             )
 
 
+def _check_no_input_inside(out_root: str, table: DataFrame) -> None:
+    """Refuses an output root that holds a file which ``table`` is read from."""
+    out = _norm(out_root)
+    for file in table.inputFiles():
+        if _norm(file).startswith(out + "/"):
+            raise ValueError(
+                f"output root {out_root!r} would overwrite input {file!r}; choose another root"
+            )
+
+
 def _status(spark: SparkSession, name_col: str, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, STATUS_SCHEMA.format(name=name_col))
 
@@ -155,13 +185,17 @@ def publish_reports(spark: SparkSession, sales: InputSource, inventory: InputSou
     Inputs given as folders are read with their declared schemas.  A failing
     or missing input fails only the reports built from it.  An output root
     equal to (or holding) an input folder is refused before anything is
-    written.  ``only`` limits the run to some report names;
-    ``input_locations`` names where DataFrame inputs were read from.
+    written, and so is one that holds any file an input is read from.  ``only``
+    limits the run to some report names; ``input_locations`` names further places
+    that must not be overwritten.
     """
     sources = {"sales": sales, "inventory": inventory, "expenses": expenses}
     located = [s for s in sources.values() if isinstance(s, str)] + list(input_locations)
     _check_output_root(out_root, located)
     loaded = _load_inputs(spark, sources)
+    for table in loaded.values():
+        if isinstance(table, DataFrame):
+            _check_no_input_inside(out_root, table)
     rows = []
     for name, (kind, _) in REPORT_BUILDERS.items():
         if only is not None and name not in only:

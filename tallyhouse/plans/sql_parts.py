@@ -4,7 +4,7 @@
 # space must be yyyy-MM-dd alone or followed by 'T', a time and an optional
 # offset; impossible days and year 0000 give NULL.
 SALE_DAY_SQL = r"""(CASE WHEN regexp_full_match(regexp_replace(sale_date, '^\s+|\s+$', '', 'g'),
-      '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?')
+      '\d{4}-\d{2}-\d{2}(T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-](0\d|1[0-8])(:?[0-5]\d)?)?)?')
        AND NOT starts_with(regexp_replace(sale_date, '^\s+|\s+$', '', 'g'), '0000')
   THEN CAST(try_strptime(substr(regexp_replace(sale_date, '^\s+|\s+$', '', 'g'), 1, 10),
                          '%Y-%m-%d') AS DATE) END)"""

@@ -28,11 +28,8 @@ ROWS_PER_STATE_PARTITION = 2_000_000
 
 
 def _state_partitions_for(spark: SparkSession, rows: int) -> int:
-    """One state partition per couple of million rows, at least one per task slot
-    and at most the session's shuffle setting."""
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(parallelism(spark), -(-rows // ROWS_PER_STATE_PARTITION))
-    return max(1, min(ceiling, wanted))
+    """One state partition per couple of million rows, at least one per task slot."""
+    return max(1, parallelism(spark), -(-rows // ROWS_PER_STATE_PARTITION))
 
 
 def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
@@ -77,8 +74,8 @@ STREAM_EXPENSES_BY_CATEGORY_SQL = expense_plans.EXPENSES_BY_CATEGORY_SQL
 def stream_sales_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct sale record once, re-delivered copies dropped.
 
-    The copy state can hold every row of the lateness window, so its state
-    partitions are sized from the table's row count.
+    The copy state holds every distinct row, so its partitions are sized from the
+    table's row count.
     """
     source, glob = stream_location(spark, tables_dir, "vehicle_sales")
     root = new_folder(spark, "stream_dedupe")
@@ -109,7 +106,7 @@ STREAM_LATE_SALES_SQL = sales_plans.LATE_SALES_SQL
 
 
 def stream_daily_sales_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily sales from the stream, each day closed 14 days behind the newest sale day."""
+    """Daily sales from the stream, each day closed to records received more than 14 days after it."""
     source, glob = stream_location(spark, tables_dir, "vehicle_sales")
     root = new_folder(spark, "stream_daily")
     run_to_end(sales_streams.daily_sales_windowed(spark, source, f"{root}/updates",

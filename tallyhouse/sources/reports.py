@@ -54,12 +54,18 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Raises :class:`ReportNotFound` for an unknown name (including any name
     with a path separator or ``..``) or a report that is not published, and
-    :class:`ReportUnreadable` when the folder's files do not parse.  The
+    :class:`ReportUnreadable` when the folder is incomplete or its files do not parse.  The
     check parses every value once, which is cheap for a report.
     """
     spec = report_spec(name)
     if not is_published(spark, root, name):
-        raise ReportNotFound(f"report not published: {name!r}")
+        try:
+            spark.read.text(report_folder(root, name))
+        except AnalysisException as e:
+            if is_missing_path(e):
+                raise ReportNotFound(f"report not published: {name!r}") from e
+            raise
+        raise ReportUnreadable(f"report {name!r} was not written completely")
     df = scan_csv_folder(spark, report_folder(root, name), spec.schema)
     try:
         df.select(*[F.count(F.col(c)) for c in df.columns]).collect()

@@ -1,16 +1,15 @@
 """Report tables written once per micro-batch.
 
 A streaming job writes each batch's rows under
-``<root>/batch_id=<n>/attempt=<id>``, a fresh folder for every attempt, so a
-batch that runs again after a failure never doubles rows in one folder and
-nothing is overwritten.  Readers take one attempt per batch (all attempts of
-a batch hold the same rows), then, per key, the row of the highest batch
-that wrote it (or the whole highest batch for complete snapshots).
+``<root>/batches/batch_id=<n>/attempt=<id>``, a fresh folder for every attempt,
+and records the attempt under ``<root>/finished`` once it is complete.  Readers
+take one recorded attempt per batch (all of them hold the same rows), so neither
+a repeated nor a half-written attempt shows; then, per key, the row of the
+highest batch that wrote it (or the whole highest batch for complete snapshots).
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,50 +20,50 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tallyhouse.sources.workspace import is_missing_path
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows to a fresh attempt folder of its batch."""
-    folder = f"{root.rstrip('/')}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(folder)
-
+_FINISHED = "batch_id BIGINT, attempt STRING"
 
-def _one_attempt_per_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType()),
-                                             StructField("attempt", StringType())])
-    rows = spark.read.schema(full).parquet(root)
-    chosen = F.max("attempt").over(Window.partitionBy("batch_id"))
-    return (rows.withColumn("_chosen", chosen)
-            .where(F.col("attempt") == F.col("_chosen")).drop("attempt", "_chosen"))
 
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows to a fresh attempt folder and records it."""
+    root, attempt = root.rstrip("/"), uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(
+        f"{root}/batches/batch_id={int(batch_id)}/attempt={attempt}")
+    record = df.sparkSession.createDataFrame([(int(batch_id), attempt)], _FINISHED)
+    record.coalesce(1).write.mode("append").parquet(f"{root}/finished")
 
-def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Rows of the highest batch: the latest complete snapshot (empty before the first).
 
-    The batch and attempt folders are found from the file listing, so only
-    one attempt folder of the last batch is read, however many batches the
-    stream has written.
-    """
+def _finished(spark: SparkSession, root: str) -> DataFrame | None:
+    """One recorded attempt of each batch; None before the first."""
     try:
-        files = spark.read.parquet(root).inputFiles()
+        recorded = spark.read.schema(_FINISHED).parquet(f"{root.rstrip('/')}/finished")
     except AnalysisException as e:
         if is_missing_path(e):
-            return spark.createDataFrame([], schema)
+            return None
         raise
-    found = [re.search(r"/batch_id=(\d+)/attempt=([0-9a-f]+)/", f) for f in files]
-    batch, attempt = max((int(m.group(1)), m.group(2)) for m in found if m)
+    return recorded.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+
+def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Rows of the highest batch: the latest complete snapshot (empty before the first)."""
+    finished = _finished(spark, root)
+    last = None if finished is None else finished.orderBy(F.desc("batch_id")).first()
+    if last is None:
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(
-        f"{root.rstrip('/')}/batch_id={batch}/attempt={attempt}")
+        f"{root.rstrip('/')}/batches/batch_id={last['batch_id']}/attempt={last['attempt']}")
 
 
 def read_latest_per_key(spark: SparkSession, root: str, schema: StructType,
                         keys: list[str]) -> DataFrame:
     """For each key, its row from the highest batch that updated it (empty before the first)."""
-    try:
-        batches = _one_attempt_per_batch(spark, root, schema)
-    except AnalysisException as e:
-        if is_missing_path(e):
-            return spark.createDataFrame([], schema)
-        raise
+    finished = _finished(spark, root)
+    if finished is None:
+        return spark.createDataFrame([], schema)
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType()),
+                                             StructField("attempt", StringType())])
+    rows = spark.read.schema(full).parquet(f"{root.rstrip('/')}/batches")
     latest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return (batches.withColumn("_last", latest)
+    return (rows.join(finished, ["batch_id", "attempt"], "left_semi")
+            .withColumn("_last", latest)
             .where(F.col("batch_id") == F.col("_last"))
             .select(*schema.fieldNames()))

@@ -15,13 +15,15 @@ def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSe
     (the number is then fixed in its checkpoint), and adaptive execution
     does not shrink them.  A job whose state is a few dozen keys can ask for
     ``state_partitions``: it then runs in a new session sharing the same
-    cluster, with that setting and the caller's time zone, and the caller's
+    cluster, with that setting and all others of the caller, and the caller's
     session is left unchanged.
     """
     if not state_partitions:
         return spark
     session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     return session
 

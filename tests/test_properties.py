@@ -19,7 +19,7 @@ from tallyhouse.sources.csv_io import scan_csv_folder, write_csv_parts
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
-_TIME = re.compile(r"T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?")
+_TIME = re.compile(r"T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-](0\d|1[0-8])(:?[0-5]\d)?)?")
 
 
 def expected_day(text):
@@ -74,7 +74,7 @@ awkward_text = st.one_of(
     st.none(),
     st.text(alphabet=st.characters(blacklist_categories=["Cs"], blacklist_characters="\x00"),
             max_size=40),
-    st.sampled_from(["", " ", '"', '""', ",", "\n", "\r\n", " a ", "é", "😀", "a,\"b\"\nc"]),
+    st.sampled_from(["", " ", '"', '""', ",", "\n", "\r\n", " a ", "\\N", "\\\\N", "é", "😀", "a,\"b\"\nc"]),
 )
 
 
@@ -83,7 +83,6 @@ awkward_text = st.one_of(
 def test_csv_round_trip_keeps_text(spark, tmp_path_factory, texts):
     # made-up expense rows carrying generated text in both text columns
     rows = [(i, cat, None, None, desc) for i, (cat, desc) in enumerate(texts)]
-    rows = [r for r in rows if r[1] != "\\N" and r[4] != "\\N"]
     df = spark.createDataFrame(rows, EXPENSE_RECORDS)
     folder = str(tmp_path_factory.mktemp("csv"))
     write_csv_parts(df.repartition(3), folder)

@@ -27,3 +27,14 @@ def test_repeated_attempts_count_once(spark, scratch):
 def test_nothing_written_yet_reads_as_empty(spark, scratch):
     assert snapshots.read_latest_snapshot(spark, f"{scratch}/none", SCHEMA).count() == 0
     assert snapshots.read_latest_per_key(spark, f"{scratch}/none", SCHEMA, ["k"]).count() == 0
+
+
+def test_half_written_attempts_do_not_count(spark, scratch):
+    root = f"{scratch}/snap"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA)
+    snapshots.write_batch(rows, root, 0)
+    # an attempt that wrote some of its files and was never recorded
+    rows.limit(1).write.parquet(f"{root}/batches/batch_id=0/attempt={'f' * 32}")
+    rows.limit(1).write.parquet(f"{root}/batches/batch_id=1/attempt={'f' * 32}")
+    assert snapshots.read_latest_snapshot(spark, root, SCHEMA).count() == 2
+    assert snapshots.read_latest_per_key(spark, root, SCHEMA, ["k"]).count() == 2

@@ -74,6 +74,18 @@ def test_dedupe_emits_each_distinct_row_once_across_restart(spark, sf001, scratc
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_dedupe_keeps_rows_however_late_they_arrive(spark, odd, scratch):
+    paths = _split(f"{odd}/vehicle_sales.parquet", f"{scratch}/staged", 3)
+    source, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for path in paths:
+        _arrive([path], source)
+        run_to_end(sales_streams.dedupe_sales(spark, source, out, ckpt))
+    want = read_table(spark, odd, "vehicle_sales").distinct()
+    got = spark.read.parquet(out)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
 def test_late_flags_match_batch(spark, sf001, scratch, chunks):
     source, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _arrive(chunks[:4], source)
@@ -89,7 +101,7 @@ def test_daily_windows_with_wide_allowance_equal_batch(spark, sf001, scratch, ch
     source, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _arrive(chunks, source)
     run_to_end(sales_streams.daily_sales_windowed(spark, source, out, ckpt,
-                                                  allowance="3650 days",
+                                                  allowance_days=3650,
                                                   max_files_per_trigger=1))
     want = sales_ops.daily_sales(read_table(spark, sf001, "vehicle_sales")).where(
         "sale_day IS NOT NULL")
@@ -100,14 +112,21 @@ def test_daily_windows_close_days(spark, sf001, scratch, chunks):
     source, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _arrive(chunks, source)
     run_to_end(sales_streams.daily_sales_windowed(spark, source, out, ckpt,
-                                                  allowance="2 days",
+                                                  allowance_days=2,
                                                   max_files_per_trigger=1))
     got = {r.sale_day: r.sale_rows for r in sales_streams.read_daily_sales(spark, out).collect()}
-    want = {r.sale_day: r.sale_rows for r in sales_ops.daily_sales(
-        read_table(spark, sf001, "vehicle_sales")).where("sale_day IS NOT NULL").collect()}
-    assert set(got) <= set(want)
-    assert all(got[d] <= want[d] for d in got)
-    assert sum(got.values()) < sum(want.values())
+    sales = read_table(spark, sf001, "vehicle_sales")
+    in_time = sales.where(
+        "coalesce(date_diff(to_date(received_at), try_cast(substr(trim(sale_date), 1, 10) AS date))"
+        " <= 2, true)")
+    want = {r.sale_day: r.sale_rows for r in sales_ops.daily_sales(in_time)
+            .where("sale_day IS NOT NULL").collect()}
+    assert got == want
+    # one batch for all files closes the same days
+    run_to_end(sales_streams.daily_sales_windowed(spark, source, f"{out}2", f"{ckpt}2",
+                                                  allowance_days=2))
+    again = sales_streams.read_daily_sales(spark, f"{out}2").collect()
+    assert {r.sale_day: r.sale_rows for r in again} == want
 
 
 def test_expense_totals_stream(spark, sf001, scratch):
