@@ -31,6 +31,9 @@ from tallyhouse.llm.tables import stored
 LENGTH = 100
 ANCHOR_BYTES = 32
 
+# Equal strings are combined among about this many, before they are shuffled.
+COMBINED_STRINGS = 800_000
+
 _PLACE_BITS = np.uint64(31)
 _PLACE = np.uint64((1 << 31) - 1)
 
@@ -147,16 +150,43 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
 
 
+def _combined(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Strings with their places, each string once; places of the others as ranges."""
+    string, doc_id, at = map(np.concatenate, found)
+    order = multikey_order([string, doc_id, at])
+    new = np.ones(len(order), bool)
+    new[1:] = string[order][1:] != string[order][:-1]
+    lead = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    again = np.zeros(len(order), bool)
+    again[order] = (doc_id[order] != doc_id[lead]) | (at[order] != at[lead])
+    # Places of one text follow each other, so neighbours join into ranges.
+    gone = np.flatnonzero(again)
+    joined = (np.diff(gone) == 1) & (np.diff(at[gone]) == 1) & (np.diff(doc_id[gone]) == 0)
+    begin = gone[np.concatenate([[True], ~joined])[: len(gone)]]
+    end = gone[np.concatenate([~joined, [True]])[: len(gone)]]
+    once = order[new]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate([string[once], begin]),
+                     mask=np.arange(len(once) + len(begin)) >= len(once)),
+            pa.array(np.concatenate([doc_id[once], doc_id[begin]])),
+            pa.array(np.concatenate([at[once], at[begin]]).astype(np.int32)),
+            pa.array(np.concatenate([at[once], at[end]]).astype(np.int32)),
+        ],
+        ["string", "doc_id", "at", "to"],
+    )
+
+
 def _strings_of(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """All strings in the spans whose places are in the key filter ``wanted``.
 
-    Of equal strings in a batch only the first is passed on; the others are known to be
+    Of equal strings close together only the first is passed on; the others are known to be
     repeated, and come as ranges of places without a string.
     """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[np.zeros(0, np.int64)] for _ in range(3)]
+            found: list[list[np.ndarray]] = [[], [], []]
             for rows, data, starts in text_blocks(batch.column("text")):
                 prints = Fingerprints(data)
                 first, last, _, _ = _anchored_spans(data, starts, prints)
@@ -169,29 +199,11 @@ def _strings_of(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 found[0].append(prints.of(at, at + LENGTH).view(np.int64))
                 found[1].append(np.repeat(ids[chosen], size))
                 found[2].append(at - np.repeat(starts[text][chosen], size))
-            string, doc_id, at = map(np.concatenate, found)
-            order = multikey_order([string, doc_id, at])
-            new = np.ones(len(order), bool)
-            new[1:] = string[order][1:] != string[order][:-1]
-            lead = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-            again = np.zeros(len(order), bool)
-            again[order] = (doc_id[order] != doc_id[lead]) | (at[order] != at[lead])
-            # Places of one text follow each other, so neighbours join into ranges.
-            gone = np.flatnonzero(again)
-            joined = (np.diff(gone) == 1) & (np.diff(at[gone]) == 1) & (np.diff(doc_id[gone]) == 0)
-            begin = gone[np.concatenate([[True], ~joined])[: len(gone)]]
-            end = gone[np.concatenate([~joined, [True]])[: len(gone)]]
-            once = order[new]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([string[once], begin]),
-                             mask=np.arange(len(once) + len(begin)) >= len(once)),
-                    pa.array(np.concatenate([doc_id[once], doc_id[begin]])),
-                    pa.array(np.concatenate([at[once], at[begin]]).astype(np.int32)),
-                    pa.array(np.concatenate([at[once], at[end]]).astype(np.int32)),
-                ],
-                ["string", "doc_id", "at", "to"],
-            )
+                if sum(map(len, found[0])) >= COMBINED_STRINGS:
+                    yield _combined(found)
+                    found = [[], [], []]
+            if found[0]:
+                yield _combined(found)
 
     return strings
 
