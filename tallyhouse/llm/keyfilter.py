@@ -1,8 +1,8 @@
-"""A filter of fixed size for keys, used before a join shuffles its large side.
+"""A filter of bounded size for keys, used before a join shuffles its large side.
 
 The filter is a bitmap in which each key of the small side sets two bits.  Rows whose
-bits are not set can't find a partner and need not be shuffled.  Its size does not
-depend on the number of keys; with many keys it lets more rows through, and the join
+bits are not set can't find a partner and need not be shuffled.  Its size has
+a fixed bound; with very many keys it lets more rows through, and the join
 that follows removes them.
 """
 
@@ -33,14 +33,20 @@ def key_filter(keys: DataFrame, key: Column) -> np.ndarray:
         begin = (row["slice"] - 1) * _BITS_IN_SLICE // 8
         bits_of_slice = np.frombuffer(row["bits"], np.uint8)
         out[begin : begin + len(bits_of_slice)] = bits_of_slice
+    # With few keys, a smaller bitmap does as well: laying one half over the other drops
+    # the highest bit of every place.
+    filled = int(np.bitwise_count(out).sum())
+    while len(out) > 1024 and len(out) >= 4 * filled:
+        out = out[: len(out) // 2] | out[len(out) // 2 :]
     return out
 
 
 def may_contain(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for keys that are surely not in the filter."""
     found = np.ones(len(keys), bool)
+    highest = 8 * len(bitmap) - 1
     for shift in SHIFTS:
-        bit = (keys.view(np.uint64) >> np.uint64(shift)).astype(np.int64) & ((1 << BITS) - 1)
+        bit = (keys.view(np.uint64) >> np.uint64(shift)).astype(np.int64) & highest
         found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
     return found
 
