@@ -43,7 +43,7 @@ GATES = (len(GATE_STEPS) + 1) ** 2
 COMMON_WORDS = 500_000
 END_WORD = 0x5851F42D4C957F2D
 
-_BLOCK = 1 << 17
+_BLOCK = 1 << 18
 
 
 class PrefixCode:
@@ -97,18 +97,29 @@ def _symbols(
 
 
 def _decisions(code: PrefixCode, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbol, the node and the outcome of each decision."""
+    """How many decisions each symbol takes, and the node and the outcome of each decision."""
     length = code.length[symbols]
-    before = np.cumsum(length) - length
-    which = np.repeat(np.arange(len(symbols)), length)
-    path = np.arange(len(which)) + np.repeat(code.first[symbols] - before, length)
-    return which, code.node[path], code.bit[path]
+    shift = code.first[symbols] - np.cumsum(length) + length
+    path = np.repeat(shift, length)
+    path += np.arange(len(path))
+    return length, code.node[path], code.bit[path]
 
 
-def _slots(context: np.ndarray, which: np.ndarray, node: np.ndarray) -> np.ndarray:
-    keys = (context[which] + node * np.uint32(0xC2B2AE35)) * np.uint32(0x27D4EB2F)
+def _slots(context: np.ndarray, length: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Where a context keeps each decision of its symbols."""
+    keys = np.repeat(context, length)
+    keys += node * np.uint32(0xC2B2AE35)
+    keys *= np.uint32(0x27D4EB2F)
     keys ^= keys >> np.uint32(15)
-    return (keys * np.uint32(0x165667B1)) >> np.uint32(32 - TABLE_BITS)
+    keys *= np.uint32(0x165667B1)
+    keys >>= np.uint32(32 - TABLE_BITS)
+    return keys
+
+
+def _sureness(odds: np.ndarray) -> np.ndarray:
+    """How many of the steps each prediction passes."""
+    size = np.abs(odds)
+    return sum((size > step).view(np.uint8) for step in GATE_STEPS)
 
 
 def _counted(code: PrefixCode):
@@ -120,9 +131,9 @@ def _counted(code: PrefixCode):
         for batch in batches:
             for _, data, starts in text_blocks(batch.column("text"), _BLOCK):
                 symbols, _, contexts = _symbols(LOWER[data], starts)
-                which, node, bit = _decisions(code, symbols)
+                length, node, bit = _decisions(code, symbols)
                 for row, context in zip(table, contexts):
-                    slots = _slots(context, which, node) * np.uint32(2) + bit
+                    slots = _slots(context, length, node) * np.uint32(2) + bit
                     np.add.at(row, slots, np.uint32(1))
                 filled = True
         if filled:
@@ -172,18 +183,18 @@ def text_bits(
     total = np.zeros(texts)
     for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
         at = order[begin:end]
-        which, node, bit = _decisions(code, symbols[at])
-        owner = text[at][which]
-        said = [row[_slots(c[at], which, node)] for row, c in zip(odds, contexts)]
-        gate = owner * GATES
-        for step in GATE_STEPS:
-            gate += np.abs(said[1]) > step
-            gate += (np.abs(said[2]) > step) * (len(GATE_STEPS) + 1)
+        length, node, bit = _decisions(code, symbols[at])
+        said = [row.take(_slots(c[at], length, node)) for row, c in zip(odds, contexts)]
+        gate = np.repeat(text[at] * GATES, length)
+        gate += _sureness(said[1]) + _sureness(said[2]) * np.uint8(len(GATE_STEPS) + 1)
         mix = sum(w[gate] * s for w, s in zip(weights, said))
         np.clip(mix, -12, 12, out=mix)
         sign = 1 - 2 * bit.astype(np.float32)
         likely = np.exp(sign * mix)  # odds against what happened
-        total += np.bincount(owner, np.log1p(likely), texts)
+        # The decisions of a text lie together, as its symbols do.
+        here, first = np.unique(text[at], return_index=True)
+        begins = (np.cumsum(length) - length)[first]
+        total[here] += np.add.reduceat(np.log1p(likely), begins, dtype=np.float64)
         wrong = -sign * likely / (1 + likely)
         seen = np.bincount(gate, minlength=texts * GATES) + 30.0
         for row, s in zip(weights, said):
