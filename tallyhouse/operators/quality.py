@@ -13,11 +13,8 @@ def price_outliers(sales: DataFrame, factor: float = 20.0, accuracy: int = 10000
 
     Prices keyed in a hundred times too high stand out this way.  The median
     per product is a mergeable quantile summary (``percentile_approx``,
-    combined map-side, so the hot product costs no more than the others);
-    the per-product medians are computed once (written to the shared work
-    folder), then broadcast back when a row-count check allows, otherwise
-    joined with a salted join that spreads the hot product over many tasks.  Products with a non-positive median have no
-    outliers.
+    combined map-side, so the hot product costs no more than the others).
+    Products with a non-positive median have no outliers.
     """
     medians = (
         sales.where(F.col("product_name").isNotNull() & F.col("price").isNotNull())
@@ -25,8 +22,7 @@ def price_outliers(sales: DataFrame, factor: float = 20.0, accuracy: int = 10000
         .agg(F.percentile_approx("price", 0.5, accuracy).alias("median_price"))
         .where(F.col("median_price") > 0)
     )
-    joined = lookup_join(sales, medians, ["product_name"], ["_product"], "inner",
-                         materialize=True)
+    joined = lookup_join(sales, medians, ["product_name"], ["_product"], "inner")
     ratio = (F.col("price") / F.col("median_price")).cast("double")
     return joined.where(ratio > factor).select(
         "transaction_id", "received_at", "product_name", "price", "median_price",

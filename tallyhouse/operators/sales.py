@@ -178,17 +178,26 @@ def price_quantiles_by_category(sales: DataFrame, accuracy: int = 10000) -> Data
 
     ``percentile_approx`` keeps a mergeable quantile summary per group with a
     rank error of at most ``1 / accuracy``; the results are prices that occur
-    in the group.
+    in the group.  In a small group, or among equal prices, the share of prices
+    up to P50 or P90 can be more than 0.01 too high while it is close enough for
+    the price before; that one is returned then.
     """
-    q = F.percentile_approx("price", [0.5, 0.9], accuracy)
+    step = 0.01 + 1e-9
+    q = F.percentile_approx(
+        "price", [p + d for p in (0.5, 0.9) for d in (-step, 0.0, step)], accuracy)
+
+    def nearest(at: int):
+        before, price, after = (F.col("_q")[at + i] for i in range(3))
+        return F.when(price == after, before).otherwise(price).cast("decimal(18,2)")
+
     return (
         sales.groupBy(F.col("product_category").alias("Product_Category"))
         .agg(F.count("price").alias("priced_rows"), q.alias("_q"))
         .select(
             "Product_Category",
             "priced_rows",
-            F.col("_q")[0].cast("decimal(18,2)").alias("P50"),
-            F.col("_q")[1].cast("decimal(18,2)").alias("P90"),
+            nearest(0).alias("P50"),
+            nearest(3).alias("P90"),
         )
     )
 
@@ -267,24 +276,27 @@ def top_customer_share_by_month(sales: DataFrame, n: int = 12) -> DataFrame:
     Customers are ranked within a month by their month's sales value (ties to
     the smaller id).  The ranking keeps only rank <= ``n``, which Spark
     applies map-side before the month exchange (a window group limit), so a
-    month's many customers never meet in one task.  The month totals and the
-    top customers' rows (a few per month) are unioned and combined by one
-    small aggregate; a join here would make the optimizer push inferred
+    month's many customers never meet in one task.  The month totals add up
+    the same per-customer totals, which Spark computes once for both.  They
+    and the top customers' rows (a few per month) are unioned and combined by
+    one small aggregate; a join here would make the optimizer push inferred
     NULL checks on year and month down into the scan and parse every date
     twice more.  Customers whose month total is NULL are not ranked.
     """
     per_customer = by_dated_month(
         dated(sales, "customer_id", "price"), F.sum("price").alias("_value"),
         keys=("customer_id",),
-    ).where(F.col("_value").isNotNull())
+    )
     rank = F.row_number().over(
         Window.partitionBy("Year", "Month").orderBy(F.col("_value").desc(), F.col("customer_id"))
     )
-    top = per_customer.withColumn("_rank", rank).where(F.col("_rank") <= n).select(
+    ranked = per_customer.where(F.col("_value").isNotNull()).withColumn("_rank", rank)
+    top = ranked.where(F.col("_rank") <= n).select(
         "Year", "Month", F.lit(None).cast("decimal(28,2)").alias("Total_Sales"),
         F.col("_value").alias("_top"))
-    months = by_dated_month(dated(sales, "price"), F.sum("price").alias("Total_Sales")).select(
-        "Year", "Month", "Total_Sales", F.lit(None).cast("decimal(28,2)").alias("_top"))
+    months = per_customer.groupBy("Year", "Month").agg(
+        F.sum("_value").cast("decimal(28,2)").alias("Total_Sales"),
+        F.lit(None).cast("decimal(28,2)").alias("_top"))
     combined = months.unionByName(top).groupBy("Year", "Month").agg(
         F.max("Total_Sales").alias("Total_Sales"),
         F.sum("_top").alias("Top_Customers_Sales"),

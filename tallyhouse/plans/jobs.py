@@ -328,10 +328,13 @@ def merge_sales(spark: SparkSession, target_root: str, batch: DataFrame,
     The current table holds, per transaction id, the latest arrival (ties:
     larger price, then larger quantity, NULL lowest); exact copies collapse.
     Merging the same batch again, or the same rows in several batches in
-    arrival order, gives the same table.  The batch is appended as a delta;
-    once ``compact_after`` deltas have gathered, the table is compacted into
-    a new base.  Returns the current table.
+    arrival order, gives the same table.  The first batch becomes the base;
+    later ones are appended as deltas, and once ``compact_after`` deltas have
+    gathered, the table is compacted into a new base.  Returns the current
+    table.
     """
+    if versioned.start(spark, target_root, batch, VEHICLE_SALES, latest_per_key):
+        return current_sales(spark, target_root)
     versioned.append_delta(spark, target_root, batch, VEHICLE_SALES)
     if versioned.pending_deltas(spark, target_root) >= compact_after:
         versioned.compact(spark, target_root, VEHICLE_SALES, "transaction_id", latest_per_key)

@@ -6,7 +6,8 @@ Layout under ``root``::
     delta/<n>-<id>/  a merged batch, rows as they arrived
     _log/            Parquet rows (seq, kind, path) appended after each write completes
 
-A merge appends the batch as a delta and logs it: its cost is the batch, not
+The first batch becomes the first base.  A later merge appends the batch as a
+delta and logs it: its cost is the batch, not
 the table.  Reading the current table takes the latest base and the deltas
 logged after it.  Keys that no delta touches keep their base row, which is
 found with a semi/anti join on the deltas' keys and never shuffled; only the
@@ -30,11 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import BROADCAST_ROW_LIMIT
 from tallyhouse.sources.workspace import is_missing_path
 
 _LOG = "_log"
 
+# Touched keys that every task may hold (a number each) to leave other rows in place.
+BROADCAST_KEYS = 100_000
+
 # Picks one row per key from a set of rows (the latest version).
 Resolver = Callable[[DataFrame], DataFrame]
 
@@ -84,13 +87,22 @@ def append_delta(spark: SparkSession, root: str, batch: DataFrame, schema: Struc
     return _write_entry(spark, root, batch.select(*schema.fieldNames()), "delta")
 
 
+def start(spark: SparkSession, root: str, rows: DataFrame, schema: StructType,
+          resolve: Resolver) -> bool:
+    """Writes ``rows`` as the first base if the table has no entry yet; tells whether it did."""
+    if _log(spark, root) is not None:
+        return False
+    _write_entry(spark, root, resolve(rows.select(*schema.fieldNames())), "base")
+    return True
+
+
 def pending_deltas(spark: SparkSession, root: str) -> int:
     """Deltas logged after the latest base."""
     return sum(1 for _, kind, _ in log_entries(spark, root) if kind == "delta")
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType, key: str,
-                 resolve: Resolver, max_broadcast_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 resolve: Resolver, max_broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """The current table: one row per ``key``, as ``resolve`` picks it."""
     entries = log_entries(spark, root)
     bases = [(s, p) for s, k, p in entries if k == "base"]

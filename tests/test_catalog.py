@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.catalog import assign_product, flatten_catalog
+from tallyhouse.operators.catalog import assign_product, flatten_catalog, known_product_pairs
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.plans.catalog import sales_catalog_check
 from tallyhouse.sources.tables import read_table
 
 
+def plan_of(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
 def test_flatten_keeps_positions_and_repeated_names(spark, sf001):
     rows = flatten_catalog(read_table(spark, sf001, "product_catalog")).collect()
     assert len(rows) == 47
@@ -55,23 +66,31 @@ def test_same_seed_same_draw_on_any_partitioning(spark, sf001):
         "Battery Electric", "Accessories")).count() == 0
 
 
-def test_salted_lookup_join_equals_broadcast_join(spark, sf001):
-    import contextlib
-    import io
-
-    from tallyhouse.operators.catalog import known_product_pairs
-    from tallyhouse.operators.joins import lookup_join
+def test_shuffled_lookup_join_equals_broadcast_join(spark, sf001):
     sales = read_table(spark, sf001, "vehicle_sales")
     pairs = known_product_pairs(read_table(spark, sf001, "product_catalog"),
                                 read_table(spark, sf001, "inventory_counts")).select(
         F.col("product_category").alias("_cat"), F.col("product_name").alias("_name"))
     keys = (["product_category", "product_name"], ["_cat", "_name"])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     for how in ("left_anti", "left", "inner", "left_semi"):
-        small = lookup_join(sales, pairs, *keys, how)
-        salted = lookup_join(sales, pairs, *keys, how, max_rows=0)
-        assert salted.columns == small.columns
-        assert salted.exceptAll(small).count() == 0 and small.exceptAll(salted).count() == 0
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            salted.explain()
-        assert "_salt" in out.getvalue()
+        small = lookup_join(sales, pairs, *keys, how).collect()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            shuffled = lookup_join(sales, pairs, *keys, how)
+            assert "SortMergeJoin" in plan_of(shuffled)
+            assert Counter(shuffled.collect()) == Counter(small)
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_shuffled_catalogue_check_reads_only_its_columns(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(sales_catalog_check(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan
+    assert ("ReadSchema: struct<transaction_id:bigint,product_category:string,"
+            "product_name:string,received_at:timestamp>") in plan

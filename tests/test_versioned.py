@@ -62,7 +62,8 @@ def test_compacted_and_delta_reads_agree(spark, sf001, scratch):
                 cond = cond & (arrived < hi)
             current = jobs.merge_sales(spark, root, sales.where(cond), compact_after)
         kinds = [k for _, k, _ in versioned.log_entries(spark, root)]
-        assert ("base" in kinds) == (compact_after == 2)
+        # the first merge writes a base; six merges leave five deltas or one since compaction
+        assert kinds == ["base"] + ["delta"] * (1 if compact_after == 2 else 5)
         assert sorted(current.collect(), key=str) == want
 
 
