@@ -7,6 +7,10 @@ prefix.  Neighbours are candidates, so each region of a tree is searched as deep
 nodes lie close together.  The sorted rows are dealt out by range; the neighbours on
 both sides of a boundary are compared, too.  Candidates become links only when their
 full sets are similar enough.
+
+Where many texts share long parts, such as pages made from one template, more nodes lie
+together than each one is compared with.  These crowds are searched a second time with
+an exact join on their rare shingles.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -125,8 +129,21 @@ def _neighbours(rows: list[tuple], reach: int) -> list[tuple]:
     return pairs
 
 
+def _crowded(rows: list[tuple]) -> set[int]:
+    """Nodes among sorted rows that share their prefix with more rows than are compared."""
+    crowded: set[int] = set()
+    for at, (one, two) in enumerate(zip(rows, rows[NEIGHBOURS + 1 :])):
+        if one[0] == two[0] and one[1][: 2 * MIN_PREFIX] == two[1][: 2 * MIN_PREFIX]:
+            crowded.update(row[3] for row in rows[at : at + NEIGHBOURS + 2])
+    return crowded
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within a range of sorted rows, and the rows at its two ends."""
+    """Pairs within a range of sorted rows, and the rows at its two ends.
+
+    A node of a crowd is paired with itself.
+    """
+    reach = NEIGHBOURS + 1
     last: list[tuple] = []
     edges: list[tuple] = []
 
@@ -149,16 +166,20 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [batch.column(name).to_pylist() for name in ("tree", "order", "sketch", "node")]
         columns[2] = [int.from_bytes(sketch, "big") for sketch in columns[2]]
         rows = last + list(zip(*columns))
-        if len(edges) < NEIGHBOURS:
-            edges = rows[:NEIGHBOURS]
-        yield batch_of(sorted(set(_neighbours(rows, NEIGHBOURS))), [])
-        last = rows[-NEIGHBOURS:]
+        if len(edges) < reach:
+            edges = rows[:reach]
+        crowded = {(node, node) for node in _crowded(rows)}
+        yield batch_of(sorted(crowded.union(_neighbours(rows, NEIGHBOURS))), [])
+        last = rows[-reach:]
     if last:
         yield batch_of([], edges + [row for row in last if row not in edges])
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of nodes that lie next to each other in a tree of the forest."""
+    """Distinct pairs (a < b) of nodes that lie next to each other in a tree of the forest.
+
+    Nodes of crowds, which may have more partners than these, are also paired with themselves.
+    """
     trees = F.posexplode(
         F.transform(
             F.sequence(F.lit(0), F.lit(TREES - 1)),
@@ -174,7 +195,7 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
         .mapInArrow(_search, kind),
         "forest-neighbours",
     )
-    # At most six rows of each range, so one task holds them whatever the corpus.
+    # At most eight rows of each range, so one task holds them whatever the corpus.
     across = (
         found.where("node is not null")
         .select("tree", "order", "sketch", "node")
@@ -185,8 +206,8 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return found.union(across).where("a is not null").select("a", "b").distinct()
 
 
-def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of nodes whose full shingle sets are similar enough.
+def candidate_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The full shingle sets (node, shingles) of all nodes in ``pairs``.
 
     ``nodes`` has node and text_print, the fingerprint of a text with that set.
     """
@@ -215,9 +236,13 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Data
         .join(ends, "node", "left_semi")
         .dropDuplicates(["node"])
     )
-    full = stored(full, "candidate-sets")
-    one = full.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    two = full.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
+    return stored(full, "candidate-sets")
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of nodes whose full shingle sets are similar enough."""
+    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
+    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
     common = F.size(F.array_intersect("one", "two"))
     union = F.size("one") + F.size("two") - common
     return pairs.join(one, "a").join(two, "b").where(100 * common >= SIMILAR_PERCENT * union).select(
@@ -225,6 +250,69 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> Data
     )
 
 
+def crowd_pairs(crowd: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a < b) of sets that may be similar enough and are in different groups.
+
+    ``crowd`` has node and shingles; ``groups`` has node and label, and a node that it lacks
+    is a group of its own.  The shingles of every set are put in one order, those of the
+    fewest groups first.  Similar sets have so much in common that their first common shingle
+    stands near the beginning of both, where shingles of a template do not come.  Only those
+    beginnings are joined.
+    """
+    rows = crowd.join(groups, "node", "left").select(
+        "node",
+        F.coalesce("label", "node").alias("label"),
+        F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle"),
+    )
+    spread = (
+        rows.groupBy("shingle", "label")
+        .count()
+        .groupBy("shingle")
+        .agg(F.count("*").alias("labels"), F.max_by("label", "count").alias("largest"))
+        .where("labels > 1")
+    )
+    # Shingles of a single group come first and match nothing, so only their number matters.
+    shared = rows.join(spread, "shingle")
+    of_node = Window.partitionBy("node")
+    place = (
+        F.col("size")
+        - F.count("*").over(of_node)
+        + F.row_number().over(of_node.orderBy("labels", "shingle"))
+    )
+    # With a set of at most its own size, a set has at least SIMILAR_PERCENT of its shingles in
+    # common; with one of at least its own size, the larger share 2 s / (1 + s).
+    rest = F.col("size") - F.col("place") + 1
+    begins = stored(
+        shared.withColumn("place", place)
+        .where(100 * rest >= SIMILAR_PERCENT * F.col("size"))
+        .select(
+            "shingle",
+            "node",
+            "label",
+            "size",
+            rest.alias("rest"),
+            (F.col("label") != F.col("largest")).alias("other"),
+            ((100 + SIMILAR_PERCENT) * rest >= 2 * SIMILAR_PERCENT * F.col("size")).alias("early"),
+        ),
+        "crowd-beginnings",
+    )
+    small, large = begins.where("early").alias("x"), begins.alias("y")
+    fits = F.expr(
+        "x.shingle = y.shingle and x.label != y.label and (x.size, x.node) < (y.size, y.node)"
+        f" and {100 + SIMILAR_PERCENT} * least(x.rest, y.rest)"
+        f" >= {SIMILAR_PERCENT} * (x.size + y.size)"
+    )
+    # One of two groups is not the shingle's largest, so that one is never joined with itself.
+    found = small.where("x.other").join(large, fits).union(
+        small.where("not x.other").join(large.where("y.other"), fits)
+    )
+    ends = found.toDF(*[f"{c}_{end}" for end in "xy" for c in begins.columns])
+    return ends.select(
+        F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")
+    ).distinct()
+
+
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """The group of near copies that every document belongs to.
 
@@ -253,8 +341,13 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         "document-nodes",
     )
     pairs = stored(candidate_pairs(nodes), "candidate-pairs")
-    links = confirmed_links(docs, nodes, pairs)
+    sets = candidate_sets(docs, nodes, pairs)
+    links = stored(confirmed_links(pairs.where("a < b"), sets), "near-copy-links")
     groups = connected_components(links)
+    crowd = sets.join(pairs.where("a = b").select(F.col("a").alias("node")), "node", "left_semi")
+    missed = stored(confirmed_links(crowd_pairs(crowd, groups), sets), "near-copy-links")
+    if not missed.isEmpty():
+        groups = connected_components(links.union(missed))
     smallest = (
         groups.join(nodes, "node")
         .groupBy("label")

@@ -115,6 +115,29 @@ def test_near_copies(docs, empty, texts):
     assert near_copies.group_near_copies(empty).count() == 0
 
 
+def test_near_copies_in_a_crowd(spark):
+    """Texts of one template are all alike, but only few of them are alike enough."""
+    rng = random.Random(8)
+
+    def own(words: int) -> list[str]:
+        return [f"{rng.getrandbits(40):x}" for _ in range(words)]
+
+    template = own(400)
+    texts = [template + own(42) for _ in range(1500)]
+    for i in range(0, 120, 2):  # a pair shares some more words than the template
+        texts[i + 1][400:412] = texts[i][400:412]
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+
+    def similarity(i: int, j: int) -> float:
+        return len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+
+    assert similarity(0, 2) < 0.85 < similarity(0, 1) < 0.88
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    got = {r.doc_id: r.component_id for r in near_copies.group_near_copies(docs).collect()}
+    assert got == {i: i - 1 if i < 120 and i % 2 else i for i in range(1500)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, 2), (7, 2)]
     got = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
