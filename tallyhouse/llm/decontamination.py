@@ -3,8 +3,9 @@
 Texts are brought to a template form: numbers, names (capitalised words within a
 sentence) and units (after a number) become typed placeholders, other words are lower
 case.  Windows of template words are joined by their fingerprints.  A document holds
-an item when it has enough of the item's windows, and when each value that a
-placeholder stands for in the item corresponds to one value in the document.
+an item when one place in it has enough of the item's windows, and when each name and
+each number of the item corresponds to one value there.  An item may use the same number
+for different things, so numbers and units are told apart by their places in the item.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -35,6 +36,9 @@ MIN_FIXED_WORDS = 5
 MIN_SHARE = 0.5
 # ... and this share of the pairs of placeholder values are one to one.
 MIN_CONSISTENT = 0.9
+# Windows belong to one occurrence when the beginnings of the item that they point to are no
+# further apart than this, so that a name may be replaced by a longer one.
+MAX_SHIFT = 3
 
 UNITS = (
     "c cm days dollars euros f feet ft g gb grams hours hz inches kb kg kilograms kilometers km kw l"
@@ -44,7 +48,7 @@ UNITS = (
 
 _DIGITS, _CAPITALS = byte_set((0x30, 0x39)), byte_set((0x41, 0x5A))
 _NUMBER, _NAME, _UNIT = np.array([1, 2, 3], np.uint64)
-_SCHEMA = "at int, template bigint, slots array<bigint>"
+_SCHEMA = "at int, template bigint, slots array<bigint>, roles array<bigint>"
 
 
 def _prints(words: list[str]) -> np.ndarray:
@@ -58,9 +62,9 @@ _UNIT_PRINTS = _prints(UNITS)
 
 def _templates(
     data: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Template windows of a block: first word, fingerprint; and of all words: the value, whether
-    it is a placeholder; and the index of each text's first word."""
+    it is a placeholder, its role; and the index of each text's first word."""
     begins, ends, firsts = runs(data, starts, NOT_ALPHANUMERIC)
     values = Fingerprints(LOWER[data]).of(begins, ends)
     follows = np.ones(len(begins), bool)  # another word of the same text, after a single space
@@ -79,35 +83,38 @@ def _templates(
     enough = (
         slots_before[first + WINDOW_WORDS] - slots_before[first] <= WINDOW_WORDS - MIN_FIXED_WORDS
     )
-    return first[enough], windows[enough].view(np.int64), values.view(np.int64), slot, firsts
+    values = values.view(np.int64)
+    places = np.arange(len(values)) - np.repeat(firsts[:-1], np.diff(firsts))
+    roles = np.where(number | unit, places, values)
+    return first[enough], windows[enough].view(np.int64), values, slot, roles, firsts
 
 
 def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None) -> DataFrame:
-    """Rows of ``key``, at (first word), template (the window's fingerprint) and slots (the values
-    behind its placeholders).  With a key filter ``only``, just the windows that may be in it."""
+    """Rows of ``key``, at (first word), template (the window's fingerprint), slots (the values
+    behind its placeholders) and roles (what each one stands for: a name, or the place of a number
+    or unit).  With a key filter ``only``, just the windows that may be in it."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(key)
             for rows, data, starts in text_blocks(batch.column("text")):
-                first, prints, values, slot, firsts = _templates(data, starts)
+                first, prints, values, slot, roles, firsts = _templates(data, starts)
                 if only is not None:
                     found = may_contain(only, prints)
                     first, prints = first[found], prints[found]
                 if not len(first):
                     continue
                 text = np.searchsorted(firsts, first, "right") - 1
-                slots = [
-                    values[at : at + WINDOW_WORDS][slot[at : at + WINDOW_WORDS]] for at in first
-                ]
+                spans = [at + np.flatnonzero(slot[at : at + WINDOW_WORDS]) for at in first]
                 yield pa.RecordBatch.from_arrays(
                     [
                         keys.take(pa.array(text + rows.start)),
                         pa.array((first - firsts[text]).astype(np.int32)),
                         pa.array(prints),
-                        pa.array(slots, pa.list_(pa.int64())),
+                        pa.array([values[span] for span in spans], pa.list_(pa.int64())),
+                        pa.array([roles[span] for span in spans], pa.list_(pa.int64())),
                     ],
-                    [key, "at", "template", "slots"],
+                    [key, "at", "template", "slots", "roles"],
                 )
 
     kind = texts.schema[key].dataType.simpleString()
@@ -118,9 +125,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored.
-    Returns doc_id, item_id, n_windows (distinct windows of the item found in the document),
-    share (of the item's windows) and exact (every placeholder stands for the item's own
-    value).  NULL and empty texts hold nothing.  Items of fewer than 8 words have no window
+    Returns doc_id, item_id, and of the fullest occurrence n_windows (distinct windows of the
+    item found), share (of the item's windows) and exact (every placeholder stands for the
+    item's own value).  NULL and empty texts hold nothing.  Items of fewer than 8 words have no window
     and are not searched for.  Rows that repeat an id count as one text.
     """
     wanted = stored(template_windows(items, "item_id"), "benchmark-windows")
@@ -128,29 +135,35 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     total = wanted.groupBy(F.col("item_id").alias("item")).agg(
         F.count_distinct("at").alias("total")
     )
-    pairs = (
-        found.select("doc_id", "template", F.col("slots").alias("own"))
+    of_pair = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    moved = F.col("start") - F.lag("start").over(of_pair) > MAX_SHIFT
+    matches = (
+        found.select("doc_id", "template", F.col("at").alias("own_at"), F.col("slots").alias("own"))
         .join(wanted, "template")
-        .groupBy("doc_id", "item_id", "at")
-        .agg(F.flatten(F.collect_set(F.arrays_zip("slots", "own"))).alias("slots"))
-        .groupBy("doc_id", "item_id")
+        .withColumn("start", F.col("own_at") - F.col("at"))
+        .withColumn("moved", F.coalesce(moved, F.lit(False)).cast("int"))
+        .withColumn("occurrence", F.sum("moved").over(of_pair))
+    )
+    # The whole document counts as one more occurrence, for an item with text put in between.
+    occurrences = (
+        matches.withColumn("occurrence", F.explode(F.array("occurrence", F.lit(-1))))
+        .groupBy("doc_id", "item_id", "occurrence", "at")
+        .agg(F.flatten(F.collect_set(F.arrays_zip("roles", "slots", "own"))).alias("slots"))
+        .groupBy("doc_id", "item_id", "occurrence")
         .agg(
             F.count("*").alias("n_windows"),
             F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
         )
     )
-    one_to_one = F.size(F.array_distinct("slots.slots")) >= MIN_CONSISTENT * F.size("slots")
+    one_to_one = F.size(F.array_distinct("slots.roles")) >= MIN_CONSISTENT * F.size("slots")
+    exact = F.forall("slots", lambda s: s["slots"] == s["own"])
     return (
-        pairs.join(total, F.col("item_id").eqNullSafe(F.col("item")))
+        occurrences.join(total, F.col("item_id").eqNullSafe(F.col("item")))
         .withColumn("share", F.col("n_windows") / F.col("total"))
         .where((F.col("share") >= MIN_SHARE) & one_to_one)
-        .select(
-            "doc_id",
-            "item_id",
-            "n_windows",
-            "share",
-            F.forall("slots", lambda s: s["slots"] == s["own"]).alias("exact"),
-        )
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct("n_windows", "share", exact.alias("exact"))).alias("best"))
+        .select("doc_id", "item_id", "best.*")
     )
 
 

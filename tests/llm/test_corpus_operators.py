@@ -185,6 +185,19 @@ def test_leaks_with_other_numbers_and_names(spark, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def test_leaks_are_judged_by_occurrence(spark):
+    item = ("a box holds 6 red pens and 6 blue pens while the other box holds 4 green pens so how"
+            " many pens does Anna find in both of the boxes")
+    other = item.replace("6 red", "8 red").replace("6 blue", "9 blue").replace("Anna", "Maria")
+    third = item.replace("6 red", "2 red").replace("6 blue", "3 blue").replace("4", "7")
+    third = third.replace("Anna", "Oscar")
+    texts = [other, f"{item}. {other}.", f"{other}. Now, {third}."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(9, item)], "item_id bigint, text string")
+    found = {r.doc_id: r.exact for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {0: False, 1: True, 2: False}
+
+
 def test_pieces_are_the_best_path_and_decode(docs, empty, texts):
     model = tokenizer("piece_bpe_32k.model")
     vocabulary = pieces.Pieces(model)
