@@ -109,13 +109,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Fingerprints:
-    """Fingerprints of any stretches of one buffer."""
+    """Fingerprints of any stretches of one buffer of bytes, or of one array of 64-bit values."""
 
     def __init__(self, data: np.ndarray):
+        values = BYTE_VALUES[data] if data.dtype == np.uint8 else mixed(data)
         size = 1 << max(10, int(len(data)).bit_length())
         self._power, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * self._power[: len(data)], out=self._sums[1:])
+        np.cumsum(values * self._power[: len(data)], out=self._sums[1:])
 
     def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One value for each stretch ``begins[i]:ends[i]``."""

@@ -1,8 +1,10 @@
 """Benchmark items that occur in documents, also with other numbers, names and units.
 
-Texts are brought to a template form: numbers, names (capitalised words within a
-sentence) and units (after a number) become typed placeholders, other words are lower
-case.  Windows of template words are joined by their fingerprints.  A document holds
+Texts are brought to a template form: numbers, names (capitalised words, also those that
+begin a sentence) and units (after a number) become typed placeholders, other words are
+lower case.  Windows of template words are joined by their fingerprints; a window grows
+until it has enough words besides names and numbers.  An item too short for any window is
+searched for as a whole, with its own words and numbers.  A document holds
 an item when one place in it has enough of the item's windows, and when each name and
 each number of the item corresponds to one value there.  An item may use the same number
 for different things, so numbers and units are told apart by their places in the item.
@@ -24,13 +26,13 @@ from tallyhouse.llm.arrays import (
     byte_set,
     runs,
     text_blocks,
-    word_windows,
 )
 from tallyhouse.llm.keyfilter import key_filter, may_contain, without
 from tallyhouse.llm.tables import stored
 
+# A window has at least this many words ...
 WINDOW_WORDS = 8
-# A window says something about its source only with this many words that are no placeholders.
+# ... and this many that are no names or numbers; fewer say nothing about its source.
 MIN_FIXED_WORDS = 5
 # A document holds an item when it has this share of the item's windows ...
 MIN_SHARE = 0.5
@@ -48,7 +50,7 @@ UNITS = (
 
 _DIGITS, _CAPITALS = byte_set((0x30, 0x39)), byte_set((0x41, 0x5A))
 _NUMBER, _NAME, _UNIT = np.array([1, 2, 3], np.uint64)
-_SCHEMA = "at int, template bigint, slots array<bigint>, roles array<bigint>"
+_SCHEMA = "at int, template bigint, slots array<bigint>, roles array<bigint>, whole int"
 
 
 def _prints(words: list[str]) -> np.ndarray:
@@ -62,50 +64,84 @@ _UNIT_PRINTS = _prints(UNITS)
 
 def _templates(
     data: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template windows of a block: first word, fingerprint; and of all words: the value, whether
-    it is a placeholder, its role; and the index of each text's first word."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template windows of a block: first word, end, fingerprint; and of all words: the value,
+    whether it is a placeholder, its role; and the index of each text's first word."""
     begins, ends, firsts = runs(data, starts, NOT_ALPHANUMERIC)
     values = Fingerprints(LOWER[data]).of(begins, ends)
     follows = np.ones(len(begins), bool)  # another word of the same text, after a single space
     follows[firsts[:-1][firsts[:-1] < len(begins)]] = False
     follows[1:] &= (begins[1:] - ends[:-1] == 1) & (data[begins[1:] - 1] == 0x20)
     number = _DIGITS[data[begins]]
-    name = _CAPITALS[data[begins]] & follows
+    name = _CAPITALS[data[begins]]
     unit = np.zeros(len(begins), bool)
     unit[1:] = number[:-1] & follows[1:]
     at = np.minimum(np.searchsorted(_UNIT_PRINTS, values[unit]), len(_UNIT_PRINTS) - 1)
     unit[unit] = _UNIT_PRINTS[at] == values[unit]
     words = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, values)))
     slot = number | name | unit
-    first, windows = word_windows(words, firsts, WINDOW_WORDS)
-    slots_before = np.concatenate([[0], np.cumsum(slot)])
-    enough = (
-        slots_before[first + WINDOW_WORDS] - slots_before[first] <= WINDOW_WORDS - MIN_FIXED_WORDS
-    )
+    # The window of a word ends where both minimums are reached, if its text goes on so far.
+    fixed = np.flatnonzero(~(number | name))
+    fifth = np.searchsorted(fixed, np.arange(len(words))) + MIN_FIXED_WORDS - 1
+    first = np.flatnonzero(fifth < len(fixed))
+    end = np.maximum(first + WINDOW_WORDS, fixed[fifth[first]] + 1)
+    within = end <= np.repeat(firsts[1:], np.diff(firsts))[first]
+    first, end = first[within], end[within]
+    windows = Fingerprints(words).of(first, end).view(np.int64)
     values = values.view(np.int64)
     places = np.arange(len(values)) - np.repeat(firsts[:-1], np.diff(firsts))
     roles = np.where(number | unit, places, values)
-    return first[enough], windows[enough].view(np.int64), values, slot, roles, firsts
+    return first, end, windows, values, slot, roles, firsts
+
+
+def _whole_texts(
+    values: np.ndarray, firsts: np.ndarray, found: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and fingerprint of the texts that have words but no window in ``found``."""
+    has_window = np.zeros(len(firsts) - 1, bool)
+    has_window[np.searchsorted(firsts, found, "right") - 1] = True
+    short = np.flatnonzero(~has_window & (np.diff(firsts) > 0))
+    first, end = firsts[short], firsts[short + 1]
+    return first, end, Fingerprints(values.view(np.uint64)).of(first, end).view(np.int64)
 
 
-def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None) -> DataFrame:
+def template_windows(
+    texts: DataFrame, key: str, only: np.ndarray | None = None, lengths: tuple[int, ...] = ()
+) -> DataFrame:
     """Rows of ``key``, at (first word), template (the window's fingerprint), slots (the values
-    behind its placeholders) and roles (what each one stands for: a name, or the place of a number
-    or unit).  With a key filter ``only``, just the windows that may be in it."""
+    behind its placeholders), roles (what each one stands for: a name, or the place of a number
+    or unit) and whole (the number of words of a text that is compared as a whole, else 0).
+
+    With a key filter ``only``, just the windows that may be in it, and instead of whole texts
+    all stretches of the given ``lengths`` in words.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(key)
             for rows, data, starts in text_blocks(batch.column("text")):
-                first, prints, values, slot, roles, firsts = _templates(data, starts)
-                if only is not None:
-                    found = may_contain(only, prints)
-                    first, prints = first[found], prints[found]
+                first, end, prints, values, slot, roles, firsts = _templates(data, starts)
+                if only is None:
+                    parts = [(first, end, prints), _whole_texts(values, firsts, first)]
+                else:
+                    parts = [(first, end, prints)]
+                    sums = Fingerprints(values.view(np.uint64))
+                    last = np.repeat(firsts[1:], np.diff(firsts))
+                    for length in lengths:
+                        begin = np.flatnonzero(np.arange(len(values)) + length <= last)
+                        found = sums.of(begin, begin + length).view(np.int64)
+                        parts.append((begin, begin + length, found))
+                    parts = [[a[may_contain(only, part[2])] for a in part] for part in parts]
+                templates = len(parts[0][0])
+                first, end, prints = (np.concatenate(arrays) for arrays in zip(*parts))
                 if not len(first):
                     continue
                 text = np.searchsorted(firsts, first, "right") - 1
-                spans = [at + np.flatnonzero(slot[at : at + WINDOW_WORDS]) for at in first]
+                whole = np.where(np.arange(len(first)) < templates, 0, end - first)
+                spans = [
+                    a + np.flatnonzero(slot[a:b]) if not w else np.zeros(0, np.int64)
+                    for a, b, w in zip(first, end, whole)
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         keys.take(pa.array(text + rows.start)),
@@ -113,8 +149,9 @@ def template_windows(texts: DataFrame, key: str, only: np.ndarray | None = None)
                         pa.array(prints),
                         pa.array([values[span] for span in spans], pa.list_(pa.int64())),
                         pa.array([roles[span] for span in spans], pa.list_(pa.int64())),
+                        pa.array(whole.astype(np.int32)),
                     ],
-                    [key, "at", "template", "slots", "roles"],
+                    [key, "at", "template", "slots", "roles", "whole"],
                 )
 
     kind = texts.schema[key].dataType.simpleString()
@@ -127,11 +164,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored.
     Returns doc_id, item_id, and of the fullest occurrence n_windows (distinct windows of the
     item found), share (of the item's windows) and exact (every placeholder stands for the
-    item's own value).  NULL and empty texts hold nothing.  Items of fewer than 8 words have no window
-    and are not searched for.  Rows that repeat an id count as one text.
+    item's own value).  NULL and empty texts hold nothing.  Items of fewer than
+    8 words, or of 5 besides names and numbers, are found only word for word.  Rows that repeat an id count as one text.
     """
     wanted = stored(template_windows(items, "item_id"), "benchmark-windows")
-    found = template_windows(docs, "doc_id", key_filter(wanted, F.col("template")))
+    lengths = tuple(r["whole"] for r in wanted.select("whole").where("whole > 0").distinct().collect())
+    found = template_windows(docs, "doc_id", key_filter(wanted, F.col("template")), lengths)
     total = wanted.groupBy(F.col("item_id").alias("item")).agg(
         F.count_distinct("at").alias("total")
     )

@@ -198,6 +198,18 @@ def test_leaks_are_judged_by_occurrence(spark):
     assert found == {0: False, 1: True, 2: False}
 
 
+def test_leaks_of_short_and_number_heavy_items(spark):
+    items = ["What is 15 percent of 80 dollars plus 20 percent of 50 dollars?", "What is 7 times 8?",
+             "Anna buys ten red apples. Anna eats three of them. Anna sells two more. How many are left?"]
+    texts = [items[0], items[0].replace("80", "90"), f"Now: {items[1].lower()} Yes", "What is 7 times 9?",
+             items[2].replace("Anna", "Maria"), "What is left?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    rows = decontamination.find_leaks(docs, table).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in rows} == {
+        (0, 0, True), (1, 0, False), (2, 1, True), (4, 2, False)}
+
+
 def test_pieces_are_the_best_path_and_decode(docs, empty, texts):
     model = tokenizer("piece_bpe_32k.model")
     vocabulary = pieces.Pieces(model)
