@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import decontamination, near_copies, pieces, quality, repeated_text
 from tallyhouse.llm.tables import read_corpus_table, stored
 
+# Documents are near copies when they have this percentage of their 5-word passages in common.
+SIMILAR_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -22,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(docs, SIMILAR_PERCENT)
 
 
 def cut_repeated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

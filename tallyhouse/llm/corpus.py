@@ -66,7 +66,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies."""
-    return near_copies.group_near_copies(read_corpus_table(spark, tables_dir, "documents"))
+    return near_copies.group_near_copies(read_corpus_table(spark, tables_dir, "documents"), 85)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ an exact join on their rare shingles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,18 +38,13 @@ from tallyhouse.llm.keyfilter import key_filter, may_contain, without
 from tallyhouse.llm.tables import stored
 
 SHINGLE_WORDS = 5
-# Documents are linked when intersection / union of their sets is at least this percentage.
-SIMILAR_PERCENT = 85
 
 TREES = 16
 DEPTH = 8
 # Each node is compared with this many of its next ones in a tree ...
 NEIGHBOURS = 3
-# ... as far as they share this many values,
+# ... as far as they share this many values.
 MIN_PREFIX = 2
-# and as their sketches, one bit for each value, agree in at least this many of 128 bits.
-# At the wanted similarity 118 agree on average; 5 standard deviations below is 103.
-MIN_EQUAL_BITS = 103
 
 _SALTS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -114,7 +110,16 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _neighbours(rows: list[tuple], reach: int) -> list[tuple]:
+def min_equal_bits(similar_percent: int) -> int:
+    """How many bits of two sketches, one bit for each value, agree at least.
+
+    This is 5 standard deviations below the average of sets that are just similar enough.
+    """
+    bits, agree = TREES * DEPTH, (100 + similar_percent) / 200
+    return math.floor(bits * agree - 5 * math.sqrt(bits * agree * (1 - agree)))
+
+
+def _neighbours(rows: list[tuple], reach: int, equal_bits: int) -> list[tuple]:
     """Candidate pairs among rows (tree, order, sketch, node, ...) in sorted order."""
     pairs = []
     for k in range(1, reach + 1):
@@ -123,7 +128,7 @@ def _neighbours(rows: list[tuple], reach: int) -> list[tuple]:
                 one[0] == two[0]
                 and one[1][: 2 * MIN_PREFIX] == two[1][: 2 * MIN_PREFIX]
                 and one[3] != two[3]
-                and 128 - (one[2] ^ two[2]).bit_count() >= MIN_EQUAL_BITS
+                and 128 - (one[2] ^ two[2]).bit_count() >= equal_bits
             ):
                 pairs.append((min(one[3], two[3]), max(one[3], two[3])))
     return pairs
@@ -138,7 +143,7 @@ def _crowded(rows: list[tuple]) -> set[int]:
     return crowded
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], equal_bits: int) -> Iterator[pa.RecordBatch]:
     """Pairs within a range of sorted rows, and the rows at its two ends.
 
     A node of a crowd is paired with itself.
@@ -169,13 +174,13 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(edges) < reach:
             edges = rows[:reach]
         crowded = {(node, node) for node in _crowded(rows)}
-        yield batch_of(sorted(crowded.union(_neighbours(rows, NEIGHBOURS))), [])
+        yield batch_of(sorted(crowded.union(_neighbours(rows, NEIGHBOURS, equal_bits))), [])
         last = rows[-reach:]
     if last:
         yield batch_of([], edges + [row for row in last if row not in edges])
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
+def candidate_pairs(nodes: DataFrame, similar_percent: int) -> DataFrame:
     """Distinct pairs (a < b) of nodes that lie next to each other in a tree of the forest.
 
     Nodes of crowds, which may have more partners than these, are also paired with themselves.
@@ -186,13 +191,18 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
             lambda t: F.substring("orders", t * (2 * DEPTH) + 1, F.lit(2 * DEPTH)),
         )
     ).alias("tree", "order")
+    equal_bits = min_equal_bits(similar_percent)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search(batches, equal_bits)
+
     kind = "a bigint, b bigint, tree int, order binary, sketch binary, node bigint"
     order = "tree", "order", "node"
     found = stored(
         nodes.select(trees, "sketch", "node")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_search, kind),
+        .mapInArrow(search, kind),
         "forest-neighbours",
     )
     # At most eight rows of each range, so one task holds them whatever the corpus.
@@ -201,7 +211,7 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
         .select("tree", "order", "sketch", "node")
         .coalesce(1)
         .sortWithinPartitions(*order)
-        .mapInArrow(_search, kind)
+        .mapInArrow(search, kind)
     )
     return found.union(across).where("a is not null").select("a", "b").distinct()
 
@@ -239,18 +249,17 @@ def candidate_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataF
     return stored(full, "candidate-sets")
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed_links(pairs: DataFrame, sets: DataFrame, similar_percent: int) -> DataFrame:
     """The pairs of nodes whose full shingle sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
     common = F.size(F.array_intersect("one", "two"))
     union = F.size("one") + F.size("two") - common
-    return pairs.join(one, "a").join(two, "b").where(100 * common >= SIMILAR_PERCENT * union).select(
-        "a", "b"
-    )
+    similar = 100 * common >= similar_percent * union
+    return pairs.join(one, "a").join(two, "b").where(similar).select("a", "b")
 
 
-def crowd_pairs(crowd: DataFrame, groups: DataFrame) -> DataFrame:
+def crowd_pairs(crowd: DataFrame, groups: DataFrame, similar_percent: int) -> DataFrame:
     """All pairs (a < b) of sets that may be similar enough and are in different groups.
 
     ``crowd`` has node and shingles; ``groups`` has node and label, and a node that it lacks
@@ -280,12 +289,12 @@ def crowd_pairs(crowd: DataFrame, groups: DataFrame) -> DataFrame:
         - F.count("*").over(of_node)
         + F.row_number().over(of_node.orderBy("labels", "shingle"))
     )
-    # With a set of at most its own size, a set has at least SIMILAR_PERCENT of its shingles in
+    # With a set of at most its own size, a set has at least similar_percent of its shingles in
     # common; with one of at least its own size, the larger share 2 s / (1 + s).
     rest = F.col("size") - F.col("place") + 1
     begins = stored(
         shared.withColumn("place", place)
-        .where(100 * rest >= SIMILAR_PERCENT * F.col("size"))
+        .where(100 * rest >= similar_percent * F.col("size"))
         .select(
             "shingle",
             "node",
@@ -293,15 +302,15 @@ def crowd_pairs(crowd: DataFrame, groups: DataFrame) -> DataFrame:
             "size",
             rest.alias("rest"),
             (F.col("label") != F.col("largest")).alias("other"),
-            ((100 + SIMILAR_PERCENT) * rest >= 2 * SIMILAR_PERCENT * F.col("size")).alias("early"),
+            ((100 + similar_percent) * rest >= 2 * similar_percent * F.col("size")).alias("early"),
         ),
         "crowd-beginnings",
     )
     small, large = begins.where("early").alias("x"), begins.alias("y")
     fits = F.expr(
         "x.shingle = y.shingle and x.label != y.label and (x.size, x.node) < (y.size, y.node)"
-        f" and {100 + SIMILAR_PERCENT} * least(x.rest, y.rest)"
-        f" >= {SIMILAR_PERCENT} * (x.size + y.size)"
+        f" and {100 + similar_percent} * least(x.rest, y.rest)"
+        f" >= {similar_percent} * (x.size + y.size)"
     )
     # One of two groups is not the shingle's largest, so that one is never joined with itself.
     found = small.where("x.other").join(large, fits).union(
@@ -313,10 +322,11 @@ def crowd_pairs(crowd: DataFrame, groups: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def group_near_copies(docs: DataFrame) -> DataFrame:
+def group_near_copies(docs: DataFrame, similar_percent: int = 85) -> DataFrame:
     """The group of near copies that every document belongs to.
 
-    ``docs`` has doc_id and text; other columns are ignored.  Returns doc_id, n_shingles,
+    Documents are linked when intersection / union of their sets is at least
+    ``similar_percent``.  ``docs`` has doc_id and text; other columns are ignored.  Returns doc_id, n_shingles,
     component_id (the smallest doc_id that links reach) and kept (doc_id is component_id).
     A text without words, or a NULL one, has no shingles and is a group of its own.  Rows
     without an id take part in links but never give a group its id; a group of only such
@@ -340,12 +350,13 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         ),
         "document-nodes",
     )
-    pairs = stored(candidate_pairs(nodes), "candidate-pairs")
+    pairs = stored(candidate_pairs(nodes, similar_percent), "candidate-pairs")
     sets = candidate_sets(docs, nodes, pairs)
-    links = stored(confirmed_links(pairs.where("a < b"), sets), "near-copy-links")
+    links = stored(confirmed_links(pairs.where("a < b"), sets, similar_percent), "near-copy-links")
     groups = connected_components(links)
     crowd = sets.join(pairs.where("a = b").select(F.col("a").alias("node")), "node", "left_semi")
-    missed = stored(confirmed_links(crowd_pairs(crowd, groups), sets), "near-copy-links")
+    more = crowd_pairs(crowd, groups, similar_percent)
+    missed = stored(confirmed_links(more, sets, similar_percent), "near-copy-links")
     if not missed.isEmpty():
         groups = connected_components(links.union(missed))
     smallest = (
@@ -375,8 +386,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, similar_percent: int = 85) -> DataFrame:
     """The rows of ``docs`` that ``group_near_copies`` keeps, with their columns."""
-    groups = group_near_copies(docs)
+    groups = group_near_copies(docs, similar_percent)
     copies = stored(groups.where(~F.col("kept")).select("doc_id").distinct(), "near-copies")
     return without(docs, docs["doc_id"], copies)

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tallyhouse.llm import (
     chat,
     components,
@@ -138,6 +139,17 @@ def test_near_copies_in_a_crowd(spark):
     assert got == {i: i - 1 if i < 120 and i % 2 else i for i in range(1500)}
 
 
+def test_corpus_drops_copies_from_80_percent(spark):
+    words = [f"w{i}" for i in range(204)]
+    near = words[:180] + [f"v{i}" for i in range(24)]  # 176 of 224 shingles are common: 79 %
+    nearer = words[:185] + [f"u{i}" for i in range(19)]  # 181 of 219: 83 %
+    rows = [(i, " ".join(text)) for i, text in enumerate([words, nearer, near[::-1], words[::-1]])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert near_copies.drop_near_copies(docs, 85).count() == 4
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, 2), (7, 2)]
     got = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
