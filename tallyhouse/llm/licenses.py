@@ -8,7 +8,9 @@ may be replaced, written as
 
 Each template compiles into an automaton over words.  A text holds the license
 where the automaton accepts: all other words must match exactly and in order.
-Case and punctuation do not count.
+Case and punctuation do not count.  Templates go on to the end of the notice, so one
+with changed or added terms is refused.  That also holds for an optional part at the
+end: a text that begins it must have all of it.
 """
 
 from __future__ import annotations
@@ -31,11 +33,24 @@ PHRASES = {
     "mit license": "mit",
 }
 
+_GPL_TERMS = (
+    "free software you can redistribute it and/or modify it under the terms of the GNU General"
+    " Public License as published by the Free Software Foundation ((either)) version {version}"
+    " ((of the License)) ((or (at your option) any later version))"
+    " (({{1-12}} distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without"
+    " even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU"
+    " General Public License for more details))"
+)
+
 # Label -> notices.  Every template begins with at least two fixed words.
 TEMPLATES = {
     "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0 ((the License; you may not use this file"
-        " except in compliance with the License))",
+        "Licensed under the Apache License, Version 2.0 ((the License; you may not use {{1-3}} except"
+        " in compliance with the License. You may obtain a copy of the License at {{1-12}} Unless"
+        " required by applicable law or agreed to in writing, software distributed under the License"
+        " is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either"
+        " express or implied. See the License for the specific language governing permissions and"
+        " limitations under the License))",
     ],
     "cc-by-4.0": [
         "licensed under ((a)) Creative Commons Attribution 4.0 ((International)) ((License))",
@@ -43,23 +58,33 @@ TEMPLATES = {
     ],
     "gpl-2.0": [
         "licensed under the GNU General Public License, version 2",
-        "free software; you can redistribute it and/or modify it under the terms of the GNU"
-        " General Public License as published by the Free Software Foundation; either version 2",
+        _GPL_TERMS.replace("{version}", "2"),
     ],
     "gpl-3.0": [
         "licensed under the GNU General Public License, version 3",
-        "free software: you can redistribute it and/or modify it under the terms of the GNU"
-        " General Public License as published by the Free Software Foundation, either version 3",
+        _GPL_TERMS.replace("{version}", "3"),
     ],
     "mit-notice": [
         "released under the MIT License",
         "licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files {{0-6}}, to deal in {{1-4}} without"
-        " restriction",
+        " restriction, including without limitation the rights to use, copy, modify, merge, publish,"
+        " distribute, sublicense, and/or sell copies of {{1-4}}, and to permit persons to whom"
+        " {{1-4}} is furnished to do so, subject to the following conditions: The above copyright"
+        " notice and this permission notice ((including the next paragraph)) shall be included in all"
+        " copies or substantial portions of {{1-4}}. {{1-4}} IS PROVIDED AS IS, WITHOUT WARRANTY OF"
+        " ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF"
+        " MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND ((NONINFRINGEMENT)) ((NON"
+        " INFRINGEMENT)). IN NO EVENT SHALL {{1-12}} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER"
+        " LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN"
+        " CONNECTION WITH {{1-4}} OR THE USE OR OTHER DEALINGS IN {{1-4}}",
     ],
 }
 
+# A text has begun an optional end when more than this many words of it match.
+BEGUN_WORDS = 4
+
 MARKUP = re.compile(r"\(\(|\)\)|\{\{(\d+)-(\d+)\}\}|[^\W_]+")
 
 
@@ -118,15 +143,21 @@ class Automaton:
     def accepts(self, words: list[int]) -> bool:
         """True if the words begin with a text of the template."""
         states = self._closed({0})
+        matched = None  # fixed words of an optional end since the template could last end
         for word in words:
             if self._last in states:
-                return True
-            states = self._closed(
-                {self.steps[s][w] for s in states for w in (word, None) if w in self.steps[s]}
-            )
+                if states == {self._last}:
+                    return True
+                matched = 0
+                states = states - {self._last}
+            fixed = {self.steps[s][word] for s in states if word in self.steps[s]}
+            free = {self.steps[s][None] for s in states if None in self.steps[s]}
+            states = self._closed(fixed | free)
             if not states:
-                return False
-        return self._last in states
+                break
+            if matched is not None:
+                matched += bool(fixed)
+        return self._last in states or (matched is not None and matched <= BEGUN_WORDS)
 
 
 @lru_cache(maxsize=1)

@@ -267,7 +267,28 @@ def test_license_templates(spark):
     grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this"
              " software and associated documentation files (the Software), to deal in the Software"
              " without restriction")
-    rows = [(0, f"a {notice}."), (1, "the apache license"), (2, grant), (3, None),
+    terms = (", including without limitation the rights to use, copy, modify, merge, publish, distribute,"
+             " sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is"
+             " furnished to do so, subject to the following conditions: The above copyright notice and this"
+             " permission notice shall be included in all copies or substantial portions of the Software. ")
+    warranty = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,"
+                " INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR"
+                " PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE"
+                " FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR"
+                " OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER"
+                " DEALINGS IN THE SOFTWARE.")
+    opening, grant = grant, grant + terms + warranty
+    added = opening + terms + "The Software shall be used for Good, not Evil. " + warranty
+    changed = notice + " (the License); you may not use this file except on Sundays."
+    free = ("free software: you can redistribute it and/or modify it under the terms of the GNU General"
+            " Public License as published by the Free Software Foundation, either version 3 of the License,"
+            " or (at your option) any later version.")
+    hope = (" This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"
+            " without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See"
+            " the GNU General Public License for more details.")
+    rows = [(6, opening), (7, added), (8, changed), (9, f"{notice}. The license is short."),
+            (10, free + hope), (11, free + " It was written by two friends in a small town, long ago."),
+            (12, free + hope.replace("PARTICULAR", "SPECIAL")), (0, f"a {notice}."), (1, "the apache license"), (2, grant), (3, None),
             (4, grant.replace("without", "with")), (5, "Released under the MIT License, cc by 4")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r.doc_id: (r.n_base, r.first_word, r.labels, r.score)
@@ -275,7 +296,9 @@ def test_license_templates(spark):
     assert got == {
         0: (1, 4, "apache,apache-2.0", 1.0), 1: (1, 1, "apache", 0.5),
         2: (0, None, "mit-notice", 1.0), 3: (0, None, "", 0.0), 4: (0, None, "", 0.0),
-        5: (2, 3, "cc-by,mit,mit-notice", 1.0)}
+        5: (2, 3, "cc-by,mit,mit-notice", 1.0), 6: (0, None, "", 0.0), 7: (0, None, "", 0.0),
+        8: (1, 3, "apache", 0.5), 9: (1, 3, "apache,apache-2.0", 1.0), 10: (2, 15, "gpl,gpl-3.0", 1.0),
+        11: (1, 15, "gpl,gpl-3.0", 1.0), 12: (2, 15, "gpl", 0.5)}
 
 
 def test_page_text():
