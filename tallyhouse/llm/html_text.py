@@ -23,13 +23,16 @@ LEFT_OUT = frozenset(
     "aside audio button canvas dialog footer form head iframe menu nav noscript object script"
     " select style svg template textarea video".split()
 )
-# Words in an element's class, id or role that mark it as something beside the article.
+# Names in an element's class, id or role that mark it as something beside the article.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disqus footer form menu modal nav navbar navigation newsletter"
     " notice notices pagination popup promo related replies respond search share sharing sidebar"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand with these in one name.  With any other word, as in no-sidebar or
+# with-comments, a name tells about the layout of the element that holds the article.
+PLACES = frozenset("area bar block bottom box container inner list page section site slot top wrapper".split())
 # These stand beside the article only when they stand outside it.
 PAGE_HEADERS = frozenset(["header", "masthead"])
 ARTICLES = frozenset(["article", "main"])
@@ -47,6 +50,13 @@ SMOOTHING = 1.5
 THRESHOLD = 0.5
 
 _PARTS = re.compile(r"[a-z]+")
+# Stands for all elements that are left out whatever they hold.
+_NEVER = 0
+
+
+def _is_marked(names: list[str], marks: frozenset[str]) -> bool:
+    parts = [set(_PARTS.findall(name)) for name in names]
+    return any(words & marks and words <= marks | PLACES for words in parts)
 
 
 class PageLines(HTMLParser):
@@ -55,39 +65,39 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, bool, int]] = []  # name, left out, region
-        self._text: list[str] = []
+        self._open: list[tuple[str, tuple[int, ...], int]] = []  # name, marks around it, region
+        self._text: list[tuple[str, tuple[int, ...]]] = []
+        self._ended: list[tuple[list[tuple[str, tuple[int, ...]]], int, int]] = []
+        self._marks = _NEVER
+        self._holders: set[int] = set()  # marks of elements that turned out to hold the article
+        self._has_article = False
         self._tags = 0
         self._regions = 0
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self._text).split())
-        if text:
-            self.lines.append((text, self._tags, self._open[-1][2] if self._open else 0))
-            self._tags = 0
-        self._text.clear()
+        if self._text:
+            self._ended.append((self._text, self._tags, self._open[-1][2] if self._open else 0))
+            self._text, self._tags = [], 0
 
     def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in LEFT_OUT:
             return True
-        names = {tag} if tag == "header" else set()
+        names = [tag] if tag == "header" else []
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
-                names.update(_PARTS.findall(value.lower()))
+                names += value.lower().split()
             elif key == "hidden":
                 return True
         if tag in ("html", "body") or not names:
             return False
         in_article = any(name in ARTICLES for name, _, _ in self._open)
-        return not names.isdisjoint(MARKS) or (
-            not in_article and not names.isdisjoint(PAGE_HEADERS)
-        )
+        return _is_marked(names, MARKS) or (not in_article and _is_marked(names, PAGE_HEADERS))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
         elif tag in SPACES:
-            self._text.append(" ")
+            self._text.append((" ", ()))
         self._tags += 1
         if tag in VOID:
             return
@@ -98,12 +108,24 @@ class PageLines(HTMLParser):
                 break
             if name in BLOCKS:
                 break
-        out, region = (self._open[-1][1], self._open[-1][2]) if self._open else (False, 0)
+        out, region = (self._open[-1][1], self._open[-1][2]) if self._open else ((), 0)
         depth = sum(name not in ("html", "body") for name, _, _ in self._open)
         if tag in ARTICLES or (depth == 0 and tag not in ("html", "body") and tag in BLOCKS - {"p"}):
             self._regions += 1
             region = self._regions
-        self._open.append((tag, out or self._beside(tag, attrs), region))
+        beside = self._beside(tag, attrs)
+        # Later article elements, and marked ones within marked ones, may be comments or teasers.
+        first = tag == "article" and not self._has_article and not (out and beside)
+        if _NEVER not in out and (tag == "main" or first):
+            self._has_article = True
+            self._holders.update(out)
+        elif beside:
+            if tag in LEFT_OUT and tag != "form":
+                out += (_NEVER,)
+            else:
+                self._marks += 1
+                out += (self._marks,)
+        self._open.append((tag, out, region))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -114,12 +136,21 @@ class PageLines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][1]):
-            self._text.append(data)
+        out = self._open[-1][1] if self._open else ()
+        if _NEVER not in out:
+            self._text.append((data, out))
 
     def close(self) -> None:
         super().close()
         self._end_line()
+        before = 0
+        for pieces, tags, region in self._ended:
+            kept = (piece for piece, out in pieces if self._holders.issuperset(out))
+            text = " ".join("".join(kept).split())
+            before += tags
+            if text:
+                self.lines.append((text, before, region))
+                before = 0
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:

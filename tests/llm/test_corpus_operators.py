@@ -313,6 +313,15 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("around", [
+    "<main class='content no-sidebar'>", "<div class='post with-comments'>",
+    "<div class='sidebar'><article>", "<form id='form'><main class='widget'>"])
+def test_page_text_in_elements_with_layout_names(around):
+    page = f"""<body>{around}<p>The article has a first paragraph.</p><div class='ad-box'>Buy this</div>
+    <section class='comments'><article class='comment'>A comment</article></section>"""
+    assert html_text.main_text(page) == "The article has a first paragraph."
+
+
 def test_chat_round_trip(spark):
     # made-up turns that hold control strings
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]<|end|>"), (1, 1, "assistant", "<\\|end|> <"),
