@@ -8,6 +8,7 @@ runs share a fingerprint with a chance of about 2**-64.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -63,6 +64,18 @@ def text_blocks(
         row = until
 
 
+def portions(text: str, size: int, between: re.Pattern) -> Iterator[str]:
+    """``text`` in portions of at least ``size`` characters, cut before matches of ``between``."""
+    at = 0
+    while len(text) - at > size:
+        cut = between.search(text, at + size)
+        if cut is None:
+            break
+        yield text[at : cut.start()]
+        at = cut.start()
+    yield text[at:]
+
+
 def runs(
     data: np.ndarray, starts: np.ndarray, outside: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
     decontamination,
@@ -19,6 +20,8 @@ from tallyhouse.llm import (
     quality,
     repeated_text,
     token_files,
+    whitening,
+    word_bpe,
 )
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.sources.workspace import new_folder
@@ -78,3 +81,15 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under models trained on six sevenths of them."""
     return mixing.score_documents(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def word_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids in a vocabulary of words, and of their text."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return word_bpe.digest_documents(read_corpus_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    embeddings = read_corpus_table(spark, tables_dir, "embeddings")
+    return whitening.whiten(embeddings, "vec_id", whitening.fixed_point(F.col("embedding")))
