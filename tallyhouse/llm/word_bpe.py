@@ -15,25 +15,25 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import portions
 from tallyhouse.llm.token_files import BYTE_LETTERS
 
 # Once a task remembers this many stretches, only those of its present texts stay.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 # Words of more bytes are merged with a queue, since scanning takes quadratic time.
 SHORT_WORD = 64
 # Words that go through the merging steps together.
 TOGETHER = 4096
 # Texts are encoded in portions of about this many characters.
-PORTION = 1 << 20
+PORTION = 1 << 19
 
 # White space as vocabularies see it, and what only Python takes for white space.
 _SPACE = regex.compile(r"\s+")
@@ -217,6 +217,47 @@ def _read(path: str) -> str:
         return file.read()
 
 
+def _encoded(content: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and ids, for batches with doc_id and text."""
+    encoder = TextEncoder(WordVocabulary(content))
+    for batch in batches:
+        row = 0
+        for texts in _blocks(batch.column("text")):
+            if len(texts) == 1:
+                parts = [encoder.encode([one])[0] for one in portions(texts[0], PORTION, _SPACE)]
+                found = [b"".join(parts)]
+            else:
+                found = encoder.encode(texts)
+            starts = np.cumsum([0, *map(len, found)]) // 4
+            ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").slice(row, len(texts)),
+                    pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids),
+                ],
+                ["doc_id", "ids"],
+            )
+            row += len(texts)
+
+
+def _decoded(texts: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and ids, with their text."""
+    tokens = pa.array(texts, pa.string())
+    for batch in batches:
+        ends = np.append(0, np.cumsum(pc.list_value_length(batch.column("ids")).fill_null(0)))
+        row = 0
+        while row < len(batch):
+            until = int(np.searchsorted(ends, ends[row] + PORTION, "right")) - 1
+            some = batch.slice(row, max(1, until - row))
+            ids = some.column("ids")
+            starts = pa.array(ends[row : row + len(some) + 1] - ends[row], pa.int32())
+            words = pa.ListArray.from_arrays(starts, tokens.take(ids.flatten()))
+            yield pa.RecordBatch.from_arrays(
+                [*some.columns, pc.binary_join(words, " ")], [*some.schema.names, "text"]
+            )
+            row += len(some)
+
+
 def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """The token ids of every document: doc_id and ids.
 
@@ -226,30 +267,10 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     version 15 of Unicode may be cut from their words otherwise than by the library.
     """
     content = _read(vocabulary_file)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(WordVocabulary(content))
-        for batch in batches:
-            row = 0
-            for texts in _blocks(batch.column("text")):
-                if len(texts) == 1:
-                    parts = [encoder.encode([portion])[0] for portion in portions(texts[0], PORTION, _SPACE)]
-                    found = [b"".join(parts)]
-                else:
-                    found = encoder.encode(texts)
-                starts = np.cumsum([0, *map(len, found)]) // 4
-                ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(row, len(texts)),
-                        pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids),
-                    ],
-                    ["doc_id", "ids"],
-                )
-                row += len(texts)
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encoded(content, batches), f"doc_id {kind}, ids array<int>"
+    )
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -259,26 +280,9 @@ def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     with a space between them.
     """
     texts = WordVocabulary(_read(vocabulary_file)).texts
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(texts, pa.string())
-        for batch in batches:
-            ends = np.append(0, np.cumsum(pc.list_value_length(batch.column("ids")).fill_null(0)))
-            row = 0
-            while row < len(batch):
-                until = int(np.searchsorted(ends, ends[row] + PORTION, "right")) - 1
-                some = batch.slice(row, max(1, until - row))
-                ids = some.column("ids")
-                starts = pa.array(ends[row : row + len(some) + 1] - ends[row], pa.int32())
-                words = pa.ListArray.from_arrays(starts, tokens.take(ids.flatten()))
-                yield pa.RecordBatch.from_arrays(
-                    [*some.columns, pc.binary_join(words, " ")], [*some.schema.names, "text"]
-                )
-                row += len(some)
-
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(
-        decode, f"doc_id {kind}, ids array<int>, text string"
+        lambda batches: _decoded(texts, batches), f"doc_id {kind}, ids array<int>, text string"
     )
 
 
@@ -287,17 +291,27 @@ def digest_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit
     integers) and decoded_sha256 (of the decoded text as UTF-8), both in lower-case hex.
+    Texts are encoded and decoded by one worker, so neither ids nor texts travel.
     """
+    content = _read(vocabulary_file)
 
-    def as_bytes(ids: pa.Array) -> pa.Array:
-        data = packed(ids.flatten().to_numpy(zero_copy_only=False))
-        ends = 4 * np.append(0, np.cumsum(pc.list_value_length(ids)))
-        return pa.array([data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.binary())
-
-    decoded = decode_documents(encode_documents(docs, vocabulary_file), vocabulary_file)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.arrow_udf(as_bytes, "binary")("ids"), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = WordVocabulary(content).texts
+        for batch in _decoded(texts, _encoded(content, batches)):
+            ids = batch.column("ids")
+            data, sizes = packed(ids.flatten().to_numpy()), pc.list_value_length(ids)
+            ends = (4 * np.cumsum(sizes)).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    sizes.cast(pa.int64()),
+                    pa.array([sha256(data[a:b]).hexdigest() for a, b in zip([0, *ends], ends)]),
+                    pa.array([sha256(text.as_py().encode()).hexdigest() for text in batch.column("text")]),
+                ],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        digest, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     )
