@@ -72,3 +72,22 @@ WITH v AS (SELECT expense_id, COUNT(*) AS n FROM expense_records
 SELECT expense_id, CAST(SUM(n) AS BIGINT) AS copies, COUNT(*) AS distinct_versions
 FROM v GROUP BY 1 HAVING SUM(n) > 1
 """
+
+
+def possible_double_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that may have been made twice: equal amount and category within 7 days."""
+    return ops.possible_double_payments(_expenses(spark, tables_dir))
+
+
+POSSIBLE_DOUBLE_PAYMENTS_SQL = f"""
+WITH payments AS (
+  SELECT DISTINCT expense_id, category, amount, expense_date,
+         {FOLDED_CATEGORY_SQL.format(col='category')} AS category_key
+  FROM expense_records
+  WHERE amount > 0 AND category IS NOT NULL AND expense_date IS NOT NULL)
+SELECT a.expense_id, a.category, a.amount, a.expense_date, COUNT(*) AS matches
+FROM payments a JOIN payments b
+  ON a.amount = b.amount AND a.category_key = b.category_key AND a.expense_id <> b.expense_id
+     AND abs(date_diff('day', a.expense_date, b.expense_date)) <= 7
+GROUP BY ALL
+"""

@@ -17,7 +17,12 @@ from tallyhouse.plans import expenses as expense_plans
 from tallyhouse.plans import jobs
 from tallyhouse.plans import sales as sales_plans
 from tallyhouse.plans.generation import DEFAULT_AS_OF, DEFAULT_SEED
-from tallyhouse.plans.sql_parts import DATED_SALES_CTE, LATEST_SALES_SQL
+from tallyhouse.plans.sql_parts import (
+    DATED_SALES_CTE,
+    FOLDED_CATEGORY_SQL,
+    LATEST_SALES_SQL,
+    SALE_DAY_SQL,
+)
 from tallyhouse.schemas import EXPENSE_RECORDS, REPORTS
 from tallyhouse.sources import reports as report_io
 from tallyhouse.sources.columnar_json import columnar_documents
@@ -109,6 +114,16 @@ def upsert_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "vehicle_sales"))
 
 
+def build_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid version of each sale with its repaired category; unusable ones are set apart."""
+    root = new_folder(spark, "clean")
+    sales, catalog, inventory = (
+        read_table(spark, tables_dir, name)
+        for name in ("vehicle_sales", "product_catalog", "inventory_counts"))
+    return jobs.build_clean_sales(spark, sales, catalog, inventory,
+                                  f"{root}/sales", f"{root}/quarantine")
+
+
 WRITE_CSV_PARTS_SQL = """
 SELECT expense_id, category, amount, expense_date, description FROM expense_records
 """
@@ -148,3 +163,30 @@ FROM dated
 """
 
 UPSERT_SALES_CORRECTIONS_SQL = LATEST_SALES_SQL
+
+BUILD_CLEAN_SALES_SQL = f"""
+WITH valid AS (SELECT *, {SALE_DAY_SQL} AS sale_day,
+                      {FOLDED_CATEGORY_SQL.format(col='product_category')} AS folded
+               FROM (SELECT *, row_number() OVER (
+                         PARTITION BY transaction_id
+                         ORDER BY received_at DESC, price DESC NULLS LAST, quantity DESC NULLS LAST,
+                                  sale_date DESC NULLS LAST, product_category DESC NULLS LAST,
+                                  product_name DESC NULLS LAST, customer_id DESC NULLS LAST) AS rn
+                     FROM vehicle_sales)
+               WHERE rn = 1),
+     known AS (SELECT DISTINCT {FOLDED_CATEGORY_SQL.format(col='product_category')} AS category,
+                      product_name
+               FROM (SELECT product_category, unnest(products) AS product_name FROM product_catalog
+                     UNION ALL SELECT product_category, product_name FROM inventory_counts)
+               WHERE product_category IS NOT NULL AND product_name IS NOT NULL),
+     only_one AS (SELECT product_name, MIN(category) AS category FROM known
+                  GROUP BY 1 HAVING COUNT(*) = 1),
+     judged AS (SELECT v.*, COALESCE(k.category, o.category) AS category_key
+                FROM valid v
+                LEFT JOIN known k ON k.product_name = v.product_name AND k.category = v.folded
+                LEFT JOIN only_one o ON o.product_name = v.product_name)
+SELECT transaction_id, customer_id, category_key, product_name, quantity, price, sale_day
+FROM judged
+WHERE sale_day IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+      AND category_key IS NOT NULL
+"""

@@ -1,5 +1,5 @@
-"""Batch jobs: build the raw datasets, publish the six reports, serve one as JSON,
-ingest sales with typed dates, and merge sale corrections.
+"""Batch jobs: build and import the raw datasets, publish the six reports, serve one as
+JSON, ingest and clean sales, and merge sale corrections.
 
 Each job isolates failures (one failing dataset or report does not stop the
 others) and returns its outcome as a small status DataFrame.
@@ -10,18 +10,21 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Callable
+from functools import reduce
 from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.dates import sale_day
+from tallyhouse.functions.dates import calendar_month, calendar_year, sale_day
 from tallyhouse.operators import expenses as expense_ops
 from tallyhouse.operators import generate
 from tallyhouse.operators import inventory as inventory_ops
 from tallyhouse.operators import sales as sales_ops
 from tallyhouse.operators.catalog import flatten_catalog
+from tallyhouse.operators.clean import judged_sales
+from tallyhouse.operators.joins import materialized
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.schemas import (
     EXPENSE_DATASET,
@@ -321,6 +324,60 @@ def ingest_sales(spark: SparkSession, raw: DataFrame, typed_out: str,
     return spark.read.parquet(typed_out), spark.read.parquet(unreadable_out)
 
 
+def import_raw_datasets(spark: SparkSession, raw_root: str, typed_root: str) -> DataFrame:
+    """Loads the raw CSV folders under ``raw_root`` into typed tables and returns control totals.
+
+    The tables sales_data, inventory_data and expense_data are written as Parquet under
+    ``typed_root``, where none of them may exist yet.  Every raw row is kept; a row that
+    doesn't fit its dataset's columns stops the import.  Dates count as written, in
+    every session time zone.
+
+    The totals are taken from the written tables, one row per dataset and calendar month:
+    dataset, Year, Month, row_count and Total (of Price, Quantity or Amount).  Rows without
+    a readable date, and all stock counts, have no Year and Month.
+    """
+    measures = {"sales": ("price", "sale_day"), "inventory": ("quantity", None),
+                "expenses": ("amount", "expense_date")}
+    totals = []
+    for kind, (folder, _) in DATASETS.items():
+        table = load_input(spark, f"{raw_root.rstrip('/')}/{folder}", kind)
+        if kind == "sales":
+            table = table.withColumn("sale_day", sale_day("sale_date")).drop(
+                "sale_date", "received_at")
+        out = f"{typed_root.rstrip('/')}/{folder}"
+        table.write.mode("errorifexists").parquet(out)
+        measure, day = measures[kind]
+        day = F.col(day) if day else F.lit(None).cast("date")
+        totals.append(
+            spark.read.schema(table.schema).parquet(out)
+            .groupBy(calendar_year(day).alias("Year"), calendar_month(day).alias("Month"))
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.sum(measure).cast("decimal(28,2)").alias("Total"))
+            .select(F.lit(folder).alias("dataset"), "Year", "Month", "row_count", "Total"))
+    return reduce(DataFrame.union, totals)
+
+
+def build_clean_sales(spark: SparkSession, sales: DataFrame, catalog: DataFrame,
+                      inventory: DataFrame, clean_out: str, quarantine_out: str) -> DataFrame:
+    """Writes the sales that reports can rely on, and the unusable ones to a quarantine table.
+
+    Of each transaction id the valid version counts: the latest arrival.  Its category is
+    repaired from the product where the typed one is wrong (see
+    :func:`tallyhouse.operators.clean.judged_sales`).  Versions without a readable day,
+    a quantity, a price or a category go to ``quarantine_out``, as stored, with the names
+    of what is missing; the others to ``clean_out``.  Neither may exist yet.  Returns
+    the clean table.
+    """
+    judged = materialized(judged_sales(sales, catalog, inventory), "judged-sales")
+    usable = F.size("missing") == 0
+    judged.where(usable).select(
+        "transaction_id", "customer_id", "category_key", "product_name", "quantity", "price",
+        "sale_day").write.mode("errorifexists").parquet(clean_out)
+    judged.where(~usable).select(*sales.columns, "missing").write.mode("errorifexists").parquet(
+        quarantine_out)
+    return spark.read.parquet(clean_out)
+
+
 def merge_sales(spark: SparkSession, target_root: str, batch: DataFrame,
                 compact_after: int = 8) -> DataFrame:
     """Merges a batch of sale records into the current-sales table at ``target_root``.
@@ -348,8 +405,10 @@ def current_sales(spark: SparkSession, target_root: str) -> DataFrame:
 
 
 __all__ = [
+    "build_clean_sales",
     "build_raw_datasets",
     "current_sales",
+    "import_raw_datasets",
     "ingest_sales",
     "merge_sales",
     "publish_reports",

@@ -5,10 +5,19 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.plans import catalog, expenses, files, inventory, sales, streams
+from tallyhouse.plans import (
+    catalog,
+    customers,
+    expenses,
+    files,
+    inventory,
+    products,
+    sales,
+    streams,
+)
 from tests.oracle import check
 
-MODULES = (sales, expenses, inventory, catalog, files, streams)
+MODULES = (sales, expenses, inventory, catalog, customers, products, files, streams)
 FRAGMENTS = {"SALE_DAY_SQL", "FOLDED_CATEGORY_SQL", "DATED_SALES_CTE", "LATEST_SALES_SQL"}
 
 
