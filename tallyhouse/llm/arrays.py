@@ -8,9 +8,10 @@ runs share a fingerprint with a chance of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -109,16 +110,53 @@ def mixed(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and of its inverse."""
+# Powers for texts of up to this size are kept; longer texts get their own.
+_KEPT_POWERS = 1 << 20
+_power_tables: list[np.ndarray] = []
 
-    def powers(base: int) -> np.ndarray:
-        factors = np.full(size, base, np.uint64)
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of an odd base modulo 2**64, and of its inverse, ``size`` of them at least."""
+
+    def powers(base: int, count: int) -> np.ndarray:
+        factors = np.full(count, base, np.uint64)
         factors[0] = 1
-        return np.cumprod(factors)
+        return np.cumprod(factors, out=factors)
+
+    bases = int(_BASE), pow(int(_BASE), -1, 1 << 64)
+    if size > _KEPT_POWERS:
+        return [powers(base, size) for base in bases]
+    if not _power_tables:
+        _power_tables.extend(powers(base, _KEPT_POWERS) for base in bases)
+    return _power_tables
+
+
+def give_back_memory() -> None:
+    """Returns freed memory to the machine.
+
+    Spark keeps Python workers for later tasks, and an allocator would keep what the largest
+    of their batches needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim is not None:
+        trim(0)
+
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def tidy(task: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``task`` over the batches of a partition, which gives its memory back at the end."""
+
+    @wraps(task)
+    def run(batches: Batches) -> Batches:
+        try:
+            yield from task(batches)
+        finally:
+            give_back_memory()
 
-    return powers(int(_BASE)), powers(pow(int(_BASE), -1, 1 << 64))
+    return run
 
 
 class Fingerprints:
@@ -126,8 +164,7 @@ class Fingerprints:
 
     def __init__(self, data: np.ndarray):
         values = BYTE_VALUES[data] if data.dtype == np.uint8 else mixed(data)
-        size = 1 << max(10, int(len(data)).bit_length())
-        self._power, self._inverse = _powers(size)
+        self._power, self._inverse = _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values * self._power[: len(data)], out=self._sums[1:])
 

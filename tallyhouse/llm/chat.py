@@ -10,7 +10,8 @@ The template writes each turn as
 
 Control strings inside roles and texts, those of this template and of other common
 ones, get a backslash after their first character (one more if they have some), so
-they are plain text to any reader and can be restored exactly.
+they are plain text to any reader and can be restored exactly.  So does the end of the
+mark in a role.
 """
 
 from __future__ import annotations
@@ -46,6 +47,38 @@ def restored(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "$1$2$3")
 
 
+def _role_head(role: Column) -> Column:
+    """The mark that opens a turn.  The role can't end it early."""
+    name = F.regexp_replace(escaped(F.coalesce(role, F.lit(""))), r"\|(\\*)>", r"|$1\\>")
+    return F.concat(F.lit("<|"), name, F.lit("|>"))
+
+
+def _role_of(name: Column) -> Column:
+    """The role that ``_role_head`` was given."""
+    return restored(F.regexp_replace(name, r"\|(\\*)\\>", "|$1>"))
+
+
+def _joined_texts(pieces: Column) -> Column:
+    """Pieces (mark, text), where texts that follow each other are one.
+
+    A control string may begin in one part of a turn and end in the next.
+    """
+    kind = "struct<mark: string, text: string>"
+
+    def joined(done: Column, piece: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        together = F.struct(
+            F.lit(None).cast("string").alias("mark"), F.concat(last["text"], piece["text"]).alias("text")
+        )
+        both = (F.size(done) > 0) & last["mark"].isNull() & piece["mark"].isNull()
+        before = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(both, F.concat(before, F.array(together))).otherwise(
+            F.concat(done, F.array(piece))
+        )
+
+    return F.aggregate(pieces, F.array().cast(f"array<{kind}>"), joined)
+
+
 def text_parts(text: Column) -> Column:
     """A turn's parts when it is only text; NULL is an empty text."""
     names = ("uri", "string"), ("width", "int"), ("height", "int"), ("duration_ms", "bigint")
@@ -89,15 +122,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
 
-    def shown(part: Column, index: Column) -> Column:
+    def piece(part: Column, index: Column) -> Column:
         place = F.concat_ws(".", F.col("at"), index)
         mark = F.concat(F.lit("<|"), part["type"], F.lit(":"), place, F.lit("|>"))
-        return F.when(part["type"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
-            F.coalesce(mark, F.lit(""))
+        is_text = F.coalesce(part["type"] == "text", F.lit(False))
+        return F.struct(
+            F.when(~is_text, F.coalesce(mark, F.lit(""))).alias("mark"),
+            F.when(is_text, F.coalesce(part["text"], F.lit(""))).alias("text"),
         )
 
-    text = F.array_join(F.transform(parts, shown), "")
-    head = F.concat(F.lit("<|"), escaped(F.coalesce("role", F.lit(""))), F.lit("|>"))
+    pieces = _joined_texts(F.transform(parts, piece))
+    text = F.array_join(F.transform(pieces, lambda p: F.coalesce(p["mark"], escaped(p["text"]))), "")
+    head = _role_head(F.col("role"))
     others = F.filter(parts, lambda part: part["type"] != "text")
     written = numbered.select(
         "conv_id",
@@ -142,7 +178,7 @@ def read_formatted(formatted: DataFrame) -> DataFrame:
 
     def turn(piece: Column) -> Column:
         return F.struct(
-            restored(F.regexp_extract(piece, r"(?s)^<\|(.*?)\|>", 1)).alias("role"),
+            _role_of(F.regexp_extract(piece, r"(?s)^<\|(.*?)\|>", 1)).alias("role"),
             restored(F.regexp_extract(piece, r"(?s)^<\|.*?\|>(.*)$", 1)).alias("text"),
         )
 

@@ -5,9 +5,10 @@ begin a sentence) and units (after a number) become typed placeholders, other wo
 lower case.  Windows of template words are joined by their fingerprints; a window grows
 until it has enough words besides names and numbers.  An item too short for any window is
 searched for as a whole, with its own words and numbers.  A document holds
-an item when one place in it has enough of the item's windows, and when each name and
-each number of the item corresponds to one value there.  An item may use the same number
-for different things, so numbers and units are told apart by their places in the item.
+an item when one place in it has enough of the item's windows, and when each name, unit and
+number of the item corresponds to one value there, and each name there to one of the item.
+An item may use the same number for different things, so numbers are told apart by the word
+that follows them, too.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from tallyhouse.llm.arrays import (
     NOT_ALPHANUMERIC,
     Fingerprints,
     byte_set,
+    mixed,
     runs,
     text_blocks,
+    tidy,
 )
 from tallyhouse.llm.keyfilter import key_filter, may_contain, without
 from tallyhouse.llm.tables import stored
@@ -36,7 +39,7 @@ WINDOW_WORDS = 8
 MIN_FIXED_WORDS = 5
 # A document holds an item when it has this share of the item's windows ...
 MIN_SHARE = 0.5
-# ... and this share of the pairs of placeholder values are one to one.
+# ... and this share of the pairs of placeholder values fit each other.
 MIN_CONSISTENT = 0.9
 # Windows belong to one occurrence when the beginnings of the item that they point to are no
 # further apart than this, so that a name may be replaced by a longer one.
@@ -88,9 +91,12 @@ def _templates(
     within = end <= np.repeat(firsts[1:], np.diff(firsts))[first]
     first, end = first[within], end[within]
     windows = Fingerprints(words).of(first, end).view(np.int64)
+    # A number's role is its value with the word that follows.  Roles of names are odd.
+    following = np.append(words[1:], np.zeros(1, np.uint64))[: len(words)]
+    following[firsts[1:][firsts[1:] > 0] - 1] = 0
+    roles = np.where(number, mixed(values + mixed(following)), values) & ~np.uint64(1)
+    roles = (roles | (name & ~number & ~unit)).view(np.int64)
     values = values.view(np.int64)
-    places = np.arange(len(values)) - np.repeat(firsts[:-1], np.diff(firsts))
-    roles = np.where(number | unit, places, values)
     return first, end, windows, values, slot, roles, firsts
 
 
@@ -109,8 +115,8 @@ def template_windows(
     texts: DataFrame, key: str, only: np.ndarray | None = None, lengths: tuple[int, ...] = ()
 ) -> DataFrame:
     """Rows of ``key``, at (first word), template (the window's fingerprint), slots (the values
-    behind its placeholders), roles (what each one stands for: a name, or the place of a number
-    or unit) and whole (the number of words of a text that is compared as a whole, else 0).
+    behind its placeholders), roles (what each one stands for: a name or unit, or a number
+    and the word after it) and whole (the number of words of a text that is compared as a whole, else 0).
 
     With a key filter ``only``, just the windows that may be in it, and instead of whole texts
     all stretches of the given ``lengths`` in words.
@@ -155,7 +161,7 @@ def template_windows(
                 )
 
     kind = texts.schema[key].dataType.simpleString()
-    return texts.select(key, "text").mapInArrow(windows, f"{key} {kind}, {_SCHEMA}")
+    return texts.select(key, "text").mapInArrow(tidy(windows), f"{key} {kind}, {_SCHEMA}")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -193,7 +199,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"),
         )
     )
-    one_to_one = F.size(F.array_distinct("slots.roles")) >= MIN_CONSISTENT * F.size("slots")
+    names = F.filter("slots", lambda s: s["roles"] % 2 != 0)
+    one_to_one = (F.size(F.array_distinct("slots.roles")) >= MIN_CONSISTENT * F.size("slots")) & (
+        F.size(F.array_distinct(F.transform(names, lambda s: s["own"]))) >= MIN_CONSISTENT * F.size(names)
+    )
     exact = F.forall("slots", lambda s: s["slots"] == s["own"])
     return (
         occurrences.join(total, F.col("item_id").eqNullSafe(F.col("item")))

@@ -30,9 +30,12 @@ MARKS = frozenset(
     " notice notices pagination popup promo related replies respond search share sharing sidebar"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
-# Words that may stand with these in one name.  With any other word, as in no-sidebar or
-# with-comments, a name tells about the layout of the element that holds the article.
+# Words that may stand with these in one name.  With any other word, as in left-sidebar or
+# user-comments, a name counts only on pages whose article has an element of its own, since
+# the name may as well tell about the layout of the element that holds the article.
 PLACES = frozenset("area bar block bottom box container inner list page section site slot top wrapper".split())
+# With one of these, a name tells what an element has or lacks, not what it is.
+LAYOUT = frozenset("has hide no non show with without".split())
 # These stand beside the article only when they stand outside it.
 PAGE_HEADERS = frozenset(["header", "masthead"])
 ARTICLES = frozenset(["article", "main"])
@@ -59,6 +62,16 @@ def _is_marked(names: list[str], marks: frozenset[str]) -> bool:
     return any(words & marks and words <= marks | PLACES for words in parts)
 
 
+def _may_be_marked(names: list[str], in_article: bool) -> bool:
+    """Whether a name has a mark among other words; in the article, only as its last word."""
+    for words in map(_PARTS.findall, names):
+        if in_article and LAYOUT.isdisjoint(words) and words and words[-1] in MARKS:
+            return True
+        if not in_article and not MARKS.isdisjoint(words):
+            return True
+    return False
+
+
 class PageLines(HTMLParser):
     """Collects ``lines``: (text, tags, region) in page order."""
 
@@ -70,6 +83,7 @@ class PageLines(HTMLParser):
         self._ended: list[tuple[list[tuple[str, tuple[int, ...]]], int, int]] = []
         self._marks = _NEVER
         self._holders: set[int] = set()  # marks of elements that turned out to hold the article
+        self._unsure: set[int] = set()  # marks that count only if the page has an article element
         self._has_article = False
         self._tags = 0
         self._regions = 0
@@ -79,7 +93,8 @@ class PageLines(HTMLParser):
             self._ended.append((self._text, self._tags, self._open[-1][2] if self._open else 0))
             self._text, self._tags = [], 0
 
-    def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+        """Whether an element stands beside the article; None if that depends on the page."""
         if tag in LEFT_OUT:
             return True
         names = [tag] if tag == "header" else []
@@ -91,7 +106,9 @@ class PageLines(HTMLParser):
         if tag in ("html", "body") or not names:
             return False
         in_article = any(name in ARTICLES for name, _, _ in self._open)
-        return _is_marked(names, MARKS) or (not in_article and _is_marked(names, PAGE_HEADERS))
+        if _is_marked(names, MARKS) or (not in_article and _is_marked(names, PAGE_HEADERS)):
+            return True
+        return None if _may_be_marked(names, in_article) else False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -119,12 +136,13 @@ class PageLines(HTMLParser):
         if _NEVER not in out and (tag == "main" or first):
             self._has_article = True
             self._holders.update(out)
-        elif beside:
-            if tag in LEFT_OUT and tag != "form":
-                out += (_NEVER,)
-            else:
-                self._marks += 1
-                out += (self._marks,)
+        elif tag in LEFT_OUT and tag != "form":
+            out += (_NEVER,)
+        elif beside is not False:
+            self._marks += 1
+            out += (self._marks,)
+            if beside is None:
+                self._unsure.add(self._marks)
         self._open.append((tag, out, region))
 
     def handle_endtag(self, tag: str) -> None:
@@ -144,8 +162,9 @@ class PageLines(HTMLParser):
         super().close()
         self._end_line()
         before = 0
+        ignored = self._holders if self._has_article else self._holders | self._unsure
         for pieces, tags, region in self._ended:
-            kept = (piece for piece, out in pieces if self._holders.issuperset(out))
+            kept = (piece for piece, out in pieces if ignored.issuperset(out))
             text = " ".join("".join(kept).split())
             before += tags
             if text:

@@ -31,10 +31,11 @@ from tallyhouse.llm.arrays import (
     owners,
     runs,
     text_blocks,
+    tidy,
     word_windows,
 )
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.keyfilter import key_filter, may_contain, without
+from tallyhouse.llm.keyfilter import key_filter, may_contain, may_match
 from tallyhouse.llm.tables import stored
 
 SHINGLE_WORDS = 5
@@ -202,7 +203,7 @@ def candidate_pairs(nodes: DataFrame, similar_percent: int) -> DataFrame:
         nodes.select(trees, "sketch", "node")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(search, kind),
+        .mapInArrow(tidy(search), kind),
         "forest-neighbours",
     )
     # At most eight rows of each range, so one task holds them whatever the corpus.
@@ -211,7 +212,7 @@ def candidate_pairs(nodes: DataFrame, similar_percent: int) -> DataFrame:
         .select("tree", "order", "sketch", "node")
         .coalesce(1)
         .sortWithinPartitions(*order)
-        .mapInArrow(search, kind)
+        .mapInArrow(tidy(search), kind)
     )
     return found.union(across).where("a is not null").select("a", "b").distinct()
 
@@ -242,7 +243,7 @@ def candidate_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataF
 
     full = (
         docs.select(F.xxhash64("text").alias("text_print"), "text")
-        .mapInArrow(sets, "node bigint, shingles array<bigint>")
+        .mapInArrow(tidy(sets), "node bigint, shingles array<bigint>")
         .join(ends, "node", "left_semi")
         .dropDuplicates(["node"])
     )
@@ -322,19 +323,13 @@ def crowd_pairs(crowd: DataFrame, groups: DataFrame, similar_percent: int) -> Da
     ).distinct()
 
 
-def group_near_copies(docs: DataFrame, similar_percent: int = 85) -> DataFrame:
-    """The group of near copies that every document belongs to.
-
-    Documents are linked when intersection / union of their sets is at least
-    ``similar_percent``.  ``docs`` has doc_id and text; other columns are ignored.  Returns doc_id, n_shingles,
-    component_id (the smallest doc_id that links reach) and kept (doc_id is component_id).
-    A text without words, or a NULL one, has no shingles and is a group of its own.  Rows
-    without an id take part in links but never give a group its id; a group of only such
-    rows has none, and they are kept.  Rows that repeat an id are judged one by one.
+def _grouped(docs: DataFrame, similar_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches of all documents, and the smallest doc_id (component_id) and smallest node
+    (label) of the group of each node.
     """
     sketched = stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_print"), "text").mapInArrow(
-            _sketches,
+            tidy(_sketches),
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint,"
             " text_print bigint, node bigint, orders binary, sketch binary",
         ),
@@ -364,14 +359,31 @@ def group_near_copies(docs: DataFrame, similar_percent: int = 85) -> DataFrame:
         .groupBy("label")
         .agg(F.min("first_doc").alias("component_id"))
         .join(groups, "label")
-        .select(F.col("node").alias("of"), "component_id")
+        .select(F.col("node").alias("of"), "component_id", "label")
     )
     component = stored(
         nodes.join(smallest, F.col("node") == F.col("of"), "left").select(
-            "node", F.coalesce("component_id", "first_doc").alias("component_id")
+            "node",
+            F.coalesce("component_id", "first_doc").alias("component_id"),
+            F.coalesce("label", "node").alias("label"),
         ),
         "near-copy-groups",
     )
+    return sketched, component
+
+
+def group_near_copies(docs: DataFrame, similar_percent: int = 85) -> DataFrame:
+    """The group of near copies that every document belongs to.
+
+    Documents are linked when intersection / union of their sets is at least
+    ``similar_percent``.  ``docs`` has doc_id and text; other columns are ignored.  Returns
+    doc_id, n_shingles, component_id (the smallest doc_id that links reach) and kept (doc_id
+    is component_id).  A text without words, or a NULL one, has no shingles and is a group of
+    its own.  Rows without an id take part in links but never give a group its id; a
+    group of only such rows has none, and they are kept.  Rows that repeat an id are judged
+    one by one.
+    """
+    sketched, component = _grouped(docs, similar_percent)
     return (
         sketched.select("doc_id", "n_shingles", "node")
         .join(component, "node", "left")
@@ -387,7 +399,39 @@ def group_near_copies(docs: DataFrame, similar_percent: int = 85) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, similar_percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` that ``group_near_copies`` keeps, with their columns."""
-    groups = group_near_copies(docs, similar_percent)
-    copies = stored(groups.where(~F.col("kept")).select("doc_id").distinct(), "near-copies")
-    return without(docs, docs["doc_id"], copies)
+    """One row of ``docs`` for each group of near copies, with its columns.
+
+    The text with the smallest doc_id of a group stays (without ids, any one of them), in one
+    row however often it is repeated.  Texts are told apart by fingerprints, so it doesn't
+    matter whether ids are missing or stand for several texts.  Texts without words, and
+    NULL, are only copies of themselves.
+    """
+    sketched, component = _grouped(docs, similar_percent)
+    # Equal texts are combined before their groups meet, so a large group is no burden.
+    texts = (
+        sketched.join(component, "node", "left")
+        .groupBy(F.coalesce("label", "text_print").alias("label"), "text_print")
+        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("rows"))
+    )
+    place = F.struct(F.col("first_doc").isNull().alias("unnamed"), "first_doc", "text_print")
+    best = texts.groupBy(F.col("label").alias("of")).agg(F.min(place).alias("best"))
+    stays = F.col("text_print") == F.col("best.text_print")
+    copies = stored(
+        texts.join(best, F.col("label") == F.col("of"))
+        .where(~stays | (F.col("rows") > 1))
+        .select("text_print", stays.alias("stays")),
+        "near-copies",
+    )
+    # Rows without copies stay where they are.
+    print_of_text = F.xxhash64(docs["text"])
+    suspect = may_match(key_filter(copies, F.col("text_print")), print_of_text)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    once = (
+        docs.where(suspect)
+        .select(print_of_text.alias("print"), F.col("doc_id").alias("id"), row.alias("row"))
+        .join(copies.where("not stays"), F.col("print") == F.col("text_print"), "left_anti")
+        .groupBy("print")
+        .agg(F.min_by("row", F.struct(F.col("id").isNull(), "id")).alias("row"))
+        .select("row.*")
+    )
+    return docs.where(~suspect).union(once)

@@ -12,6 +12,7 @@ neither texts nor the dictionary are shuffled or broadcast whole.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -20,18 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Fingerprints, text_blocks
+from tallyhouse.llm.arrays import Fingerprints, text_blocks, tidy
 from tallyhouse.llm.token_files import certain_cuts, opened_folder
 from tallyhouse.sources.workspace import new_folder
 
 # Longer words are cut after this many bytes, and the parts encoded one by one.
 LONGEST_WORD = 192
+# A piece whose rank is r is taken to have a probability in proportion to 1 / (r + this).
+RANKS_BEFORE = 1000
 # A character without a piece costs this much more than the rarest piece.
 UNKNOWN_COST = 10.0
 # The lattices of a few words take much more room than the words, so they are dealt out
 # over this many times as many tasks as Spark's other shuffles.
 LATTICE_SPREAD = 8
-_BLOCK = 1 << 20
+_BLOCK = 1 << 19
 
 
 class Pieces:
@@ -47,7 +50,13 @@ class Pieces:
             raise ValueError(f"{path} has no piece for every byte")
         self.first_byte = byte_ids[0]
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.rows = [(model.id_to_piece(i).replace("\u2581", " "), i, model.get_score(i)) for i in plain]
+        scores = [model.get_score(i) for i in plain]
+        if all(score == int(score) for score in scores):
+            # Ranks of merges, which can't be added up.  The pieces of a language are about
+            # as frequent as these.
+            scores = [-math.log(RANKS_BEFORE - score) for score in scores]
+        texts = [model.id_to_piece(i).replace("\u2581", " ") for i in plain]
+        self.rows = list(zip(texts, plain, scores))
         self.longest = max(len(piece) for piece, _, _ in self.rows)
         self.unknown_score = min(score for _, _, score in self.rows) - UNKNOWN_COST
         texts = [b""] * len(ids)
@@ -219,9 +228,9 @@ def write_dictionary(encoded: DataFrame, folder: str, pieces: Pieces, ranges: in
                     out.write(data)
             yield pa.RecordBatch.from_pydict({"part": [part], "name": [name]})
 
-    encoded.mapInArrow(keyed, "part bigint, print bigint, ids binary").repartition(
+    encoded.mapInArrow(tidy(keyed), "part bigint, print bigint, ids binary").repartition(
         ranges, "part"
-    ).mapInArrow(write, "part bigint, name string").write.parquet(f"{folder}/parts")
+    ).mapInArrow(tidy(write), "part bigint, name string").write.parquet(f"{folder}/parts")
 
 
 class Dictionary:
@@ -267,7 +276,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     pieces = Pieces(model)
     folder = new_folder(spark, "piece-dictionary")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words = docs.select("text").mapInArrow(_distinct_words, "word string")
+    words = docs.select("text").mapInArrow(tidy(_distinct_words), "word string")
     write_dictionary(encode_words(words, pieces), folder, pieces, ranges)
     names = {row["part"]: row["name"] for row in spark.read.parquet(f"{folder}/parts").collect()}
     sizes, letters, dtype = pieces.sizes, pieces.data, pieces.dtype
@@ -305,7 +314,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {kind}, n_pieces bigint, pieces array<int>, restored boolean"
+        tidy(encode), f"doc_id {kind}, n_pieces bigint, pieces array<int>, restored boolean"
     )
 
 

@@ -23,6 +23,7 @@ from tallyhouse.llm.arrays import (
     NEW_LINE,
     WHITE_SPACE,
     Fingerprints,
+    give_back_memory,
     mixed,
     owners,
     repeats,
@@ -102,7 +103,9 @@ def text_measures(text: Column) -> Column:
     """``measure_texts`` of a string column, as a struct column."""
 
     def measured(column: pa.Array) -> pa.Array:
-        return measure_texts(column)
+        found = measure_texts(column)
+        give_back_memory()
+        return found
 
     return F.arrow_udf(measured, _SCHEMA)(text)
 

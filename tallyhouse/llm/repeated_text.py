@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Fingerprints, mixed, text_blocks
+from tallyhouse.llm.arrays import Fingerprints, give_back_memory, mixed, text_blocks, tidy
 from tallyhouse.llm.keyfilter import key_filter, may_contain, may_match
 from tallyhouse.llm.tables import stored
 
@@ -245,9 +245,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     texts = _keyed(docs)
     place = "head", "span", "doc_id", "at"
     spans = stored(
-        texts.mapInArrow(_suffixes, "head bigint, span bigint, doc_id bigint, at int, n int")
+        texts.mapInArrow(tidy(_suffixes), "head bigint, span bigint, doc_id bigint, at int, n int")
         .repartitionByRange(*place)
-        .mapInArrow(_sorted_bucket, "doc_id bigint, at int, n int, again boolean"),
+        .mapInArrow(tidy(_sorted_bucket), "doc_id bigint, at int, n int, again boolean"),
         "repeated-spans",
     )
 
@@ -257,7 +257,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     key = F.arrow_udf(place_key, "bigint")("doc_id", "at")
     unsure = spans.where(~F.col("again")).select(key.alias("place"))
     strings = texts.mapInArrow(
-        _strings_of(key_filter(unsure, F.col("place"))), "string bigint, doc_id bigint, at int, to int"
+        tidy(_strings_of(key_filter(unsure, F.col("place")))),
+        "string bigint, doc_id bigint, at int, to int",
     )
     strings = stored(strings, "unsure-strings")
     kind = "string bigint, doc_id bigint, at int, again boolean"
@@ -265,7 +266,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         strings.where("string is not null")
         .select("string", "doc_id", "at")
         .repartitionByRange("string", "doc_id", "at")
-        .mapInArrow(_repeated_strings, kind),
+        .mapInArrow(tidy(_repeated_strings), kind),
         "repeated-strings",
     )
     # A bucket's first string may have occurred in the bucket before.  Two rows of each
@@ -292,14 +293,42 @@ def _kept_bytes(data: np.ndarray, ranges: list[dict] | None) -> tuple[np.ndarray
     return ~gone, int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
 
 
-def _with_ranges(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ranges.  Only documents that may have some are shuffled."""
-    ranges = stored(repeated_ranges(docs), "repeated-ranges").withColumnRenamed("doc_id", "of")
-    key = F.coalesce(docs["doc_id"].cast("bigint"), F.lit(-(1 << 63)).cast("bigint"))
+def _with_ranges(texts: DataFrame) -> DataFrame:
+    """``texts`` (doc_id, text, row) with the column ranges.
+
+    Only documents that may have some are shuffled.
+    """
+    ranges = stored(repeated_ranges(texts), "repeated-ranges").withColumnRenamed("doc_id", "of")
+    key = F.coalesce(texts["doc_id"].cast("bigint"), F.lit(-(1 << 63)).cast("bigint"))
     found = may_match(key_filter(ranges, F.col("of")), key)
     none = F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges")
-    joined = docs.where(found).join(ranges, key == ranges["of"], "left").drop("of")
-    return joined.union(docs.where(~found).select("*", none))
+    joined = texts.where(found).join(ranges, key == ranges["of"], "left").drop("of")
+    return joined.union(texts.where(~found).select("*", none))
+
+
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """Rows of doc_id, text and row (all columns), where no id stands for several texts.
+
+    Missing ids, and ids that rows with different texts share, give way to fingerprints of id
+    and text beyond all usual ids, so these documents come last.
+    """
+    text_print = F.xxhash64("text")
+    shared = stored(
+        docs.where("doc_id is not null")
+        .groupBy(F.col("doc_id").cast("bigint").alias("shared"))
+        .agg(F.min(text_print).alias("least"), F.max(text_print).alias("most"))
+        .where("least != most")
+        .select("shared"),
+        "shared-ids",
+    )
+    own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1).bitwiseOR(F.lit(1 << 62))
+    doc_id = F.col("doc_id").cast("bigint")
+    unclear = doc_id.isNull()
+    if not shared.isEmpty():
+        # A few other ids may give way, too, which changes no more than their order.
+        unclear |= may_match(key_filter(shared, F.col("shared")), doc_id)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    return docs.select(F.when(unclear, own).otherwise(doc_id).alias("doc_id"), "text", row)
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:
@@ -325,6 +354,7 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
                     "kept_sha256": hashlib.sha256(rest.tobytes()).hexdigest(),
                 }
             )
+        give_back_memory()
         return pa.array(rows, pa.struct(list(zip(names, kinds))))
 
     names = "n_bytes", "n_removed", "n_spans", "kept_sha256"
@@ -340,17 +370,24 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages in its texts, with the same columns.
 
     A character goes when any of its bytes does.  Documents of which nothing is left go.
+    Rows with equal id and text are one document.  Rows without an id, or with different
+    texts under one id, are documents of their own that come after the others.
     """
 
     def cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = []
-        for one, gone in zip(text.to_pylist(), ranges.to_pylist()):
-            if one and gone:
+        for one, gone in zip(text, ranges):
+            one = one.as_py()
+            if one and gone.is_valid:
                 data = np.frombuffer(one.encode(), np.uint8)
-                one = data[_kept_bytes(data, gone)[0]].tobytes().decode(errors="ignore")
+                one = data[_kept_bytes(data, gone.as_py())[0]].tobytes().decode(errors="ignore")
             rows.append(one)
+        give_back_memory()
         return pa.array(rows, pa.string())
 
     rest = F.arrow_udf(cut, "string")("text", "ranges")
-    columns = [rest.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return _with_ranges(docs).select(*columns).where("text is null or text != ''")
+    left = _with_ranges(_with_own_ids(docs)).select("row", rest.alias("text"))
+    columns = [
+        F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns
+    ]
+    return left.where("text is null or text != ''").select(*columns)
