@@ -2,6 +2,10 @@
 
 ``STAGES`` names the steps in order.  Each takes ``(spark, docs, tables_dir)`` and returns
 the next step's documents; the last one returns the encoded corpus.
+
+Documents have doc_id, text, lang and source, and any other columns.  Rows that repeat a
+text, with the same id or another, count once.  A NULL or empty text is dropped by the quality
+rules.  Missing ids, and ids that stand for several texts, are kept as they are.
 """
 
 from __future__ import annotations
@@ -29,8 +33,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def cut_repeated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that occur earlier in the corpus."""
+    """Documents without passages that occur earlier in the corpus; n_chars follows, if given."""
     cut = repeated_text.cut_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
