@@ -37,13 +37,48 @@ _GPL_TERMS = (
     "free software you can redistribute it and/or modify it under the terms of the GNU General"
     " Public License as published by the Free Software Foundation ((either)) version {version}"
     " ((of the License)) ((or (at your option) any later version))"
-    " (({{1-12}} distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without"
+    " (({{1-6}} distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without"
     " even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU"
     " General Public License for more details))"
 )
 
+
+def _gnu_terms(version: str, kind: str = "") -> str:
+    """The notice of a GNU license; its kind is Lesser or Affero, if any."""
+    named = _GPL_TERMS.replace("GNU General", f"GNU {kind} General") if kind else _GPL_TERMS
+    return named.replace("{version}", version)
+
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    " provided that the following conditions are met: ((1)) Redistributions of source code must"
+    " retain the above copyright notice, this list of conditions and the following disclaimer. ((2))"
+    " Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided"
+    " with the distribution."
+)
+_BSD_NAMES = (
+    " ((3)) Neither the name of {{1-12}} nor the names of ((its)) {{0-6}} contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written"
+    " permission."
+)
+_BSD_WARRANTY = (
+    " THIS SOFTWARE IS PROVIDED BY {{1-12}} AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT"
+    " NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE"
+    " ARE DISCLAIMED. IN NO EVENT SHALL {{1-12}} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,"
+    " SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF"
+    " SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER"
+    " CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING"
+    " NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF"
+    " THE POSSIBILITY OF SUCH DAMAGE"
+)
+
 # Label -> notices.  Every template begins with at least two fixed words.
 TEMPLATES = {
+    "agpl-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        _gnu_terms("3", "Affero"),
+    ],
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0 ((the License; you may not use {{1-3}} except"
         " in compliance with the License. You may obtain a copy of the License at {{1-12}} Unless"
@@ -52,17 +87,37 @@ TEMPLATES = {
         " express or implied. See the License for the specific language governing permissions and"
         " limitations under the License))",
     ],
+    "bsd-2-clause": [_BSD_CONDITIONS + _BSD_WARRANTY],
+    "bsd-3-clause": [_BSD_CONDITIONS + _BSD_NAMES + _BSD_WARRANTY],
     "cc-by-4.0": [
         "licensed under ((a)) Creative Commons Attribution 4.0 ((International)) ((License))",
         "licensed under ((the)) CC BY 4.0 ((license))",
     ],
     "gpl-2.0": [
         "licensed under the GNU General Public License, version 2",
-        _GPL_TERMS.replace("{version}", "2"),
+        _gnu_terms("2"),
     ],
     "gpl-3.0": [
         "licensed under the GNU General Public License, version 3",
-        _GPL_TERMS.replace("{version}", "3"),
+        _gnu_terms("3"),
+    ],
+    "isc": [
+        "Permission to use, copy, modify, ((and)) ((or)) distribute this software for any purpose with"
+        " or without fee is hereby granted, provided that the above copyright notice and this"
+        " permission notice appear in all copies. THE SOFTWARE IS PROVIDED AS IS AND {{1-12}} DISCLAIMS"
+        " ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF"
+        " MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {{1-12}} BE LIABLE FOR ANY SPECIAL, DIRECT,"
+        " INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA"
+        " OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING"
+        " OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE",
+    ],
+    "lgpl-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        _gnu_terms("2.1", "Lesser"),
+    ],
+    "lgpl-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        _gnu_terms("3", "Lesser"),
     ],
     "mit-notice": [
         "released under the MIT License",
@@ -80,10 +135,14 @@ TEMPLATES = {
         " LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN"
         " CONNECTION WITH {{1-4}} OR THE USE OR OTHER DEALINGS IN {{1-4}}",
     ],
+    "mpl-2.0": [
+        "subject to the terms of the Mozilla Public License, v. 2.0 ((If a copy of the MPL was not"
+        " distributed with this file, You can obtain one at {{1-8}}))",
+    ],
 }
 
 # A text has begun an optional end when more than this many words of it match.
-BEGUN_WORDS = 4
+BEGUN_WORDS = 2
 
 MARKUP = re.compile(r"\(\(|\)\)|\{\{(\d+)-(\d+)\}\}|[^\W_]+")
 
@@ -160,10 +219,13 @@ class Automaton:
         return self._last in states or (matched is not None and matched <= BEGUN_WORDS)
 
 
+Templates = tuple[tuple[str, str], ...]
+
+
 @lru_cache(maxsize=1)
-def _compiled() -> tuple[list[tuple[str, list[int]]], list[tuple[str, Automaton]]]:
+def _compiled(templates: Templates) -> tuple[list[tuple[str, list[int]]], list[tuple[str, Automaton]]]:
     phrases = [(label, _word_prints(phrase.split())) for phrase, label in PHRASES.items()]
-    return phrases, [(label, Automaton(t)) for label, texts in TEMPLATES.items() for t in texts]
+    return phrases, [(label, Automaton(template)) for label, template in templates]
 
 
 def _places(words: np.ndarray, text_ends: np.ndarray, phrase: list[int]) -> np.ndarray:
@@ -175,9 +237,12 @@ def _places(words: np.ndarray, text_ends: np.ndarray, phrase: list[int]) -> np.n
     return at
 
 
-def scan_texts(column: pa.Array) -> pa.Array:
-    """Phrase places and template matches of every text, as a struct array."""
-    phrases, automata = _compiled()
+def scan_texts(column: pa.Array, templates: Templates) -> pa.Array:
+    """Phrase places and template matches of every text, as a struct array.
+
+    ``templates`` are pairs of a label and a notice.
+    """
+    phrases, automata = _compiled(templates)
     rows = []
     for _, data, starts in text_blocks(column):
         data = LOWER[data]
@@ -234,25 +299,29 @@ _SCHEMA = (
 )
 
 
-def license_scan(text: Column) -> Column:
+def license_scan(text: Column, templates: dict[str, list[str]] = TEMPLATES) -> Column:
     """``scan_texts`` of a string column, as a struct column."""
+    pairs = tuple((label, notice) for label, notices in templates.items() for notice in notices)
+    _compiled(pairs)  # a wrong template fails here, not in a task
 
     def scanned(column: pa.Array) -> pa.Array:
-        return scan_texts(column)
+        return scan_texts(column, pairs)
 
     return F.arrow_udf(scanned, f"struct<{_SCHEMA}>")(text)
 
 
-def label_documents(docs: DataFrame) -> DataFrame:
+def label_documents(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """License labels of every document.
 
+    ``templates`` gives the notices of each label; callers may add their own.
+
     Returns doc_id, n_words, n_base (places of the ``PHRASES``), first_word and
     last_word (the smallest and largest word index of a place, else NULL),
-    base_labels, labels (with those of accepted ``TEMPLATES``; sorted and joined
+    base_labels, labels (with those of accepted templates; sorted and joined
     by commas, empty if none) and score: 1 where a template accepts, 0.5 where a
     text only names a license, else 0.  A NULL text is empty.  Repeated ids give
     repeated rows; other columns are ignored.
     """
-    return docs.select("doc_id", license_scan(F.col("text")).alias("found")).select(
+    return docs.select("doc_id", license_scan(F.col("text"), templates).alias("found")).select(
         "doc_id", "found.*"
     )
