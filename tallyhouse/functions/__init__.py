@@ -8,6 +8,7 @@ from tallyhouse.functions.dates import (
     month_index,
     sale_day,
     utc_date,
+    utc_text,
 )
 from tallyhouse.functions.text import folded_key
 
@@ -22,4 +23,5 @@ __all__ = [
     "month_index",
     "sale_day",
     "utc_date",
+    "utc_text",
 ]

@@ -80,3 +80,13 @@ def utc_date(instant: str | Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session zone."""
     seconds = F.unix_seconds(_col(instant))
     return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
+def utc_text(instant: str | Column) -> Column:
+    """UTC date and time of a timestamp as text, such as ``2025-03-01T08:05:09.000120Z``."""
+    second = F.pmod(F.unix_seconds(_col(instant)), F.lit(86400))
+    micros = F.pmod(F.unix_micros(_col(instant)), F.lit(1_000_000))
+    text = F.format_string(
+        "%sT%02d:%02d:%02d.%06dZ", utc_date(instant).cast("string"),
+        F.floor(second / 3600), F.floor(second / 60) % 60, second % 60, micros)
+    return F.when(_col(instant).isNotNull(), text)

@@ -61,6 +61,13 @@ def stock_level_counts(inventory: DataFrame) -> DataFrame:
     )
 
 
+def counted_stock(inventory: DataFrame) -> DataFrame:
+    """Total counted stock per product name; NULL names are left out."""
+    return (inventory.where(F.col("product_name").isNotNull())
+            .groupBy("product_name")
+            .agg(F.sum("quantity").cast("bigint").alias("stock_quantity")))
+
+
 def product_stock_vs_sold(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     """Counted stock per stocked product name next to the units sold under that name.
 
@@ -68,9 +75,7 @@ def product_stock_vs_sold(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     hot product's many sale rows are combined map-side and the join sees
     one row per name on each side.
     """
-    stock = (inventory.where(F.col("product_name").isNotNull())
-             .groupBy("product_name")
-             .agg(F.sum("quantity").cast("bigint").alias("stock_quantity")))
+    stock = counted_stock(inventory)
     sold = (sales.where(F.col("product_name").isNotNull())
             .groupBy("product_name")
             .agg(F.sum("quantity").cast("bigint").alias("_sold")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SALE_VERSION_ORDER = ("received_at", "price", "quantity")
 
 
-def latest_per_key(df: DataFrame, key: str = "transaction_id",
+def latest_per_key(df: DataFrame, key: str | list[str] = "transaction_id",
                    order: tuple[str, ...] = SALE_VERSION_ORDER) -> DataFrame:
     """One row per ``key``: the row that is greatest by ``order``, NULL lowest.
 
@@ -20,7 +20,8 @@ def latest_per_key(df: DataFrame, key: str = "transaction_id",
     plus a second, map-side sort (struct buffers rule out hash aggregation),
     and measured slower since few keys have more than one version.
     """
-    rest = [c for c in df.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else key
+    rest = [c for c in df.columns if c not in keys and c not in order]
     ranking = [F.col(c).desc_nulls_last() for c in (*order, *rest)]
-    first = F.row_number().over(Window.partitionBy(key).orderBy(*ranking))
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
     return df.withColumn("_rank", first).where(F.col("_rank") == 1).drop("_rank")

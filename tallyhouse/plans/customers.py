@@ -1,10 +1,12 @@
-"""Queries about what customers buy together and when they come back."""
+"""Queries about customers: what they buy together, when they come back, what to offer them."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import baskets, cohorts
+from tallyhouse.operators import baskets, cohorts, recommend, segments
 from tallyhouse.plans.sql_parts import DATED_SALES_CTE
 from tallyhouse.sources.tables import read_table
 
@@ -51,3 +53,15 @@ SELECT CAST(first_month AS DATE) AS cohort_month,
 FROM placed JOIN sizes USING (first_month)
 GROUP BY first_month, active_month, size
 """
+
+
+def recommend_products(spark: SparkSession, tables_dir: str, as_of: date | str = "2025-10-01",
+                       n: int = 5) -> DataFrame:
+    """The products that each customer is most likely to buy next, best first."""
+    day = date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return recommend.recommend_products(read_table(spark, tables_dir, "vehicle_sales"), day, n)
+
+
+def segment_customers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """All customers in segments of similar buying behaviour."""
+    return segments.segment_customers(read_table(spark, tables_dir, "vehicle_sales"), k)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.inventory import counted_stock
 from tallyhouse.plans import expenses as expense_plans
 from tallyhouse.plans import sales as sales_plans
 from tallyhouse.sources.cluster import parallelism
@@ -16,6 +17,7 @@ from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming import expenses as expense_streams
 from tallyhouse.streaming import sales as sales_streams
+from tallyhouse.streaming import stock as stock_streams
 from tallyhouse.streaming.sources import run_to_end
 
 # State partitions for jobs whose state is a few dozen keys (months,
@@ -113,3 +115,38 @@ def stream_daily_sales_windowed(spark: SparkSession, tables_dir: str) -> DataFra
                                                   f"{root}/checkpoint", file_glob=glob,
                                                   state_partitions=SMALL_STATE_PARTITIONS))
     return sales_streams.read_daily_sales(spark, f"{root}/updates")
+
+
+def stream_low_stock_alerts(spark: SparkSession, tables_dir: str,
+                            counted_at: str = "2025-12-01T00:00:00Z") -> DataFrame:
+    """Products whose stock fell into the LOW band after the count, with the sale that did it."""
+    source, glob = stream_location(spark, tables_dir, "vehicle_sales")
+    root = new_folder(spark, "stream_stock")
+    stock = counted_stock(read_table(spark, tables_dir, "inventory_counts"))
+    rows = read_table(spark, tables_dir, "vehicle_sales").count()
+    run_to_end(stock_streams.low_stock_alerts(
+        spark, source, stock, f"{root}/levels", f"{root}/checkpoint", counted_at,
+        file_glob=glob, state_partitions=_state_partitions_for(spark, rows)))
+    return stock_streams.read_low_stock_alerts(spark, f"{root}/levels")
+
+
+STREAM_LOW_STOCK_ALERTS_SQL = """
+WITH stock AS (SELECT product_name, SUM(quantity) AS counted FROM inventory_counts
+               GROUP BY 1 HAVING SUM(quantity) >= 10),
+     firsts AS (SELECT * FROM (SELECT *, row_number() OVER (
+                    PARTITION BY transaction_id
+                    ORDER BY received_at, price DESC NULLS LAST, quantity DESC NULLS LAST,
+                             sale_date DESC NULLS LAST, product_category DESC NULLS LAST,
+                             product_name DESC NULLS LAST, customer_id DESC NULLS LAST) AS rn
+                FROM vehicle_sales) WHERE rn = 1),
+     followed AS (SELECT product_name, transaction_id, received_at,
+                         counted - SUM(COALESCE(quantity, 0)) OVER (
+                             PARTITION BY product_name ORDER BY received_at, transaction_id
+                             ROWS UNBOUNDED PRECEDING) AS stock_left
+                  FROM firsts JOIN stock USING (product_name)
+                  WHERE received_at >= TIMESTAMPTZ '2025-12-01T00:00:00Z')
+SELECT product_name, transaction_id, received_at AS alert_at,
+       CAST(stock_left AS BIGINT) AS stock_left
+FROM followed WHERE stock_left < 10
+QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY received_at, transaction_id) = 1
+"""

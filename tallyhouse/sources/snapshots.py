@@ -43,9 +43,16 @@ def _finished(spark: SparkSession, root: str) -> DataFrame | None:
     return recorded.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
 
 
-def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Rows of the highest batch: the latest complete snapshot (empty before the first)."""
+def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType,
+                         before: int | None = None) -> DataFrame:
+    """Rows of the highest batch: the latest complete snapshot (empty before the first).
+
+    With ``before``, of the highest batch below that number: what a batch that runs again
+    after a stop has to start from.
+    """
     finished = _finished(spark, root)
+    if finished is not None and before is not None:
+        finished = finished.where(F.col("batch_id") < before)
     last = None if finished is None else finished.orderBy(F.desc("batch_id")).first()
     if last is None:
         return spark.createDataFrame([], schema)

@@ -12,12 +12,14 @@ from tallyhouse.plans import (
     files,
     inventory,
     products,
+    profile,
     sales,
     streams,
 )
 from tests.oracle import check
 
-MODULES = (sales, expenses, inventory, catalog, customers, products, files, streams)
+MODULES = (sales, expenses, inventory, catalog, customers, products, files, profile,
+           streams)
 FRAGMENTS = {"SALE_DAY_SQL", "FOLDED_CATEGORY_SQL", "DATED_SALES_CTE", "LATEST_SALES_SQL"}
 
 
