@@ -156,10 +156,13 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     table = spark.createDataFrame(pieces.rows, "piece string, id int, score double")
     length = F.length("word")
     tasks = LATTICE_SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = words.repartition(tasks, "word").distinct()
-    begun = distinct.select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("begin"))
+    # Edges leave the join in order of these numbers, so grouping by them first needs hardly any
+    # sorting.
+    distinct = words.repartition(tasks, "word").distinct().withColumn(
+        "number", F.monotonically_increasing_id())
+    begun = distinct.select("number", "word", F.explode(F.sequence(F.lit(0), length - 1)).alias("begin"))
     size = F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - F.col("begin"))))
-    substrings = begun.select("word", "begin", size.alias("size")).withColumn(
+    substrings = begun.select("number", "word", "begin", size.alias("size")).withColumn(
         "piece", F.substring("word", F.col("begin") + 1, F.col("size"))
     )
     # The table has one row for each piece of the vocabulary file, so it is small.
@@ -173,7 +176,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
     )
     return (
-        edges.groupBy("word")
+        edges.groupBy("number", "word")
         .agg(F.collect_list(edge).alias("edges"))
         .select("word", _best_path(F.col("edges"), length).alias("ids"))
     )
