@@ -10,42 +10,59 @@ then one of the whole span of text whose strings share the anchor.
 Spark samples splitters and deals the suffixes out by ranges of these tokens and of
 their places, so that even one passage in every document spreads over many buckets.
 Each bucket is sorted by multikey quicksort.  Equal neighbours are spans that occurred
-before.  Where only parts of spans may be equal, which includes all suffixes that meet a
-bucket's boundary, their single strings are compared across the whole corpus.
+before.  Where only parts of spans may be equal, their single strings are compared across
+the whole corpus.  That concerns spans which also agree in the bytes on one side of the
+anchor, and all suffixes that meet a bucket's boundary.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Fingerprints, give_back_memory, mixed, text_blocks, tidy
+from tallyhouse.llm.arrays import (
+    Fingerprints,
+    give_back_memory,
+    mixed,
+    repeats,
+    text_blocks,
+    tidy,
+)
 from tallyhouse.llm.keyfilter import key_filter, may_contain, may_match
 from tallyhouse.llm.tables import stored
 
 LENGTH = 100
 ANCHOR_BYTES = 32
+# Every string holds at least this many bytes before its anchor's head, or after it.
+SIDE_BYTES = (LENGTH - ANCHOR_BYTES) // 2
 
 # Equal strings are combined among about this many, before they are shuffled.
 COMBINED_STRINGS = 800_000
 
+# A key filter of more places would let over 0.4% of all others through.
+PLACES_IN_FILTER = 4_000_000
+
 _PLACE_BITS = np.uint64(31)
 _PLACE = np.uint64((1 << 31) - 1)
 
+# The number of a span's strings and the short fingerprints of its two sides share one value.
+_COUNT_BITS, _SIDE_BITS = 8, 16
+
 
 def _anchored_spans(
     data: np.ndarray, starts: np.ndarray, prints: Fingerprints
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Spans of string starts that share an anchor: first and last start, and the two tokens."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of string starts that share an anchor: first and last start, and the anchor."""
     none = np.zeros(0, np.int64)
     size = len(data) - LENGTH + 1
     if size < 1:
-        return none, none, none, none
+        return none, none, none
     at = np.arange(len(data) - ANCHOR_BYTES + 1)
     heads = prints.of(at, at + ANCHOR_BYTES)
     # The anchor is the leftmost place with the least fingerprint: place in the low bits.
@@ -69,9 +86,43 @@ def _anchored_spans(
     ends = starts[full + 1] - LENGTH
     last[ends] = True
     first, last = np.flatnonzero(first), np.flatnonzero(last)
-    anchor = anchors[first]
+    return first, last, anchors[first]
+
+
+def _tokens(
+    first: np.ndarray, last: np.ndarray, anchor: np.ndarray, prints: Fingerprints
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two leading tokens of each span: of the anchor's first bytes, and of the span."""
+    heads = prints.of(anchor, anchor + ANCHOR_BYTES)
     spans = mixed(prints.of(first, last + LENGTH) + (anchor - first).astype(np.uint64))
-    return first, last, heads[anchor].view(np.int64), spans.view(np.int64)
+    return heads.view(np.int64), spans.view(np.int64)
+
+
+def _sizes(
+    first: np.ndarray, last: np.ndarray, anchor: np.ndarray, prints: Fingerprints
+) -> np.ndarray:
+    """Each span's number of strings, and short fingerprints of the bytes on both sides.
+
+    A side is 0 where no string of the span holds all of its bytes.
+    """
+    size, shift = last - first + 1, _COUNT_BITS
+    head_end = anchor + ANCHOR_BYTES
+    for begin, end in (anchor - SIDE_BYTES, anchor), (head_end, head_end + SIDE_BYTES):
+        held = np.flatnonzero((begin >= first) & (end <= last + LENGTH))
+        side = prints.of(begin[held], end[held]) % np.uint64((1 << _SIDE_BITS) - 1)
+        size[held] |= (side.astype(np.int64) + 1) << shift
+        shift += _SIDE_BITS
+    return size
+
+
+def _share_a_side(size: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Spans that agree on one side with another of their group; others share no string."""
+    shared = np.zeros(len(size), bool)
+    for shift in _COUNT_BITS, _COUNT_BITS + _SIDE_BITS:
+        side = (size >> shift) & ((1 << _SIDE_BITS) - 1)
+        held = np.flatnonzero(side)
+        shared[held] |= repeats((group[held] << _SIDE_BITS) | side[held])[1]
+    return shared
 
 
 def _place_keys(doc_ids: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -85,7 +136,9 @@ def _ids(batch: pa.RecordBatch, rows: slice) -> np.ndarray:
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, starts in text_blocks(batch.column("text")):
-            first, last, head, span = _anchored_spans(data, starts, Fingerprints(data))
+            prints = Fingerprints(data)
+            spans = _anchored_spans(data, starts, prints)
+            first, (head, span) = spans[0], _tokens(*spans, prints)
             text = np.searchsorted(starts, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
@@ -93,9 +146,9 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(span),
                     pa.array(_ids(batch, rows)[text]),
                     pa.array((first - starts[text]).astype(np.int32)),
-                    pa.array((last - first + 1).astype(np.int32)),
+                    pa.array(_sizes(*spans, prints)),
                 ],
-                ["head", "span", "doc_id", "at", "n"],
+                ["head", "span", "doc_id", "at", "size"],
             )
 
 
@@ -133,17 +186,19 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     new_span[1:] |= span[1:] != span[:-1]
     lead = np.flatnonzero(new_span)[np.cumsum(new_span) - 1]
     again = (doc_id != doc_id[lead]) | (at != at[lead])
-    # Suffixes with one head and several spans, and those whose head may go on in the next bucket.
+    size = table.column("size").to_numpy()[order]
+    # Different spans with one head that may have strings in common, and all whose head may
+    # go on in the next bucket.
     group = np.cumsum(new_head) - 1
-    spans = np.bincount(group, new_span)
-    spans[[0, -1]] = 2
-    unsure = new_span & (spans[group] > 1)
+    different = np.flatnonzero(new_span)
+    unsure = new_span & ((group == 0) | (group == group[-1]))
+    unsure[different] |= _share_a_side(size[different], group[different])
     chosen = again | unsure
     yield pa.RecordBatch.from_arrays(
         [
             pa.array(doc_id[chosen]),
             pa.array(at[chosen]),
-            pa.array(table.column("n").to_numpy()[order][chosen]),
+            pa.array((size[chosen] & ((1 << _COUNT_BITS) - 1)).astype(np.int32)),
             pa.array(again[chosen]),
         ],
         ["doc_id", "at", "n", "again"],
@@ -189,7 +244,7 @@ def _strings_of(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
             found: list[list[np.ndarray]] = [[], [], []]
             for rows, data, starts in text_blocks(batch.column("text")):
                 prints = Fingerprints(data)
-                first, last, _, _ = _anchored_spans(data, starts, prints)
+                first, last, _ = _anchored_spans(data, starts, prints)
                 text = np.searchsorted(starts, first, "right") - 1
                 ids = _ids(batch, rows)[text]
                 chosen = may_contain(wanted, _place_keys(ids, first - starts[text]))
@@ -245,7 +300,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     texts = _keyed(docs)
     place = "head", "span", "doc_id", "at"
     spans = stored(
-        texts.mapInArrow(tidy(_suffixes), "head bigint, span bigint, doc_id bigint, at int, n int")
+        texts.mapInArrow(
+            tidy(_suffixes), "head bigint, span bigint, doc_id bigint, at int, size bigint"
+        )
         .repartitionByRange(*place)
         .mapInArrow(tidy(_sorted_bucket), "doc_id bigint, at int, n int, again boolean"),
         "repeated-spans",
@@ -255,12 +312,19 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         return pa.array(_place_keys(ids.to_numpy(), at.to_numpy()))
 
     key = F.arrow_udf(place_key, "bigint")("doc_id", "at")
-    unsure = spans.where(~F.col("again")).select(key.alias("place"))
-    strings = texts.mapInArrow(
-        tidy(_strings_of(key_filter(unsure, F.col("place")))),
-        "string bigint, doc_id bigint, at int, to int",
-    )
-    strings = stored(strings, "unsure-strings")
+    unsure = spans.where(~F.col("again"))
+    # With very many places, the texts are read in portions that have a filter each.
+    portions = max(1, -(-unsure.count() // PLACES_IN_FILTER))
+    strings = []
+    for number in range(portions):
+        here = F.pmod(F.xxhash64("doc_id"), F.lit(portions)) == number
+        places = key_filter(unsure.where(here).select(key.alias("place")), F.col("place"))
+        strings.append(
+            texts.where(here).mapInArrow(
+                tidy(_strings_of(places)), "string bigint, doc_id bigint, at int, to int"
+            )
+        )
+    strings = stored(reduce(DataFrame.union, strings), "unsure-strings")
     kind = "string bigint, doc_id bigint, at int, again boolean"
     found = stored(
         strings.where("string is not null")

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -177,6 +178,31 @@ def test_repeated_passages(docs, empty, texts):
     assert repeated_text.measure_repeats(empty).count() == 0
 
 
+def test_filters_of_repeated_places_stay_selective(spark, docs, monkeypatch):
+    want = sorted(repeated_text.measure_repeats(docs).collect())
+    filled, make = [], repeated_text.key_filter
+
+    def counted(keys, key):
+        if keys.columns == ["place"]:
+            filled.append(keys.count())
+        return make(keys, key)
+
+    monkeypatch.setattr(repeated_text, "key_filter", counted)
+    monkeypatch.setattr(repeated_text, "PLACES_IN_FILTER", 5)
+    assert sorted(repeated_text.measure_repeats(docs).collect()) == want
+    assert len(filled) == -(-sum(filled) // 5) > 1
+
+
+def test_texts_that_share_a_short_phrase_are_not_compared():
+    phrase = "a phrase of some fifty bytes that many texts share"
+    rng = random.Random(8)
+    rows = [f"{rng.randbytes(90).hex()} {phrase} {rng.randbytes(90).hex()}" for _ in range(200)]
+    docs = pa.RecordBatch.from_pydict({"doc_id": range(200), "text": rows})
+    (found,) = repeated_text._sorted_bucket(repeated_text._suffixes(iter([docs])))
+    # only the bucket's two ends
+    assert found.num_rows == 2
+
+
 def test_multikey_order():
     rng = np.random.default_rng(3)
     keys = [rng.integers(0, 4, 500) for _ in range(3)] + [np.arange(500)]
