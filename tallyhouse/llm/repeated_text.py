@@ -206,8 +206,13 @@ def _sorted_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _combined(found: list[list[np.ndarray]]) -> pa.RecordBatch:
-    """Strings with their places, each string once; places of the others as ranges."""
+    """Strings with their places, each string once; places of the others as ranges.
+
+    Empties ``found``, so that its arrays don't stay beside the sorted ones.
+    """
     string, doc_id, at = map(np.concatenate, found)
+    for parts in found:
+        parts.clear()
     order = multikey_order([string, doc_id, at])
     new = np.ones(len(order), bool)
     new[1:] = string[order][1:] != string[order][:-1]
@@ -253,12 +258,13 @@ def _strings_of(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 at = np.repeat(first[chosen] - before, size) + np.arange(size.sum())
                 found[0].append(prints.of(at, at + LENGTH).view(np.int64))
                 found[1].append(np.repeat(ids[chosen], size))
-                found[2].append(at - np.repeat(starts[text][chosen], size))
+                found[2].append((at - np.repeat(starts[text][chosen], size)).astype(np.int32))
                 if sum(map(len, found[0])) >= COMBINED_STRINGS:
                     yield _combined(found)
-                    found = [[], [], []]
+                    give_back_memory()
             if found[0]:
                 yield _combined(found)
+            give_back_memory()
 
     return strings
 
