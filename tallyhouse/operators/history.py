@@ -22,8 +22,9 @@ def numbered_arrivals(sales: DataFrame) -> DataFrame:
     repeats the sale as it was has no version number.  These arrivals are kept, since a record
     that comes later with the same arrival time must still be compared with them.
     """
-    arrivals = latest_per_key(sales.select(*VEHICLE_SALES.fieldNames()),
-                              ["transaction_id", "received_at"], VALID_VERSION_ORDER[1:])
+    # Dealt by sale beforehand, the rows are shuffled once for all steps.
+    by_id = sales.select(*VEHICLE_SALES.fieldNames()).repartition("transaction_id")
+    arrivals = latest_per_key(by_id, ["transaction_id", "received_at"], VALID_VERSION_ORDER[1:])
     by_sale = Window.partitionBy("transaction_id")
     onwards = by_sale.orderBy("received_at")
     later = by_sale.orderBy(F.desc("received_at")).rowsBetween(Window.unboundedPreceding, -1)

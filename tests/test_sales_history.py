@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.history import numbered_arrivals
 from tallyhouse.operators.inventory import counted_stock
 from tallyhouse.operators.profile import profile_columns
 from tallyhouse.plans.history import add_to_history, sales_as_of
@@ -52,6 +53,13 @@ def test_history_does_not_depend_on_batches(spark, scratch, cuts):
     assert _told(history) == VERSIONS
 
 
+def test_history_shuffles_the_sales_once(spark, scratch):
+    sales(spark, ROWS).write.parquet(f"{scratch}/in")
+    numbered = numbered_arrivals(spark.read.parquet(f"{scratch}/in"))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_past_sales_stay_as_they_were(spark, scratch):
     early = [r for r in ROWS if r[4] <= at(3)]
     add_to_history(spark, scratch, sales(spark, early))
