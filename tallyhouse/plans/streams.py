@@ -25,12 +25,12 @@ from tallyhouse.streaming.sources import run_to_end
 # shuffle, so more partitions would only add per-batch tasks.
 SMALL_STATE_PARTITIONS = 2
 
-# Rows of deduplication state per state partition when sizing from the input.
-ROWS_PER_STATE_PARTITION = 2_000_000
+# Rows of state per state partition when sizing from the input.  A task sorts that many.
+ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 def _state_partitions_for(spark: SparkSession, rows: int) -> int:
-    """One state partition per couple of million rows, at least one per task slot."""
+    """One state partition per million rows, at least one per task slot."""
     return max(1, parallelism(spark), -(-rows // ROWS_PER_STATE_PARTITION))
 
 

@@ -25,6 +25,10 @@ LEVELS_SCHEMA = StructType([
 ])
 
 
+# Each task sorts the sales it reads by transaction, so it reads this much of a file at most.
+READ_BYTES = 32 << 20
+
+
 def low_stock_alerts(spark: SparkSession, source: str, stock: DataFrame, levels_root: str,
                      checkpoint: str, counted_at: datetime | str, low: int = ITEM_LIMITS[0],
                      file_glob: str | None = None, max_files_per_trigger: int | None = None,
@@ -41,6 +45,7 @@ def low_stock_alerts(spark: SparkSession, source: str, stock: DataFrame, levels_
     spark = stream_session(
         spark, state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(READ_BYTES))
     counted = F.lit(counted_at).cast("timestamp")
     watched = stock.where(F.col("stock_quantity") >= low).select(
         "product_name", F.col("stock_quantity").alias("in_stock"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.history import numbered_arrivals
 from tallyhouse.operators.inventory import counted_stock
 from tallyhouse.operators.profile import profile_columns
+from tallyhouse.plans import streams
 from tallyhouse.plans.history import add_to_history, sales_as_of
 from tallyhouse.schemas import INVENTORY_COUNTS, VEHICLE_SALES
 from tallyhouse.streaming import stock
@@ -116,6 +117,10 @@ def test_stock_alerts_survive_restarts(spark, scratch):
     assert got == [("a", 9, at(3), 9), ("e", 4, at(1, 6), 9)]
 
 
+def test_tasks_hold_a_million_transactions_at_most(spark):
+    assert streams._state_partitions_for(spark, 100_000_000) >= 100
+
+
 def test_a_batch_that_runs_again_changes_nothing(spark):
     levels = spark.createDataFrame([("a", 12, None, None, None)], stock.LEVELS_SCHEMA)
     sold = sales(spark, [(1, "a", 1, "1", at(1)), (2, "a", 2, "1", at(1, 1)),
