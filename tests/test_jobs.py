@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 
 from tallyhouse.operators import generate
 from tallyhouse.plans import jobs
+from tallyhouse.schemas import PRODUCT_CATALOG
+from tallyhouse.sources import csv_io
 from tallyhouse.sources.reports import read_report
 from tallyhouse.sources.tables import read_table
 
@@ -135,3 +139,18 @@ def test_ingest_never_replaces_existing_output(spark, sf0001, scratch):
     with pytest.raises(Exception, match="(?i)already exists"):
         jobs.ingest_sales(spark, sales.limit(1), f"{scratch}/typed", f"{scratch}/bad2")
     assert spark.read.parquet(f"{scratch}/typed").count() == sales.count()
+
+
+def _raw_datasets_in_small_parts(spark, root, monkeypatch):
+    """The outcome of writing 100 made-up rows per dataset, at most 5 in a part."""
+    monkeypatch.setattr(csv_io, "ROWS_IN_PART", 5)
+    catalog = spark.createDataFrame([("Cars", ["a", "b"])], PRODUCT_CATALOG)
+    categories = spark.createDataFrame([("Rent",)], "category STRING")
+    return jobs.build_raw_datasets(spark, catalog, categories, root, 100)
+
+
+def test_raw_datasets_come_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    outcome = _raw_datasets_in_small_parts(spark, f"{scratch}/raw", monkeypatch)
+    assert sorted(map(tuple, outcome.collect())) == [
+        ("expense_data", "ok", 100), ("inventory_data", "ok", 2), ("sales_data", "ok", 100)]
+    assert len(glob.glob(f"{scratch}/raw/sales_data/part-*")) >= 20
