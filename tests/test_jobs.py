@@ -154,3 +154,11 @@ def test_raw_datasets_come_in_parts_of_bounded_size(spark, scratch, monkeypatch)
     assert sorted(map(tuple, outcome.collect())) == [
         ("expense_data", "ok", 100), ("inventory_data", "ok", 2), ("sales_data", "ok", 100)]
     assert len(glob.glob(f"{scratch}/raw/sales_data/part-*")) >= 20
+
+
+def test_import_takes_every_part_of_a_dataset(spark, scratch, monkeypatch):
+    _raw_datasets_in_small_parts(spark, f"{scratch}/raw", monkeypatch)
+    totals = jobs.import_raw_datasets(spark, f"{scratch}/raw", f"{scratch}/typed")
+    rows = totals.groupBy("dataset").sum("row_count").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("expense_data", 100), ("inventory_data", 2), ("sales_data", 100)]
