@@ -363,21 +363,20 @@ def _kept_bytes(data: np.ndarray, ranges: list[dict] | None) -> tuple[np.ndarray
     return ~gone, int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
 
 
-def _with_ranges(texts: DataFrame) -> DataFrame:
-    """``texts`` (doc_id, text, row) with the column ranges.
+def _by_ranges(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` (doc_id, text and others) that may have ranges, with the column ranges; the rest.
 
-    Only documents that may have some are shuffled.
+    Only the first are shuffled.
     """
     ranges = stored(repeated_ranges(texts), "repeated-ranges").withColumnRenamed("doc_id", "of")
     key = F.coalesce(texts["doc_id"].cast("bigint"), F.lit(-(1 << 63)).cast("bigint"))
     found = may_match(key_filter(ranges, F.col("of")), key)
-    none = F.lit(None).cast(ranges.schema["ranges"].dataType).alias("ranges")
     joined = texts.where(found).join(ranges, key == ranges["of"], "left").drop("of")
-    return joined.union(texts.where(~found).select("*", none))
+    return joined, texts.where(~found)
 
 
 def _with_own_ids(docs: DataFrame) -> DataFrame:
-    """Rows of doc_id, text and row (all columns), where no id stands for several texts.
+    """Rows of doc_id, text and row (all columns but text), where no id stands for several texts.
 
     Missing ids, and ids that rows with different texts share, give way to fingerprints of id
     and text beyond all usual ids, so these documents come last.
@@ -397,7 +396,7 @@ def _with_own_ids(docs: DataFrame) -> DataFrame:
     if not shared.isEmpty():
         # A few other ids may give way, too, which changes no more than their order.
         unclear |= may_match(key_filter(shared, F.col("shared")), doc_id)
-    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("row")
     return docs.select(F.when(unclear, own).otherwise(doc_id).alias("doc_id"), "text", row)
 
 
@@ -431,9 +430,10 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
     kinds = pa.int64(), pa.int64(), pa.int64(), pa.string()
     kind = "struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string>"
     found = F.arrow_udf(measured, kind)("text", "ranges")
-    return _with_ranges(docs.select("doc_id", "text")).select("doc_id", found.alias("m")).select(
-        "doc_id", "m.*"
-    )
+    ranged, others = _by_ranges(docs.select("doc_id", "text"))
+    none = F.lit(None).cast(ranged.schema["ranges"].dataType).alias("ranges")
+    texts = ranged.union(others.select("*", none))
+    return texts.select("doc_id", found.alias("m")).select("doc_id", "m.*")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -455,8 +455,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         give_back_memory()
         return pa.array(rows, pa.string())
 
-    rest = F.arrow_udf(cut, "string")("text", "ranges")
-    left = _with_ranges(_with_own_ids(docs)).select("row", rest.alias("text"))
+    # If Spark took it for deterministic, the filter on empty texts below would cut them once more.
+    rest = F.arrow_udf(cut, "string").asNondeterministic()("text", "ranges")
+    # Most texts stay as they are, so only those with ranges are passed to Python.
+    ranged, others = _by_ranges(_with_own_ids(docs))
+    left = ranged.select("row", rest.alias("text")).union(others.select("row", "text"))
     columns = [
         F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns
     ]

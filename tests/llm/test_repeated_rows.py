@@ -60,3 +60,12 @@ def test_doubled_input_gives_the_same_corpus(spark, sf0001):
         results.append(kept(given))
         assert given.columns == docs.columns
     assert results[0] == results[1] and len(results[0]) > 50
+
+
+def test_only_texts_with_repeats_are_cut(spark):
+    passage = prose(8, 40)
+    docs = table(spark, [(1, f"{passage} one"), (2, f"{passage} two"), (3, prose(9, 40))])
+    plan = repeated_text.cut_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan lists a step above its inputs: cutting belongs to one input of the union.
+    assert plan.count("ArrowEvalPython [cut(") == 1
+    assert plan.index("Union") < plan.index("ArrowEvalPython [cut(")
