@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ GATES = (len(GATE_STEPS) + 1) ** 2
 COMMON_WORDS = 500_000
 END_WORD = 0x5851F42D4C957F2D
 
-_BLOCK = 1 << 18
+# Texts that are scored side by side, at most.
+TOGETHER = 128
 
 
 class PrefixCode:
@@ -99,10 +101,9 @@ def _symbols(
 def _decisions(code: PrefixCode, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How many decisions each symbol takes, and the node and the outcome of each decision."""
     length = code.length[symbols]
-    shift = code.first[symbols] - np.cumsum(length) + length
-    path = np.repeat(shift, length)
+    path = np.repeat(code.first[symbols] - np.cumsum(length) + length, length)
     path += np.arange(len(path))
-    return length, code.node[path], code.bit[path]
+    return length, code.node.take(path), code.bit.take(path)
 
 
 def _slots(context: np.ndarray, length: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -129,12 +130,19 @@ def _counted(code: PrefixCode):
         table = np.zeros((CONTEXTS, 1 << (TABLE_BITS + 1)), np.uint32)
         filled = False
         for batch in batches:
-            for _, data, starts in text_blocks(batch.column("text"), _BLOCK):
+            for _, data, starts in text_blocks(batch.column("text")):
                 symbols, _, contexts = _symbols(LOWER[data], starts)
-                length, node, bit = _decisions(code, symbols)
                 for row, context in zip(table, contexts):
+                    # Symbols often follow the same context again: such pairs are counted first.
+                    pairs = context.astype(np.uint64) << np.uint64(9) | symbols.astype(np.uint64)
+                    pairs.sort()
+                    new = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+                    times = np.diff(np.append(new, len(pairs))).astype(np.uint32)
+                    pairs = pairs[new]
+                    length, node, bit = _decisions(code, (pairs & np.uint64(511)).astype(np.int64))
+                    context = (pairs >> np.uint64(9)).astype(np.uint32)
                     slots = _slots(context, length, node) * np.uint32(2) + bit
-                    np.add.at(row, slots, np.uint32(1))
+                    np.add.at(row, slots, np.repeat(times, length))
                 filled = True
         if filled:
             for number, part in enumerate(np.split(table.reshape(-1), SLICES)):
@@ -172,34 +180,43 @@ def text_bits(
 ) -> np.ndarray:
     """The bits that each text of a block takes."""
     symbols, firsts, contexts = _symbols(data, starts)
-    texts = len(starts) - 1
+    # Longer texts come first, so the texts that go on after a segment are its first ones.
     size = np.diff(firsts)
-    text = np.repeat(np.arange(texts), size)
-    segment = (np.arange(len(symbols)) - np.repeat(firsts[:-1], size)) // SEGMENT
-    segment = segment.astype(np.min_scalar_type(int(segment.max(initial=0))))
-    order = np.argsort(segment, kind="stable")
-    ends = np.cumsum(np.bincount(segment))
-    weights = np.full((CONTEXTS, texts * GATES), FIRST_WEIGHT, np.float32)
-    total = np.zeros(texts)
-    for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
-        at = order[begin:end]
+    texts = np.argsort(-size, kind="stable")
+    size, begins = size[texts], firsts[:-1][texts]
+    weights = np.full((CONTEXTS, len(texts) * GATES), FIRST_WEIGHT, np.float32)
+    total = np.zeros(len(texts))
+    here = len(texts)
+    for passed in range(0, int(size[0]), SEGMENT):
+        part = np.minimum(size[:here] - passed, SEGMENT)
+        ends = np.cumsum(part)
+        at = np.repeat(begins[:here] + passed - ends + part, part)
+        at += np.arange(len(at))
         length, node, bit = _decisions(code, symbols[at])
-        said = [row.take(_slots(c[at], length, node)) for row, c in zip(odds, contexts)]
-        gate = np.repeat(text[at] * GATES, length)
+        said = [
+            row.take(_slots(c[at], length, node), mode="clip") for row, c in zip(odds, contexts)
+        ]
+        # The decisions of a text lie together, as its symbols do.
+        first = np.append(0, np.cumsum(length)[ends - 1])
+        gate = np.repeat(np.arange(here) * GATES, np.diff(first))
         gate += _sureness(said[1]) + _sureness(said[2]) * np.uint8(len(GATE_STEPS) + 1)
-        mix = sum(w[gate] * s for w, s in zip(weights, said))
+        mix = sum(w.take(gate, mode="clip") * s for w, s in zip(weights, said))
         np.clip(mix, -12, 12, out=mix)
         sign = 1 - 2 * bit.astype(np.float32)
-        likely = np.exp(sign * mix)  # odds against what happened
-        # The decisions of a text lie together, as its symbols do.
-        here, first = np.unique(text[at], return_index=True)
-        begins = (np.cumsum(length) - length)[first]
-        total[here] += np.add.reduceat(np.log1p(likely), begins, dtype=np.float64)
-        wrong = -sign * likely / (1 + likely)
-        seen = np.bincount(gate, minlength=texts * GATES) + 30.0
-        for row, s in zip(weights, said):
-            row += LEARNING_RATE * np.bincount(gate, wrong * s, texts * GATES) / seen
-    return total / math.log(2)
+        mix *= sign
+        likely = np.exp(mix, out=mix)  # odds against what happened
+        total[:here] += np.add.reduceat(np.log1p(likely), first[:-1], dtype=np.float64)
+        here = int(np.searchsorted(-size, -passed - SEGMENT))
+        if here:
+            gate, sign, likely = (values[: first[here]] for values in (gate, sign, likely))
+            wrong = -sign * likely / (1 + likely)
+            seen = np.bincount(gate, minlength=here * GATES) + 30.0
+            for row, s in zip(weights, said):
+                moved = np.bincount(gate, wrong * s[: first[here]], here * GATES)
+                row[: here * GATES] += LEARNING_RATE * moved / seen
+    bits = np.empty(len(texts))
+    bits[texts] = total / math.log(2)
+    return bits
 
 
 def in_training(doc_id: Column) -> Column:
@@ -236,12 +253,20 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch in portions of similar length, which have as many segments."""
+    for batch in batches:
+        batch = batch.take(pc.sort_indices(pc.binary_length(batch.column("text"))))
+        for row in range(0, len(batch), TOGETHER):
+            yield batch.slice(row, TOGETHER)
+
+
 def _scored(code, odds, common, logs):
     """Scores texts; words outside ``common`` are left to be joined with their counts."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, starts in text_blocks(batch.column("text"), _BLOCK):
+        for batch in _alike(batches):
+            for rows, data, starts in text_blocks(batch.column("text")):
                 data = LOWER[data]
                 words, firsts = _words(data, starts)
                 text = np.repeat(np.arange(len(starts) - 1), np.diff(firsts))

@@ -16,6 +16,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import (
+    arrays,
     chat,
     components,
     decontamination,
@@ -397,3 +398,35 @@ def test_symbol_probabilities_sum_to_one():
     which, node, bit = mixing._decisions(code, np.arange(257))
     assert 0 < empty < 1
     assert math.isclose(sum(2.0 ** -code.length.astype(float)), 1.0)
+
+
+def test_symbols_after_equal_contexts_are_counted_together(monkeypatch):
+    texts = ["to be or not to be " * 500, "", "été " * 300, None]
+    column = pa.array(texts, pa.string())
+    code = mixing.PrefixCode(np.bincount(np.frombuffer("".join(filter(None, texts)).encode(), np.uint8), minlength=257))
+    want = np.zeros((mixing.CONTEXTS, 2 << mixing.TABLE_BITS), np.uint32)
+    decisions = 0
+    for _, data, starts in arrays.text_blocks(column):
+        symbols, _, contexts = mixing._symbols(data, starts)
+        length, node, bit = mixing._decisions(code, symbols)
+        decisions += len(node)
+        for row, context in zip(want, contexts):
+            np.add.at(row, mixing._slots(context, length, node) * np.uint32(2) + bit, 1)
+    looked_up = []
+    slots = mixing._slots
+    monkeypatch.setattr(mixing, "_slots", lambda *args: looked_up.append(len(args[2])) or slots(*args))
+    slices = mixing._counted(code)(iter([pa.RecordBatch.from_arrays([column], ["text"])]))
+    got = np.concatenate([np.frombuffer(s.column("counts")[0].as_py(), np.uint32) for s in slices])
+    assert (got == want.reshape(-1)).all()
+    assert sum(looked_up) < decisions / 10
+
+
+def test_score_does_not_depend_on_texts_beside_it():
+    rng = np.random.default_rng(1)
+    code = mixing.PrefixCode(rng.integers(0, 1000, 257))
+    odds = rng.normal(0, 2, (mixing.CONTEXTS, 1 << mixing.TABLE_BITS)).astype(np.float32)
+    sizes = [0, 700, 511, 5000, 512, 0, 1024, 3, 1023]
+    texts = [rng.integers(97, 110, size).astype(np.uint8) for size in sizes]
+    together = mixing.text_bits(np.concatenate(texts), np.cumsum([0, *sizes]), code, odds)
+    alone = [mixing.text_bits(text, np.array([0, len(text)]), code, odds)[0] for text in texts]
+    assert np.allclose(together, alone, rtol=1e-6)
